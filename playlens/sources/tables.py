@@ -9,6 +9,7 @@ cluster names as its checkpoint directory.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,31 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, setting one only in local mode.
+
+    On a cluster the folder must be shared by every executor, so it has to
+    come from the session's configuration.  A ``local[...]`` session runs
+    on one machine, where a fresh temporary folder is shared by definition.
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            "No shared folder: set spark.checkpoint.dir to a folder every executor can reach"
+        )
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    return spark.sparkContext.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the session's shared work folder.
 
-    The folder must be visible to every executor, so a machine-local temporary
-    folder is never chosen here: the caller's session names it.
+    ``playlens.work.dir`` wins when set; otherwise the checkpoint folder the
+    cluster names is used.
     """
-    root = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_dir(spark)
+    root = spark.conf.get(WORK_DIR_CONF, None) or ensure_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or "
