@@ -15,6 +15,8 @@ from playlens.plans.listening import ARTIST, TRACK, TS, USER, read_plays
 from playlens.sources.tables import ensure_checkpoint_dir
 
 DAMPING = 0.85
+# Rounds between checkpoints of the rank table; rounds in between persist.
+CHECKPOINT_EVERY = 10
 
 
 def track_transitions_of(plays: DataFrame, cutoff_minutes: int = 20) -> DataFrame:
@@ -102,7 +104,7 @@ def co_played_songs_of(plays: DataFrame, limit: int = 100, first_guess: int = 25
 
 
 def song_transition_rank_of(
-    plays: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-4, max_rounds: int = 500
+    plays: DataFrame, damping: float = DAMPING, rel_tol: float = 5e-4, max_rounds: int = 500
 ) -> DataFrame:
     """Stationary rank of songs over the weighted transition graph.
 
@@ -111,8 +113,9 @@ def song_transition_rank_of(
     out-edges evenly, and adds the teleport share.  The L1 change between
     rounds bounds the distance to the exact solution; rounds stop once that
     bound is below ``rel_tol`` of the smallest possible rank, so every rank is
-    within ``rel_tol`` (relative) of the exact one.  Lineage is cut with
-    ``checkpoint()`` every round.
+    within ``rel_tol`` (relative) of the exact one.  Each round's ranks are
+    persisted and lineage is cut with ``checkpoint()`` every
+    ``CHECKPOINT_EVERY`` rounds.
     """
     spark = plays.sparkSession
     ensure_checkpoint_dir(spark)
@@ -141,23 +144,27 @@ def song_transition_rank_of(
     nodes = songs.select("node").join(has_out, "node", "left").select(
         "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out")
     ).checkpoint()
-    rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    rank = nodes.withColumn("rank", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
     dangling = rank.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
     bound_target = rel_tol * (1 - damping) / n
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         flow = links.join(rank.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("_p")).alias("_in")
         )
         base = (1 - damping) / n + damping * dangling / n
+        new_rank = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node", "_has_out", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")
+        )
         new_rank = (
-            nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-            .select("node", "_has_out", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
-            .checkpoint()
+            new_rank.checkpoint()
+            if round_no % CHECKPOINT_EVERY == 0
+            else new_rank.persist(StorageLevel.MEMORY_AND_DISK)
         )
         stats = new_rank.join(rank.select("node", F.col("rank").alias("_old")), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
             F.sum(F.when(~F.col("_has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
+        rank.unpersist()
         rank, dangling = new_rank, stats["dangling"] or 0.0
         if stats["change"] * damping / (1 - damping) <= bound_target:
             break

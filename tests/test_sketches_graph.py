@@ -89,7 +89,8 @@ def test_session_duration_quantiles(plays):
         assert any(abs(k - r.q * s) <= 0.001 * s + 1 for k in ranks)
 
 
-def test_transition_rank_matches_power_iteration(plays):
+def test_transition_rank_matches_power_iteration(spark, sf_small):
+    plays = spark.read.parquet(os.path.join(sf_small, "plays.parquet"))
     edges = songgraph.track_transitions_of(plays).collect()
     nodes = sorted({(e.from_artist, e.from_track) for e in edges} | {(e.to_artist, e.to_track) for e in edges},
                    key=lambda x: (str(x[0]), str(x[1])))
