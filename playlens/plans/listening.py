@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlens.functions.time import floor_div, utc_date, utc_hour
 from playlens.operators import sessions as S
@@ -27,6 +28,18 @@ USER, TS, ARTIST, TRACK = "userid", "timestamp", "artistname", "trackname"
 PLAY_COLUMNS = [USER, TS, "artistid", ARTIST, "trackid", TRACK]
 SONG = [ARTIST, TRACK]
 
+# Declared schema of the listening log.
+PLAYS_SCHEMA = T.StructType(
+    [
+        T.StructField(USER, T.StringType(), False),
+        T.StructField(TS, T.TimestampType(), True),
+        T.StructField("artistid", T.StringType(), True),
+        T.StructField(ARTIST, T.StringType(), True),
+        T.StructField("trackid", T.StringType(), True),
+        T.StructField(TRACK, T.StringType(), True),
+    ]
+)
+
 DEFAULT_CUTOFF_MINUTES = 20
 SESSION_CUTOFFS = (5, 10, 20, 30, 60, 120, 720)
 

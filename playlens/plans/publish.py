@@ -15,10 +15,10 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlens.functions.time import utc_date
 from playlens.plans import listening as L
+from playlens.plans.listening import PLAYS_SCHEMA
 from playlens.sources.sinks import (
     parquet_data_files,
     register_parquet_table,
@@ -29,18 +29,6 @@ from playlens.sources.tables import fresh_dir, table_path
 
 LOG = logging.getLogger("playlens.publish")
 
-# Declared schema of the listening log.
-PLAYS_SCHEMA = T.StructType(
-    [
-        T.StructField("userid", T.StringType(), False),
-        T.StructField("timestamp", T.TimestampType(), True),
-        T.StructField("artistid", T.StringType(), True),
-        T.StructField("artistname", T.StringType(), True),
-        T.StructField("trackid", T.StringType(), True),
-        T.StructField("trackname", T.StringType(), True),
-    ]
-)
-
 RESULT_NAMES = ("distinct_songs", "popular_songs", "df_sessions")
 
 
