@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlens.sources.tables import fresh_dir
 from playlens.functions.time import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
@@ -50,6 +51,20 @@ SID = "session_id"
 RULES = ("rounded", "exact")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as Parquet below the shared work folder and reads it back.
+
+    Used where one intermediate feeds two branches of a plan, so it is
+    computed once, and to cut lineage: a lost executor re-reads the files
+    instead of recomputing from the source.  One job computes and writes the
+    table (an RDD checkpoint would compute it twice), and the read-back
+    carries file statistics for the planner.
+    """
+    path = fresh_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def gap_threshold(cutoff_minutes: int, rule: str = "rounded") -> int:
     """Smallest whole-second gap that opens a new session."""
     if rule == "rounded":
@@ -109,6 +124,8 @@ def _timed_sessions(
         "_run",
         F.sum("_local_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
+    # Both the per-time rows and the per-bucket table read this once.
+    timed = materialize(timed)
     buckets = timed.groupBy(*keys, BKT).agg(
         F.min(SEC).alias("_first"),
         F.max(SEC).alias("_last"),
@@ -152,14 +169,15 @@ def session_times(
     one row per user with null-time plays (``_sec`` null, ``_n`` their count).
     """
     thr = gap_threshold(cutoff_minutes, rule)
-    base = time_keys(df, user, ts).select(U, SEC, MIC)
-    timed = base.where(F.col(SEC).isNotNull()).groupBy(U, SEC).agg(
-        F.count(F.lit(1)).alias(N),
-        F.min(MIC).alias("_min_mic"),
-        F.max(MIC).alias("_max_mic"),
+    counted = (
+        time_keys(df, user, ts)
+        .groupBy(U, SEC)
+        .agg(F.count(F.lit(1)).alias(N), F.min(MIC).alias("_min_mic"), F.max(MIC).alias("_max_mic"))
     )
+    counted = materialize(counted)
+    timed = counted.where(F.col(SEC).isNotNull())
+    nulls = counted.where(F.col(SEC).isNull()).select(U, N)
     numbered = _timed_sessions(timed, [U], F.lit(thr), bucket_seconds)
-    nulls = base.where(F.col(SEC).isNull()).groupBy(U).agg(F.count(F.lit(1)).alias(N))
     with_nulls = join_null_safe(numbered, nulls.withColumnRenamed(N, "_n_null"), [U], "left")
     timed_rows = with_nulls.select(
         U,
@@ -325,6 +343,8 @@ def previous_row(
     local = df.withColumn("_has_prev", F.lag(F.lit(True)).over(w)).withColumns(
         {f"_lprev_{c}": F.lag(c).over(w) for c in carry}
     )
+    local = materialize(local)
+    df = local
     last = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
                           *[F.col(c).alias(f"c_{c}") for c in carry]))
     buckets = df.groupBy(*keys, BKT).agg(last.alias("_last"))

@@ -67,7 +67,8 @@ def _bounds(plays: DataFrame, cutoff_minutes: int = DEFAULT_CUTOFF_MINUTES) -> D
 
 
 def _longest(plays: DataFrame, limit: int, cutoff_minutes: int) -> DataFrame:
-    return S.with_length_hours(S.rank_longest(_bounds(plays, cutoff_minutes), limit))
+    """The top sessions, materialized: a bounded top-k read by two joins."""
+    return S.materialize(S.with_length_hours(S.rank_longest(_bounds(plays, cutoff_minutes), limit)))
 
 
 def _longest_order():
