@@ -67,7 +67,7 @@ def daily_user_sketches(plays: DataFrame) -> DataFrame:
     )
 
 
-def weekly_active_users(sketches: DataFrame) -> DataFrame:
+def merge_weekly(sketches: DataFrame) -> DataFrame:
     """Distinct listeners per week from daily sketches, without the raw log."""
     weeks = sketches.groupBy(F.date_trunc("week", "play_date").cast("date").alias("week")).agg(
         F.hll_union_agg("user_sketch").alias("user_sketch")
@@ -156,3 +156,12 @@ def approx_top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session_duration_quantiles_of(read_plays(spark, tables_dir))
+
+
+def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listeners per week (weeks start on Monday), merged from daily sketches."""
+    return weekly_active_users_of(read_plays(spark, tables_dir))
+
+
+def weekly_active_users_of(plays: DataFrame) -> DataFrame:
+    return merge_weekly(daily_user_sketches(plays))

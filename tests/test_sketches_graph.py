@@ -42,7 +42,7 @@ def test_approx_daily_active_users(plays):
     est = {r.play_date: (r.plays, r.approx_users) for r in sketches.approx_daily_active_users_of(plays).collect()}
     assert set(est) == set(exact)
     assert all(est[d][0] == exact[d][0] and _within(est[d][1], exact[d][1]) for d in exact)
-    weekly = sketches.weekly_active_users(sketches.daily_user_sketches(plays)).collect()
+    weekly = sketches.merge_weekly(sketches.daily_user_sketches(plays)).collect()
     assert all(r.approx_users >= 1 for r in weekly)
 
 
