@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import sessions as S
+from playlens.operators.checks import broadcast_if_small
 from playlens.operators.rows import less_nulls_first
 from playlens.plans.listening import ARTIST, TRACK, TS, USER, read_plays
 from playlens.sources.tables import ensure_checkpoint_dir
@@ -77,8 +78,16 @@ def co_played_songs_of(plays: DataFrame, limit: int = 100, first_guess: int = 25
         threshold = (
             support.orderBy(F.col("_s").desc()).limit(m).agg(F.min("_s")).first()[0] if n_songs else 1
         ) or 1
+        # About ``m`` songs, but ties at the cut can add more: broadcast only
+        # after a size check.
         frequent = support.where(F.col("_s") >= threshold).select(ARTIST, TRACK)
-        members = song_sessions.join(frequent, [ARTIST, TRACK], "left_semi") if threshold > 1 else song_sessions
+        if threshold > 1:
+            keep = broadcast_if_small(frequent.select(F.col(ARTIST).alias("_fa"), F.col(TRACK).alias("_ft")))
+            members = song_sessions.join(
+                keep, F.col(ARTIST).eqNullSafe(F.col("_fa")) & F.col(TRACK).eqNullSafe(F.col("_ft")), "left_semi"
+            )
+        else:
+            members = song_sessions
         a = members.select(S.U, S.SID, F.col(ARTIST).alias("a_artist"), F.col(TRACK).alias("a_track"))
         b = members.select(
             F.col(S.U).alias("_bu"), F.col(S.SID).alias("_bs"), F.col(ARTIST).alias("b_artist"), F.col(TRACK).alias("b_track")
