@@ -70,3 +70,10 @@ def test_matches_sequential_application(spark, data_root, folder):
     got = {r.batch_id: (r.accepted, r.reason) for r in decisions.collect()}
     assert got == expected
     assert roster_df.count() == roster_df.select("player_id").distinct().count() or folder == "odd"
+
+
+def test_report_refuses_repeated_keys(spark):
+    players = spark.createDataFrame([(1, "a", "Cadet", 1), (1, "b", "Cadet", 1)], SCHEMA_P)
+    levels = spark.createDataFrame([(1, "Hall")], "level_id bigint, level_name string")
+    with pytest.raises(ValueError, match="null or repeated"):
+        roster.player_level_report_of(players, levels)
