@@ -69,7 +69,7 @@ def test_matches_sequential_application(spark, data_root, folder):
     decisions, roster_df = roster.player_inserts_load_of(players, inserts)
     got = {r.batch_id: (r.accepted, r.reason) for r in decisions.collect()}
     assert got == expected
-    assert roster_df.count() == roster_df.select("player_id").distinct().count() or folder == "odd"
+    assert roster_df.count() == roster_df.select("player_id").distinct().count()
 
 
 def test_report_refuses_repeated_keys(spark):
