@@ -24,9 +24,11 @@ from playlens.operators.checks import (
     require_primary_key,
 )
 from playlens.operators.inserts import apply_batches, decide_batches
+from playlens.sources.sinks import create_table, insert_rows
 from playlens.sources.tables import fresh_dir, read_table
 
 PLAYER_COLUMNS = ["player_id", "player_name", "rank", "level_id"]
+PLAYER_DDL = "player_id bigint, player_name string, rank string, level_id bigint"
 
 # The report as SQL text over tables registered by name; identifiers are
 # case-insensitive, so it runs against lower-case column names as written.
@@ -102,22 +104,27 @@ def player_inserts_load_of(players: DataFrame, inserts: DataFrame) -> tuple[Data
 
 
 def load_player_inserts(
-    spark: SparkSession, players: DataFrame, inserts: DataFrame, out_dir: str
+    spark: SparkSession, players: DataFrame, inserts: DataFrame, out_dir: str, table: str = "players_loaded"
 ) -> tuple[DataFrame, DataFrame]:
     """Applies the batches and publishes the results under ``out_dir``.
 
-    Writes ``players`` (the updated roster) and ``batches`` (every batch with
-    its decision and reason, refused ones included), each replacing an
-    earlier run's output.  Running it again on the published roster applies
-    nothing twice: every batch's keys are then already present.
+    The updated roster is a catalog table ``table`` declared with the roster
+    schema at ``<out_dir>/players``: the original rows go in first, then the
+    accepted batches' rows are inserted, both by column position.  Every
+    batch, refused ones included, is written with its decision and reason
+    to ``<out_dir>/batches``.  Both replace an earlier run's output, and
+    running again on the published roster applies nothing twice, as every
+    batch's keys are then present.
     """
-    decisions, roster = player_inserts_load_of(players, inserts)
+    decisions = decide_batches(players, inserts, "player_id", "batch_id")
     decisions.write.mode("overwrite").parquet(os.path.join(out_dir, "batches"))
-    roster.write.mode("overwrite").parquet(os.path.join(out_dir, "players"))
-    return (
-        spark.read.parquet(os.path.join(out_dir, "batches")),
-        spark.read.parquet(os.path.join(out_dir, "players")),
-    )
+    decisions = spark.read.parquet(os.path.join(out_dir, "batches"))
+    create_table(spark, table, PLAYER_DDL, os.path.join(out_dir, "players"))
+    insert_rows(players.select(*PLAYER_COLUMNS), table, overwrite=True)
+    accepted = decisions.where(F.col("accepted")).select("batch_id")
+    insert_rows(inserts.join(accepted, "batch_id", "left_semi").select(*PLAYER_COLUMNS), table)
+    spark.catalog.refreshTable(table)
+    return decisions, spark.table(table)
 
 
 # --------------------------------------------------------------------------

@@ -65,3 +65,18 @@ def register_parquet_table(spark: SparkSession, name: str, path: str, partitione
         spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def create_table(spark: SparkSession, name: str, columns: str, path: str) -> None:
+    """Declares an external Parquet table ``name (columns)`` stored at ``path``.
+
+    ``columns`` is a DDL column list such as ``"id bigint, name string"``.
+    An existing table of that name is replaced (its files are not touched).
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+
+
+def insert_rows(df: DataFrame, name: str, overwrite: bool = False) -> None:
+    """Writes ``df`` into catalog table ``name`` by column position."""
+    df.write.insertInto(name, overwrite=overwrite)

@@ -77,3 +77,18 @@ def test_report_refuses_repeated_keys(spark):
     levels = spark.createDataFrame([(1, "Hall")], "level_id bigint, level_name string")
     with pytest.raises(ValueError, match="null or repeated"):
         roster.player_level_report_of(players, levels)
+
+
+def test_loaded_roster_is_a_queryable_table(spark, sf_small, scratch):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="roster-", dir=scratch)
+    players = spark.read.parquet(os.path.join(sf_small, "players.parquet"))
+    inserts = spark.read.parquet(os.path.join(sf_small, "player_inserts.parquet"))
+    decisions, table = roster.load_player_inserts(spark, players, inserts, out, "roster_test")
+    accepted = decisions.where("accepted").agg({"n_rows": "sum"}).first()[0] or 0
+    assert spark.sql("SELECT count(*) FROM roster_test").first()[0] == players.count() + accepted
+    assert table.count() == table.select("player_id").distinct().count()
+    again, table2 = roster.load_player_inserts(spark, table, inserts, tempfile.mkdtemp(prefix="roster-", dir=scratch), "roster_again")
+    assert again.where("accepted").count() == 0
+    assert table2.count() == table.count()
