@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the listening-log queries return.
+"""SQL (DuckDB dialect) stating what the listening-log queries return.
 
 Each constant is a complete query over a view named ``plays``.  They are
 written the straightforward single-machine way, with whole-user windows, and

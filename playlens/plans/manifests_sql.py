@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the manifest parsers.
+"""SQL (DuckDB dialect) stating the results of the manifest parsers.
 
 Lines are the content split at line feeds, one final line feed dropped, one
 trailing carriage return dropped per line, numbered from 1.

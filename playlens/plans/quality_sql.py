@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality reports and song graph."""
+"""SQL (DuckDB dialect) stating the results of the data-quality reports and song graph."""
 
 from playlens.plans.listening_sql import SESSIONS_20_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the roster and shared-table queries."""
+"""SQL (DuckDB dialect) stating the results of the roster and shared-table queries."""
 
 PLAYER_LEVEL_REPORT_SQL = """
 SELECT p.rank, l.level_name, count(*) AS num_players
