@@ -102,7 +102,7 @@ def join_null_safe(
     return left.join(renamed, cond, how).drop(*[f"_r{c}" for c in keys])
 
 
-def _timed_sessions(
+def timed_sessions(
     timed: DataFrame,
     keys: Sequence[str],
     threshold: Column,
@@ -177,7 +177,7 @@ def session_times(
     counted = materialize(counted)
     timed = counted.where(F.col(SEC).isNotNull())
     nulls = counted.where(F.col(SEC).isNull()).select(U, N)
-    numbered = _timed_sessions(timed, [U], F.lit(thr), bucket_seconds)
+    numbered = timed_sessions(timed, [U], F.lit(thr), bucket_seconds)
     with_nulls = join_null_safe(numbered, nulls.withColumnRenamed(N, "_n_null"), [U], "left")
     timed_rows = with_nulls.select(
         U,

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.time import SECONDS_PER_DAY, floor_div
-from playlens.sources.sinks import _fs
+from playlens.sources.sinks import filesystem
 
 GAP_S = 1_230
 SESSION_COLUMNS = ["userid", "session_start", "session_end", "n_plays"]
@@ -38,14 +38,14 @@ def _day_seconds(day: dt.date) -> int:
 
 
 def finished_days(spark: SparkSession, state_dir: str) -> list[dt.date]:
-    fs, path = _fs(spark, os.path.join(state_dir, "done"))
+    fs, path = filesystem(spark, os.path.join(state_dir, "done"))
     if not fs.exists(path):
         return []
     return sorted(dt.date.fromisoformat(st.getPath().getName()) for st in fs.listStatus(path))
 
 
 def _mark_done(spark: SparkSession, state_dir: str, day: dt.date) -> None:
-    fs, path = _fs(spark, os.path.join(state_dir, "done", day.isoformat()))
+    fs, path = filesystem(spark, os.path.join(state_dir, "done", day.isoformat()))
     fs.create(path, True).close()
 
 
@@ -57,7 +57,7 @@ def _open_state(spark: SparkSession, state_dir: str, day: dt.date | None) -> Dat
     if day is None:
         return None
     path = os.path.join(_day_folder(state_dir, day), "state=open")
-    fs, hpath = _fs(spark, path)
+    fs, hpath = filesystem(spark, path)
     if not fs.exists(hpath):
         return None
     return spark.read.schema(STATE_SCHEMA).parquet(path)
@@ -101,7 +101,7 @@ def advance_days(spark: SparkSession, daily_dir: str, state_dir: str, until: dt.
 
     The days are the ``play_date=...`` folders of ``daily_dir``.
     """
-    fs, hpath = _fs(spark, daily_dir)
+    fs, hpath = filesystem(spark, daily_dir)
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
     days = sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("play_date="))
     done = finished_days(spark, state_dir)

@@ -167,8 +167,8 @@ def session_count_by_cutoff_of(plays: DataFrame, cutoffs=SESSION_CUTOFFS) -> Dat
     cut_array = F.array(*[F.lit(int(c)) for c in cutoffs])
     fanned = timed.withColumn("cutoff_minutes", F.explode(cut_array))
     thr = F.col("cutoff_minutes") * 60 + 30
-    numbered = S._timed_sessions(fanned.withColumn("_thr_col", thr), ["cutoff_minutes", S.U], F.col("_thr_col"), S.SECONDS_PER_DAY)
-    timed_sessions = numbered.groupBy("cutoff_minutes", S.U, "_timed_sid").agg(
+    numbered = S.timed_sessions(fanned.withColumn("_thr_col", thr), ["cutoff_minutes", S.U], F.col("_thr_col"), S.SECONDS_PER_DAY)
+    per_session = numbered.groupBy("cutoff_minutes", S.U, "_timed_sid").agg(
         F.sum(S.N).alias("_rows"), (F.max(S.SEC) - F.min(S.SEC)).alias("_dur")
     )
     null_sessions = (
@@ -178,7 +178,7 @@ def session_count_by_cutoff_of(plays: DataFrame, cutoffs=SESSION_CUTOFFS) -> Dat
         .withColumn("cutoff_minutes", F.explode(cut_array))
         .select("cutoff_minutes", "_rows", F.lit(None).cast("long").alias("_dur"))
     )
-    all_sessions = timed_sessions.select("cutoff_minutes", "_rows", "_dur").unionByName(null_sessions)
+    all_sessions = per_session.select("cutoff_minutes", "_rows", "_dur").unionByName(null_sessions)
     return (
         all_sessions.groupBy("cutoff_minutes")
         .agg(

@@ -15,7 +15,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -23,7 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 def parquet_data_files(spark: SparkSession, folder: str) -> list[str]:
     """Names of the Parquet data files directly inside ``folder``."""
-    fs, hpath = _fs(spark, folder)
+    fs, hpath = filesystem(spark, folder)
     if not fs.exists(hpath):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
@@ -44,7 +45,7 @@ def write_single_parquet(df: DataFrame, folder: str, file_name: str) -> str:
     parts = [n for n in parquet_data_files(spark, folder) if n.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {parts}")
-    fs, hfolder = _fs(spark, folder)
+    fs, hfolder = filesystem(spark, folder)
     jvm = spark.sparkContext._jvm
     src = jvm.org.apache.hadoop.fs.Path(hfolder, parts[0])
     dst = jvm.org.apache.hadoop.fs.Path(hfolder, file_name)
