@@ -21,10 +21,11 @@ def save(df: DataFrame) -> DataFrame:
     return read(df.sparkSession, write(df), df)
 
 
-def write(df: DataFrame) -> str:
+def write(df: DataFrame, options: dict[str, str] | None = None) -> str:
+    """Writes ``df`` to a new folder and returns its path."""
     path = fresh_dir(df.sparkSession, "corpus")
     _made[path] = df.sparkSession
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return path
 
 
