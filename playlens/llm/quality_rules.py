@@ -59,9 +59,13 @@ def _removed(text: str, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def measure(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The measurements of every document: ``key``, then one long column for each."""
-    rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+def measure(docs: DataFrame, text: str = "text", key: str = "doc_id", with_row: bool = False) -> DataFrame:
+    """The measurements of every document: ``doc_id``, then one long column for each.
+
+    With ``with_row`` the whole input row follows as the struct ``_row``.
+    """
+    row = [F.struct(*[F.col(c) for c in docs.columns]).alias("_row")] if with_row else []
+    rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"), *row)
     rows = rows.withColumns(
         {
             "_words": F.array_remove(F.split("_text", r"[ \t-\r]+"), ""),
@@ -107,15 +111,15 @@ def measure(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFra
     names = (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
     )
-    return rows.select("doc_id", *[F.col(n).cast("long").alias(n) for n in names])
+    return rows.select("doc_id", *[F.col(n).cast("long").alias(n) for n in names], *["_row"] * with_row)
 
 
-def ledger(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def ledger(docs: DataFrame, text: str = "text", key: str = "doc_id", with_row: bool = False) -> DataFrame:
     """The measurements with ``failed``: bit i is set if the i-th rule fails."""
     bits = F.lit(0).cast("long")
     for i, condition in enumerate(RULES.values()):
         bits = bits + F.when(F.expr(condition), F.lit(1 << i)).otherwise(0)
-    return measure(docs, text, key).withColumn("failed", bits)
+    return measure(docs, text, key, with_row).withColumn("failed", bits)
 
 
 def passes(policy: Policy) -> Column:
@@ -123,6 +127,11 @@ def passes(policy: Policy) -> Column:
     return F.col("failed").bitwiseAND(F.lit(policy.mask)) == 0
 
 
+def keep_passing(docs: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """The rows of ``docs`` that pass a policy, with all their columns."""
+    return ledger(docs, with_row=True).where(passes(policy)).select("_row.*")
+
+
 def ablation(entries: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """What each rule of a policy does: ``rule, n_failed, n_only``.
 
