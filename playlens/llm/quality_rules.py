@@ -119,7 +119,10 @@ def ledger(docs: DataFrame, text: str = "text", key: str = "doc_id", with_row: b
     bits = F.lit(0).cast("long")
     for i, condition in enumerate(RULES.values()):
         bits = bits + F.when(F.expr(condition), F.lit(1 << i)).otherwise(0)
-    return measure(docs, text, key, with_row).withColumn("failed", bits)
+    entries = measure(docs, text, key, with_row).withColumn("failed", bits)
+    # A filter on the result would be pushed below the measurements and repeat
+    # them many times over; it is not pushed below a generator.
+    return entries.select(F.inline(F.array(F.struct(*entries.columns))))
 
 
 def passes(policy: Policy) -> Column:
