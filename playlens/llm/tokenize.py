@@ -12,12 +12,15 @@ import functools
 import json
 import os
 import re
+from array import array
 
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 #: Words a worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+#: Marks that never join a letter before them in one token.
+_STOPS = (",", ".")
 _RUN = re.compile(r"\s\s")
 _BREAK = re.compile(r"(?<=\S)(?= \S)")
 
@@ -51,7 +54,20 @@ class Encoder:
 
     def _ids(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return array("I", ids).tobytes()
+
+    def _learn(self, parts: set[str]) -> None:
+        """Encodes new words, those with a closing comma or full stop through the bare word."""
+        known, bare = self._known, {}
+        for part in parts:
+            stem = part[:-1]
+            if part[-1:] in _STOPS and stem[-1:].isalpha() and stem[-1] < "\u0250":
+                bare[part] = stem
+        new = list(parts.difference(bare).union(bare.values(), _STOPS).difference(known))
+        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[part] = array("I", found.ids).tobytes()
+        for part, stem in bare.items():
+            known[part] = known[stem] + known[part[-1]]
 
     def encode(self, text: str) -> bytes:
         if not self._by_word:
@@ -64,8 +80,9 @@ class Encoder:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         known = self._known
-        for part in set(parts).difference(known):
-            known[part] = self._ids(part)
+        new = set(parts).difference(known)
+        if new:
+            self._learn(new)
         return b"".join([known[part] for part in parts])
 
 
