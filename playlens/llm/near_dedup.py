@@ -96,7 +96,7 @@ def _estimate(left: str, right: str, k: int) -> Column:
 
 
 def _lists(nodes: DataFrame, k: int, threshold: float, long_list: int) -> DataFrame:
-    """``value, id, n, sketch, head`` for every value that two or more nodes are listed under.
+    """``value, id, head`` for every value that two or more nodes are listed under.
 
     A list's head is the member whose sketch holds the most common values: of
     many copies with changes here and there, the one without changes.
@@ -112,7 +112,7 @@ def _lists(nodes: DataFrame, k: int, threshold: float, long_list: int) -> DataFr
     )
     shared = F.least(F.lit(least_shared(k, threshold)), F.ceil(F.size("sketch") * threshold - 1e-9).cast("int"))
     listed = nodes.join(last, "id", "left").select(
-        "id", "n", "sketch", F.coalesce("fame", F.lit(0)).alias("fame"),
+        "id", F.coalesce("fame", F.lit(0)).alias("fame"),
         F.explode(F.slice(ordered, F.lit(1), F.size("sketch") - shared + 1)).alias("value"),
     )
     heads = (
@@ -183,17 +183,19 @@ def similar_pairs(
     lists = save(_lists(nodes, k, threshold, long_list))
     near = threshold - 5 * math.sqrt(threshold * (1 - threshold) / k)  # five deviations of an estimate
 
-    stars = lists.select("id", "head", "n", "sketch").where("id != head").dropDuplicates(["id", "head"])
+    stars = lists.select("id", "head").where("id != head").distinct().join(nodes, "id")
     heads = nodes.select(F.col("id").alias("head"), F.col("n").alias("n_h"), F.col("sketch").alias("sketch_h"))
     similar_size = F.least("n", "n_h") >= threshold * F.greatest("n", "n_h")
     stars = stars.join(heads, "head").where(similar_size & (_estimate("sketch", "sketch_h", k) >= near))
     first = save(_confirmed(docs, save(stars.select(F.col("id").alias("a"), F.col("head").alias("b"))), width, threshold))
 
     groups = connected_components(first).withColumnRenamed("component", "group")
-    members = lists.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    mixed = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members"))
-    members = save(members.join(mixed, "value").select("value", "id", "n", "sketch", "group", "members"))
-    short = members.where(F.col("members") <= long_list).drop("members")
+    members = lists.join(groups, "id", "left").select("value", "id", F.coalesce("group", "id").alias("group"))
+    mixed = members.groupBy("value").agg(
+        F.count(F.lit(1)).alias("members"), (F.min("group") < F.max("group")).alias("mixed")
+    )
+    members = save(members.join(mixed.where("mixed"), "value").drop("mixed"))
+    short = members.where(F.col("members") <= long_list).drop("members").join(nodes, "id")
     other = short.select("value", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "sketch", "group")])
     pairs = short.join(
         other,
