@@ -160,15 +160,13 @@ def repeated_passages(
     schema = "signature long, hash int, doc_id long, at int, before int, after int"
     windows = rows.mapInArrow(_windows(width, least, hashes), schema)
     windows = save(windows)
-    # The first document with a signature may hold only part of a passage, so the
-    # one whose windows reach furthest is met as well.
-    place = [F.col(c) for c in ("doc_id", "at", "before", "after")]
-    furthest = F.max_by(F.struct(*place), F.struct(F.least("before", "after"), -F.col("doc_id")))
+    # Documents meet the first one whose windows have room for a whole passage.
+    whole = F.col("before") + F.col("after") + 1 >= least
     firsts = (
         windows.groupBy("signature")
-        .agg(F.array(F.min(F.struct(*place)), furthest).alias("f"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-        .where("a < b")
-        .select("signature", F.explode(F.array_distinct("f")).alias("f"))
+        .agg(F.max(F.struct(whole, (-F.col("doc_id")).alias("minus"), "at", "before", "after")).alias("f"), F.count("at").alias("n"))
+        .where("n > 1")
+        .select("signature", F.struct((-F.col("f.minus")).alias("doc_id"), "f.at", "f.before", "f.after").alias("f"))
     )
     # Both windows must leave room for a whole passage where the texts line up.
     room = F.least("before", "f.before") + F.least("after", "f.after") + 1
