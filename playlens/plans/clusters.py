@@ -19,7 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.functions.time import utc_hour
+from playlens.functions.time import utc_date, utc_hour
 from playlens.plans.listening import ARTIST, TS, USER, read_plays
 
 CLUSTERS = 5
@@ -28,8 +28,11 @@ SEED = 42
 
 
 def listener_features(plays: DataFrame, top_artists: int = TOP_ARTISTS) -> tuple[DataFrame, list[str]]:
-    """Per listener: hour-of-day, weekend and top-artist play shares."""
-    timed = plays.where(F.col(TS).isNotNull()).withColumn("_sec", F.unix_seconds(TS))
+    """Per listener: hour-of-day, weekend and top-artist play shares.
+
+    Plays without a time count towards the artist shares only.
+    """
+    timed = plays.withColumn("_sec", F.unix_seconds(TS))
     top = (
         plays.where(F.col(ARTIST).isNotNull())
         .groupBy(ARTIST)
@@ -41,7 +44,7 @@ def listener_features(plays: DataFrame, top_artists: int = TOP_ARTISTS) -> tuple
     tagged = timed.join(F.broadcast(top), ARTIST, "left").select(
         USER,
         utc_hour(F.col("_sec")).alias("_hour"),
-        F.dayofweek(F.to_date(F.timestamp_seconds("_sec"))).isin(1, 7).cast("int").alias("_weekend"),
+        F.dayofweek(utc_date(F.col("_sec"))).isin(1, 7).cast("int").alias("_weekend"),
         F.when(F.col("_top") == 1, F.col(ARTIST)).alias("_artist"),
     )
     hour_cols = [F.sum((F.col("_hour") == h).cast("int")).alias(f"h{h:02d}") for h in range(24)]
@@ -55,12 +58,12 @@ def listener_features(plays: DataFrame, top_artists: int = TOP_ARTISTS) -> tuple
         *artist_cols,
     )
     names = [f"h{h:02d}" for h in range(24)] + ["weekend", "a_other"] + [f"a{i:02d}" for i in range(len(artists))]
-    shares = counts.select(USER, *[(F.col(c) / F.col("_plays")).alias(c) for c in names])
+    shares = counts.select(USER, *[(F.coalesce(F.col(c), F.lit(0)) / F.col("_plays")).alias(c) for c in names])
     return shares, names
 
 
 def listener_taste_clusters_of(plays: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """``userid, cluster`` for every listener with a timed play."""
+    """``userid, cluster`` for every listener."""
     features, names = listener_features(plays)
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(features)
     n_users = vectors.count()

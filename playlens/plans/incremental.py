@@ -19,6 +19,7 @@ is missing is simply processed again (its folder is overwritten).
 from __future__ import annotations
 
 import datetime as dt
+import re
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -99,11 +100,12 @@ def advance_day(spark: SparkSession, daily_dir: str, state_dir: str, day: dt.dat
 def advance_days(spark: SparkSession, daily_dir: str, state_dir: str, until: dt.date | None = None) -> list[dt.date]:
     """Processes every day after the last finished one (up to ``until``).
 
-    The days are the ``play_date=...`` folders of ``daily_dir``.
+    The days are the ``play_date=...`` folders of ``daily_dir``; the folder of
+    plays without a time is no day.
     """
     fs, hpath = filesystem(spark, daily_dir)
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    days = sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("play_date="))
+    days = sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if re.fullmatch(r"play_date=\d{4}-\d\d-\d\d", n))
     done = finished_days(spark, state_dir)
     last = done[-1] if done else None
     processed = []

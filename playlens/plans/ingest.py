@@ -53,11 +53,12 @@ def ingest_play_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     spark = lines.sparkSession
     good, bad = validated_plays(lines)
     plays_path = os.path.join(out_dir, "plays")
-    good.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+    # Rows of one date meet in few tasks, so a date gets few files.
+    good.hint("rebalance", F.col("play_date")).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
         "play_date"
     ).parquet(plays_path)
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(plays_path).select(*GOOD_COLUMNS)
+    return spark.read.schema(good.schema).parquet(plays_path).select(*GOOD_COLUMNS)
 
 
 def ingest_play_files(spark: SparkSession, paths: Sequence[str] | str, out_dir: str) -> DataFrame:

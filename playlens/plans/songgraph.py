@@ -177,6 +177,8 @@ def song_transition_rank_of(
         rank, dangling = new_rank, stats["dangling"] or 0.0
         if stats["change"] * damping / (1 - damping) <= bound_target:
             break
+    else:
+        raise RuntimeError(f"the ranks did not settle in {max_rounds} rounds")
     return songs.join(rank, "node").select(ARTIST, TRACK, "rank")
 
 

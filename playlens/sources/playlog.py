@@ -20,7 +20,7 @@ from playlens.functions.time import utc_date
 
 PLAY_FIELDS = ["userid", "timestamp", "artistid", "artistname", "trackid", "trackname"]
 # Accepted shape of a play time, e.g. 2025-03-01T12:00:05Z.
-TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z\z"
 BYTE_ORDER_MARK = "\ufeff"
 
 

@@ -2,7 +2,7 @@
 
 Readers return lazy DataFrames, so Catalyst prunes columns and pushes filters
 into the Parquet scan.  Jobs that publish datasets write below a shared folder
-taken from the session: ``playlens.work.dir`` when set, else the folder the
+taken from the session: ``spark.playlens.work.dir`` when set, else the folder the
 cluster names as its checkpoint directory.
 """
 
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "playlens.work.dir"
+WORK_DIR_CONF = "spark.playlens.work.dir"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -56,7 +56,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the session's shared work folder.
 
-    ``playlens.work.dir`` wins when set; otherwise the checkpoint folder the
+    ``spark.playlens.work.dir`` wins when set; otherwise the checkpoint folder the
     cluster names is used.
     """
     root = spark.conf.get(WORK_DIR_CONF, None) or ensure_checkpoint_dir(spark)
