@@ -35,6 +35,8 @@ SAMPLE_TEXTS = 1500
 SAMPLE_BYTES = 20_000
 CLEAN_WORDS = 40_000
 LANDMARKS = 400
+#: Words whose kernel values are worked on together, which bounds the memory of a fit.
+WORDS_AT_ONCE = 8192
 DECAY = 0.5
 #: Distances from the first to the second and the second to the third letter.
 STEPS = ((1, 1), (1, 2), (2, 1), (1, 3), (3, 1), (2, 2))
@@ -141,8 +143,10 @@ def train(texts: list[tuple[set[bytes], int]], rounds: int = 4, ridge: float = 1
     between = _kernel(marks, len(chosen), marks)[:, : len(chosen)]
     values, vectors = np.linalg.eigh(between + 1e-6 * np.eye(len(chosen)))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-6)) @ vectors.T
-    z = _kernel(_vectors(vocabulary), len(vocabulary), marks)[:, : len(chosen)] @ whiten
-    z = np.hstack((z, np.ones((len(z), 1)))).astype(np.float32)
+    z = np.ones((len(vocabulary), len(chosen) + 1), dtype=np.float32)
+    for at in range(0, len(vocabulary), WORDS_AT_ONCE):
+        some = vocabulary[at : at + WORDS_AT_ONCE]
+        z[at : at + len(some), :-1] = _kernel(_vectors(some), len(some), marks)[:, : len(chosen)] @ whiten
 
     negative = np.array(sorted(number[w] for w in clean if w in number))
     weight_of_negative = np.array([clean[vocabulary[i]] for i in negative], dtype=float) ** 0.5
@@ -151,13 +155,18 @@ def train(texts: list[tuple[set[bytes], int]], rounds: int = 4, ridge: float = 1
     for _ in range(rounds):
         picked = np.concatenate([m[np.argsort(-suspicion[m])[:2]] for m in members])
         positive, counts = np.unique(picked, return_counts=True)
-        x = np.vstack((z[positive], z[negative]))
+        word = np.concatenate((positive, negative))
         y = np.concatenate((np.ones(len(positive)), -np.ones(len(negative))))
         c = np.concatenate((counts / counts.sum(), weight_of_negative / weight_of_negative.sum())) * 1000
         for _ in range(15):  # Newton steps for the squared hinge loss
-            inside = np.flatnonzero(y * (x @ w) < 1)
-            a = x[inside] * c[inside, None]
-            new = np.linalg.solve(a.T @ x[inside] + ridge * np.eye(len(w)), a.T @ y[inside])
+            inside = np.flatnonzero(y * (z @ w)[word] < 1)
+            gram, right = ridge * np.eye(len(w)), np.zeros(len(w))
+            for at in range(0, len(inside), WORDS_AT_ONCE):
+                some = inside[at : at + WORDS_AT_ONCE]
+                x = z[word[some]]
+                a = x * c[some, None]
+                gram, right = gram + a.T @ x, right + a.T @ y[some]
+            new = np.linalg.solve(gram, right)
             moved, w = np.abs(new - w).max(), new
             if moved < 1e-6:
                 break
