@@ -195,16 +195,19 @@ def similar_pairs(
         F.count(F.lit(1)).alias("members"), (F.min("group") < F.max("group")).alias("mixed")
     )
     members = save(members.join(mixed.where("mixed"), "value").drop("mixed"))
-    short = members.where(F.col("members") <= long_list).drop("members").join(nodes, "id")
-    other = short.select("value", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "sketch", "group")])
+    short = members.where(F.col("members") <= long_list).drop("members")
+    # A pair meets in the first list that both are in, not once in each.
+    short = short.join(short.groupBy("id").agg(F.collect_list("value").alias("listed")), "id").join(nodes, "id")
+    other = short.select(*[F.col(c).alias(f"{c}_b") for c in ("value", "id", "n", "sketch", "group", "listed")])
     pairs = short.join(
         other,
-        (short["value"] == other["value"])
+        (F.col("value") == F.col("value_b"))
         & (F.col("id") < F.col("id_b"))
         & (F.col("group") != F.col("group_b"))
         & (F.least("n", "n_b") >= threshold * F.greatest("n", "n_b"))
-        & (F.size(F.array_intersect("sketch", "sketch_b")) >= F.least(F.size("sketch"), F.size("sketch_b")) * near),
-    ).dropDuplicates(["id", "id_b"])
+        & (F.size(F.array_intersect("sketch", "sketch_b")) >= F.least(F.size("sketch"), F.size("sketch_b")) * near)
+        & (F.col("value") == F.array_min(F.array_intersect("listed", "listed_b"))),
+    )
     pairs = pairs.where(_estimate("sketch", "sketch_b", k) >= near).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
 
     many = save(members.where(F.col("members") > long_list).select("id", "group").distinct())
