@@ -132,7 +132,11 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float) -> DataFrame:
     """The pairs ``a, b`` that are similar on their full sets."""
-    full = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width)
+    return _similar(pairs, _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), width), threshold)
+
+
+def _similar(pairs: DataFrame, full: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``a, b`` whose sets in ``full`` are similar."""
     left = full.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
     right = full.select(F.col("id").alias("b"), F.col("set").alias("set_b"))
     both, total = F.size(F.array_intersect("set_a", "set_b")), F.size("set_a") + F.size("set_b")
@@ -140,6 +144,25 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, width: int, threshold: float)
     return pairs.join(left, "a").join(right, "b").where(similar).select("a", "b")
 
 
+def _to_centres(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a, b`` from members of long lists to the most typical member of each.
+
+    That is the one whose full set holds the most common shingles.  Sketches
+    tell it only roughly, and a head with changes of its own misses copies that
+    the typical one reaches.
+    """
+    held = sets.select("id", F.explode("set").alias("shingle"))
+    typical = held.join(held.groupBy("shingle").count(), "shingle").groupBy("id").agg(F.avg("count").alias("fame"))
+    centres = (
+        members.join(typical, "id")
+        .groupBy("value")
+        .agg(F.max(F.struct("fame", -F.col("id"), "id", "group")).alias("centre"))
+        .select("value", F.col("centre.id").alias("b"), F.col("centre.group").alias("group_b"))
+    )
+    pairs = members.join(centres, "value").where("group != group_b").select(F.col("id").alias("a"), "b").distinct()
+    return _similar(pairs, sets, threshold)
+
+
 def _by_rare_shingles(sets: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a, b`` from different groups that can be similar, by their rarest shingles.
 
@@ -176,7 +199,8 @@ def similar_pairs(
 
     First every node meets the heads of its lists.  Links within the groups this
     makes add nothing, so only pairs from different groups are looked at next:
-    all of a short list, and those with rare shingles in common of long ones.
+    all of a short list; in a long one those with its most typical member, then
+    those with rare shingles in common.
     """
     nodes = sketches.groupBy("n", "mark", "total").agg(F.min(F.struct("doc_id", "sketch")).alias("s"))
     nodes = save(nodes.select(F.col("s.doc_id").alias("id"), "n", F.col("s.sketch").alias("sketch")))
@@ -210,8 +234,12 @@ def similar_pairs(
     )
     pairs = pairs.where(_estimate("sketch", "sketch_b", k) >= near).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
 
-    many = save(members.where(F.col("members") > long_list).select("id", "group").distinct())
-    pairs = save(pairs.unionAll(_by_rare_shingles(_sets_of(docs, many, width), many, threshold)).distinct())
+    long = members.where(F.col("members") > long_list).drop("members")
+    sets = _sets_of(docs, long, width)
+    first = save(first.unionAll(_to_centres(sets, long, threshold)))
+    groups = connected_components(first).withColumnRenamed("component", "group")
+    many = save(sets.select("id").join(groups, "id", "left").select("id", F.coalesce("group", "id").alias("group")))
+    pairs = save(pairs.unionAll(_by_rare_shingles(sets, many, threshold)).distinct())
     return first.unionAll(_confirmed(docs, pairs, width, threshold))
 
 
