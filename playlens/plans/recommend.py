@@ -11,13 +11,12 @@ a small grid is scored by the share of listeners who then play one of their
 ten songs, and the best one is refitted on all training plays (``lam = 0`` is
 plain popularity, so the choice never trails it on the held-out month).
 
-Candidates are never formed for every listener and every song.  Songs are
-ranked once by training popularity; a listener's candidates are the
-``CANDIDATES`` most popular songs they have not played.  With the ranks
-``p_1 < p_2 < ...`` of the popular songs a listener has played, the
-candidate list ends at rank ``CANDIDATES + #{i : p_i - i < CANDIDATES}``,
-computed by one aggregation per listener, so each listener yields a number
-of candidate rows bounded by its own played songs plus ``CANDIDATES``.
+Not every listener is scored against every song, yet the result is exact.
+Within one artist the score rises with popularity, so a listener's ten best
+songs are among the ten most popular unplayed ones of each artist they play and
+the ten most popular unplayed ones overall.  Someone who has played p songs of a
+list finds ten unplayed ones in its first p + 10 places, so the candidates grow
+with the plays, not with listeners times songs.
 """
 
 from __future__ import annotations
@@ -28,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.operators.checks import broadcast_if_small
-from playlens.operators.sessions import materialize
+from playlens.operators.sessions import join_null_safe, materialize
 from playlens.operators.rows import top_k_per_group
 from playlens.plans.listening import ARTIST, TRACK, TS, USER, read_plays
 
 RECOMMENDATIONS = 10
-CANDIDATES = 50
 LAMBDAS = (0.0, 1.0, 3.0, 10.0, 30.0)
 TRAIN_END = dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -54,54 +52,61 @@ def _plays_between(plays: DataFrame, start: dt.datetime | None, end: dt.datetime
     return plays.where(cond)
 
 
-def recommend(train: DataFrame, lam: float, k: int = RECOMMENDATIONS, candidates: int = CANDIDATES) -> DataFrame:
-    """``userid, rank, artistname, trackname, score`` from training plays."""
+def _ranked(songs: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds ``_rank``: a song's place by popularity, then name, within ``keys``.
+
+    Songs are numbered among those with equally many plays, after the number of
+    songs with more plays.  That number comes from a table with one row for each
+    play count, so no task sorts all songs.
+    """
+    higher = Window.partitionBy(*keys).orderBy(F.col("_pop").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = songs.groupBy(*keys, "_pop").count()
+    levels = levels.select(*keys, "_pop", F.coalesce(F.sum("count").over(higher), F.lit(0)).alias("_above"))
+    equal = Window.partitionBy(*keys, "_pop").orderBy(F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
+    placed = join_null_safe(songs, levels, [*keys, "_pop"])
+    return placed.withColumn("_rank", F.col("_above") + F.row_number().over(equal)).drop("_above")
+
+
+def candidates(train: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
+    """Unplayed songs that hold each listener's ``k`` best for any artist weight.
+
+    Columns: the listener, the song, ``_pop`` (its plays), ``_popularity`` (its
+    share of all plays) and ``_share`` (the artist's share of the listener's plays).
+    """
     counts = materialize(train.groupBy(USER, ARTIST, TRACK).agg(F.count(F.lit(1)).alias("_c")))
-    total = counts.agg(F.sum("_c")).first()[0] or 1
-    widest = counts.groupBy(USER).count().agg(F.max("count")).first()[0] or 0
-    depth = widest + candidates
-    pop = counts.groupBy(ARTIST, TRACK).agg(F.sum("_c").alias("_pop"))
-    top = pop.orderBy(F.col("_pop").desc(), F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first()).limit(depth)
-    ranked = top.withColumn(
-        "_rank",
-        F.row_number().over(
-            Window.orderBy(F.col("_pop").desc(), F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
-        ),
-    )
-    ranked = broadcast_if_small(ranked.select(ARTIST, TRACK, "_pop", "_rank"))
-    ranked_keys = ranked.select(F.col(ARTIST).alias("_ra"), F.col(TRACK).alias("_rt"), "_rank")
-    played = counts.join(
-        ranked_keys, F.col(ARTIST).eqNullSafe(F.col("_ra")) & F.col(TRACK).eqNullSafe(F.col("_rt"))
-    ).select(USER, "_rank")
-    w = Window.partitionBy(USER).orderBy("_rank")
-    before = played.withColumn("_i", F.row_number().over(w)).where(F.col("_rank") - F.col("_i") < candidates)
-    reach = before.groupBy(USER).agg(F.count(F.lit(1)).alias("_skip"))
-    users = counts.select(USER).distinct().join(reach, USER, "left").select(
-        USER, (F.lit(candidates) + F.coalesce("_skip", F.lit(0))).alias("_reach")
-    )
-    slots = users.select(USER, F.explode(F.sequence(F.lit(1), F.col("_reach"))).alias("_rank"))
-    mine = counts.select(F.col(USER).alias("_pu"), F.col(ARTIST).alias("_pa"), F.col(TRACK).alias("_pt"))
-    pool = slots.join(ranked, "_rank").join(
-        mine,
-        (F.col(USER) == F.col("_pu")) & F.col(ARTIST).eqNullSafe(F.col("_pa")) & F.col(TRACK).eqNullSafe(F.col("_pt")),
-        "left_anti",
+    songs = materialize(counts.groupBy(ARTIST, TRACK).agg(F.sum("_c").alias("_pop")))
+    total = songs.agg(F.sum("_pop")).first()[0] or 1
+    artists = counts.groupBy(USER, ARTIST).agg(F.sum("_c").alias("_ac"), F.count(F.lit(1)).alias("_played"))
+    users = counts.groupBy(USER).agg(F.sum("_c").alias("_uc"), F.count(F.lit(1)).alias("_played"))
+    widest = users.agg(F.max("_played")).first()[0] or 0
+
+    places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_played") + k)).alias("_rank")
+    overall = broadcast_if_small(_ranked(songs, []).where(F.col("_rank") <= widest + k))
+    of_all = users.select(USER, places).join(overall, "_rank")
+    of_artists = join_null_safe(artists.select(USER, ARTIST, places), _ranked(songs, [ARTIST]), [ARTIST, "_rank"])
+    song = [USER, ARTIST, TRACK, "_pop"]
+    pool = of_all.select(*song).unionByName(of_artists.select(*song)).distinct()
+    pool = join_null_safe(pool, counts.select(USER, ARTIST, TRACK), [USER, ARTIST, TRACK], "left_anti")
+
+    shares = join_null_safe(artists.drop("_played"), users.drop("_played"), [USER])
+    shares = shares.select(USER, ARTIST, (F.col("_ac") / F.col("_uc")).alias("_share"))
+    return join_null_safe(pool, shares, [USER, ARTIST], "left").select(
+        *song,
+        (F.col("_pop") / F.lit(float(total))).alias("_popularity"),
+        F.coalesce("_share", F.lit(0.0)).alias("_share"),
     )
-    per_artist = counts.groupBy(USER, ARTIST).agg(F.sum("_c").alias("_ac"))
-    per_user = counts.groupBy(USER).agg(F.sum("_c").alias("_uc"))
-    shares = per_artist.join(per_user, USER).select(
-        F.col(USER).alias("_su"), F.col(ARTIST).alias("_sa"), (F.col("_ac") / F.col("_uc")).alias("_share")
-    )
-    scored = pool.join(
-        shares, (F.col(USER) == F.col("_su")) & F.col(ARTIST).eqNullSafe(F.col("_sa")), "left"
-    ).select(
-        USER,
-        ARTIST,
-        TRACK,
-        "_rank",
-        ((F.col("_pop") / F.lit(float(total))) * (1 + lam * F.coalesce("_share", F.lit(0.0)))).alias("score"),
-    )
-    best = top_k_per_group(scored, [USER], [F.col("score").desc(), F.col("_rank").asc()], k)
-    return best.select(USER, F.col("rank").cast("int"), ARTIST, TRACK, "score")
+
+
+def best_songs(pool: DataFrame, lam: float, k: int = RECOMMENDATIONS) -> DataFrame:
+    """``userid, rank, artistname, trackname, score``: the ``k`` best of :func:`candidates`."""
+    scored = pool.withColumn("score", F.col("_popularity") * (1 + lam * F.col("_share")))
+    order = [F.col("score").desc(), F.col("_pop").desc(), F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first()]
+    return top_k_per_group(scored, [USER], order, k).select(USER, F.col("rank").cast("int"), ARTIST, TRACK, "score")
+
+
+def recommend(train: DataFrame, lam: float, k: int = RECOMMENDATIONS) -> DataFrame:
+    """``userid, rank, artistname, trackname, score`` from training plays."""
+    return best_songs(candidates(train, k), lam, k)
 
 
 def hit_rate(recs: DataFrame, train: DataFrame, target: DataFrame) -> float:
@@ -131,7 +136,8 @@ def learn_weight(plays: DataFrame, train_end: dt.datetime = TRAIN_END, lambdas=L
     holdout_start = _month_before(train_end)
     fit = _plays_between(plays, None, holdout_start)
     holdout = _plays_between(plays, holdout_start, train_end)
-    scores = [(hit_rate(recommend(fit, lam), fit, holdout), -lam, lam) for lam in lambdas]
+    pool = materialize(candidates(fit))
+    scores = [(hit_rate(best_songs(pool, lam), fit, holdout), -lam, lam) for lam in lambdas]
     return max(scores)[2]
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -35,3 +37,52 @@ def test_recommendations_hold_up_on_the_next_month(spark, sf_mid):
             assert a.score >= b.score
     baseline = R.recommend(train, 0.0)
     assert R.hit_rate(recs, train, june) >= R.hit_rate(baseline, train, june)
+
+
+def _log(spark, rows):
+    """Plays made up for the test: (listener, artist, track, month, times)."""
+    return spark.createDataFrame(
+        [(u, dt.datetime(2025, m, 3, 12, i % 60), a, t) for u, a, t, m, n in rows for i in range(n)],
+        "userid string, timestamp timestamp, artistname string, trackname string",
+    )
+
+
+def test_equals_scoring_every_song(spark):
+    rng = random.Random(4)
+    names = [(rng.choice(["a", "b", "c", None]), f"t{i}") for i in range(60)] + [("a", None)]
+    rows = [(f"u{u}", *rng.choice(names[: 61 - 9 * u]), 3, rng.randint(1, 4)) for u in range(5) for _ in range(30)]
+    plays, pop, by_user = Counter(), Counter(), Counter()
+    artists = Counter()
+    for u, a, t, _, n in rows:
+        plays[u, a, t] += n
+        pop[a, t] += n
+        by_user[u] += n
+        artists[u, a] += n
+    total = sum(pop.values())
+    expected = {}
+    for u in by_user:
+        scored = [
+            (-(n / total) * (1 + 10.0 * (artists[u, a] / by_user[u])), -n, a or "", t or "")
+            for (a, t), n in pop.items()
+            if (u, a, t) not in plays
+        ]
+        expected[u] = [(a, t) for *_, a, t in sorted(scored)[:7]]
+    got = {}
+    for r in R.recommend(_log(spark, rows), 10.0, 7).orderBy("userid", "rank").collect():
+        got.setdefault(r.userid, []).append((r.artistname or "", r.trackname or ""))
+    assert got == expected
+
+
+def test_taste_for_artists_is_learned(spark):
+    """Listeners stay with one artist each, while hits by others are more popular."""
+    rows = [(f"crowd{i}", "hits", f"h{j}", 3, 3) for i in range(4) for j in range(15)]
+    for u in range(12):
+        own = f"artist{u % 3}"
+        rows += [(f"u{u}", own, f"s{(u + j) % 20}", 3, 2) for j in range(8)]
+        rows += [(f"u{u}", own, f"s{(u + j) % 20}", 5, 1) for j in range(8, 12)]
+    plays = _log(spark, rows)
+    weight = R.learn_weight(plays)
+    assert weight > 0
+    fit = plays.where("month(timestamp) = 3")
+    may = plays.where("month(timestamp) = 5")
+    assert R.hit_rate(R.recommend(fit, weight), fit, may) > R.hit_rate(R.recommend(fit, 0.0), fit, may)
