@@ -3,11 +3,11 @@
 Each listener becomes a feature vector of shares of their plays:
 
 * per UTC hour of day (24 values) and on weekends (1 value): *when*;
-* per artist among the ``top_artists`` most played artists overall, plus
-  the share outside them: *what*.
+* per group of artists: *what*.  A hash puts every artist in one of
+  ``ARTIST_GROUPS`` groups, so all artists count and the vector's width does
+  not grow with the catalogue.  Plays without an artist have their own share.
 
-The artist list is a global top-k (bounded by k, so it is broadcast into the
-pivot).  Features are aggregated with partial aggregation per listener and
+Features are aggregated with partial aggregation per listener and
 clustered with Spark ML's distributed k-means (k-means|| initialisation,
 fixed seed).
 """
@@ -23,43 +23,30 @@ from playlens.functions.time import utc_date, utc_hour
 from playlens.plans.listening import ARTIST, TS, USER, read_plays
 
 CLUSTERS = 5
-TOP_ARTISTS = 20
+ARTIST_GROUPS = 64
 SEED = 42
 
 
-def listener_features(plays: DataFrame, top_artists: int = TOP_ARTISTS) -> tuple[DataFrame, list[str]]:
-    """Per listener: hour-of-day, weekend and top-artist play shares.
+def listener_features(plays: DataFrame, artist_groups: int = ARTIST_GROUPS) -> tuple[DataFrame, list[str]]:
+    """Per listener: hour-of-day, weekend and artist-group play shares.
 
     Plays without a time count towards the artist shares only.
     """
-    timed = plays.withColumn("_sec", F.unix_seconds(TS))
-    top = (
-        plays.where(F.col(ARTIST).isNotNull())
-        .groupBy(ARTIST)
-        .count()
-        .orderBy(F.col("count").desc(), F.col(ARTIST))
-        .limit(top_artists)
-        .select(ARTIST, F.lit(1).alias("_top"))
-    )
-    tagged = timed.join(F.broadcast(top), ARTIST, "left").select(
+    seconds = F.unix_seconds(TS)
+    group = F.when(F.col(ARTIST).isNotNull(), F.pmod(F.xxhash64(ARTIST), F.lit(artist_groups)))
+    tagged = plays.select(
         USER,
-        utc_hour(F.col("_sec")).alias("_hour"),
-        F.dayofweek(utc_date(F.col("_sec"))).isin(1, 7).cast("int").alias("_weekend"),
-        F.when(F.col("_top") == 1, F.col(ARTIST)).alias("_artist"),
+        utc_hour(seconds).alias("_hour"),
+        F.dayofweek(utc_date(seconds)).isin(1, 7).alias("_weekend"),
+        group.alias("_group"),
     )
-    hour_cols = [F.sum((F.col("_hour") == h).cast("int")).alias(f"h{h:02d}") for h in range(24)]
-    artists = [r[0] for r in top.select(ARTIST).collect()]
-    artist_cols = [F.sum((F.col("_artist") == a).cast("int")).alias(f"a{i:02d}") for i, a in enumerate(artists)]
-    counts = tagged.groupBy(USER).agg(
-        F.count(F.lit(1)).alias("_plays"),
-        F.sum("_weekend").alias("weekend"),
-        F.sum(F.col("_artist").isNull().cast("int")).alias("a_other"),
-        *hour_cols,
-        *artist_cols,
+    features = {f"h{h:02d}": F.col("_hour") == h for h in range(24)}
+    features |= {"weekend": F.col("_weekend"), "no_artist": F.col("_group").isNull()}
+    features |= {f"a{g:02d}": F.col("_group") == g for g in range(artist_groups)}
+    shares = tagged.groupBy(USER).agg(
+        *[(F.count_if(held) / F.count(F.lit(1))).alias(name) for name, held in features.items()]
     )
-    names = [f"h{h:02d}" for h in range(24)] + ["weekend", "a_other"] + [f"a{i:02d}" for i in range(len(artists))]
-    shares = counts.select(USER, *[(F.coalesce(F.col(c), F.lit(0)) / F.col("_plays")).alias(c) for c in names])
-    return shares, names
+    return shares, list(features)
 
 
 def listener_taste_clusters_of(plays: DataFrame, k: int = CLUSTERS, seed: int = SEED) -> DataFrame:

@@ -38,3 +38,20 @@ def test_clusters_assign_nearest_centre(spark, sf_small):
     for i, u in enumerate(users):
         d = ((fitted - x[i]) ** 2).sum(axis=1)
         assert d[out[u]] <= d.min() + 1e-9
+
+
+def test_every_artist_counts(spark):
+    """Made-up plays: each listener has one artist of their own, one has none, one has no times."""
+    rows = [(f"u{i}", "2025-03-01 02:00:00", f"artist{i}") for i in range(40)]
+    rows += [("nobody", "2025-03-03 05:00:00", None), ("timeless", None, "artist1")]
+    plays = spark.createDataFrame(rows, "userid string, t string, artistname string").selectExpr(
+        "userid", "CAST(t AS timestamp) AS timestamp", "artistname"
+    )
+    features, names = clusters.listener_features(plays)
+    found = {r.userid: r for r in features.collect()}
+    groups = [c for c in names if c[0] == "a"]
+    assert len(found) == 42
+    assert all(sum(found[f"u{i}"][c] for c in groups) == 1 for i in range(40))
+    assert len({next(c for c in groups if found[f"u{i}"][c]) for i in range(40)}) > 20
+    assert (found["u3"].h02, found["u3"].weekend, found["nobody"].no_artist, found["nobody"].weekend) == (1, 1, 1, 0)
+    assert sum(found["timeless"][c] for c in names) == 1
