@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import io
 import os
 import tempfile
+import urllib.error
+import urllib.request
 
 import pyarrow.parquet as pq
+import pytest
 
 from playlens.plans import listening, publish
-from playlens.sources.fetch import MirrorSource, fetch_urls, url_key
+from playlens.sources.fetch import HttpSource, MirrorSource, fetch_one, fetch_urls, url_key
 from playlens.sources.sinks import parquet_data_files, write_single_parquet
 
 
@@ -90,3 +94,64 @@ def test_activity_report_summary(spark, sf_small, scratch):
     assert {k: (v.n_rows, v.file_count) for k, v in exported.items()} == {
         k: (rows[k].n_rows, 1) for k in rows
     }
+
+
+class _Reply(io.BytesIO):
+    """A made-up HTTP reply."""
+
+    def __init__(self, body: bytes, status: int = 200, length: int | None = None):
+        super().__init__(body)
+        self.status = status
+        self.headers = {} if length is None else {"Content-Length": str(length)}
+
+
+def _replies(monkeypatch, body: bytes, length: int | None, ranges: bool = True):
+    def urlopen(req, timeout):
+        if req.full_url.endswith("gone"):
+            raise urllib.error.HTTPError(req.full_url, 404, "Not Found", {}, None)
+        if req.get_method() == "HEAD":
+            return _Reply(b"", length=length)
+        start = int(req.get_header("Range", "bytes=0-")[6:-1]) if ranges else 0
+        return _Reply(body[start:], 206 if start else 200)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+
+
+def test_http_replies(monkeypatch, scratch):
+    body, url = b"0123456789" * 300_000, "http://example.com/a"
+    source = HttpSource()
+
+    def fetched(resume=True, on_disk=None, at=url):
+        dest = tempfile.mkdtemp(prefix="http-", dir=scratch)
+        if on_disk is not None:
+            with open(os.path.join(dest, url_key(url)), "wb") as f:
+                f.write(on_disk)
+        row = fetch_one(at, dest, source, resume)
+        if row["path"]:
+            with open(row["path"], "rb") as f:
+                assert f.read() == body
+        return row["status"], row["bytes_fetched"]
+
+    _replies(monkeypatch, body, len(body))
+    assert fetched() == ("downloaded", len(body))
+    assert fetched(on_disk=body) == ("complete", 0)
+    assert fetched(on_disk=body[:1000]) == ("resumed", len(body) - 1000)
+    assert fetched(at="http://example.com/gone") == ("missing", 0)
+    _replies(monkeypatch, body, len(body), ranges=False)
+    assert fetched(on_disk=body[:1000]) == ("restarted", len(body))
+    _replies(monkeypatch, body, None)
+    assert fetched() == ("downloaded", len(body))
+    assert fetched(on_disk=b"other") == ("restarted", len(body))
+    _replies(monkeypatch, body, len(body) + 1)
+    assert fetched()[0] == "failed"
+
+
+def test_destinations(spark, scratch):
+    root = tempfile.mkdtemp(prefix="fetch-", dir=scratch)
+    with open(os.path.join(root, url_key("u")), "wb") as f:
+        f.write(b"body")
+    urls = spark.createDataFrame([("u",)], "url string")
+    row = fetch_urls(urls, f"file://{root}/out", MirrorSource(root)).first()
+    assert (row.status, row.path) == ("downloaded", os.path.join(root, "out", url_key("u")))
+    with pytest.raises(ValueError):
+        fetch_urls(urls, "hdfs:///shared/out", MirrorSource(root))
