@@ -19,7 +19,7 @@ from playlens.sources.playlog import PLAY_FIELDS, parse_plays, validate_plays
 
 SCAN_COLUMNS = ["userid", "timestamp", "artistname", "trackname"]
 GOOD_COLUMNS = [*PLAY_FIELDS, "play_date"]
-QUARANTINE_COLUMNS = ["path", "line_no", "reason"]
+QUARANTINE_COLUMNS = ["file", "line_no", "reason"]
 
 
 def scan_tsv_of(lines: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def validated_plays(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good rows with ``play_date``, quarantined lines with ``reason``)."""
     checked = validate_plays(lines)
     good = checked.where(F.col("reason").isNull()).select(*GOOD_COLUMNS)
-    bad = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    bad = checked.where(F.col("reason").isNotNull()).withColumnRenamed("path", "file").select(*QUARANTINE_COLUMNS)
     return good, bad
 
 

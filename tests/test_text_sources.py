@@ -93,6 +93,7 @@ def test_play_log_validation(spark, scratch):
     assert rows[0].trackname == "Title" and rows[0].play_date == dt.date(2025, 3, 1)
     assert rows[1].artistid is None and rows[1].artistname == '"Quoted' and rows[1].trackid is None
     bad = spark.read.parquet(os.path.join(out, "quarantine"))
+    assert bad.columns == ["file", "line_no", "reason"]
     reasons = {r.line_no: r.reason for r in bad.collect()}
     assert reasons == {3: "no_user", 4: "bad_time", 5: "field_count", 6: "field_count", 8: "bad_time"}
     lenient = {r.userid: r for r in ingest.scan_tsv_files(spark, folder).collect()}
