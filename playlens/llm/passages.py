@@ -1,25 +1,24 @@
-"""Passages that repeat across documents, by compact windows.
-
-Every text is a row of word shingles, and a few hash functions give each shingle
-a value.  All stretches of at least ``least`` shingles whose lowest value is the
-same one form a compact window: the nodes of the Cartesian tree over the values
-that span far enough.  A text has about two windows for each ``least`` shingles,
-whatever its length, and two texts with a common passage have windows with the
-same signature, one for each hash function.
-
-Texts that share a signature meet the first document that has it, never each
-other, so a passage found in a million documents gives a million rows.  Where
-enough hash functions agree on how two texts line up, the shingles are compared:
-the best-scoring stretch, with at least the wanted share of equal shingles, is
-the repeated passage.
-
-Null and short texts have no passages, nor does a run of one repeated word.  A passage that repeats only within one
+"""Passages that repeat across documents, by seeds and comparison.
+
+Every text is a row of word shingles.  Seeds are short word runs chosen by their
+own hash: every run of a third of a passage holds one, so a passage with a few
+changed words keeps some.  Texts that share a seed meet the first document that
+has it, never each other, so a passage found in a million documents gives a
+million rows.  Where they meet the shingles are compared.
+
+The first document with a seed may quote only a part of the passage.  Seeds that
+lie in no passage after the comparison are therefore looked at again: around
+them, texts meet the first document that has the same whole stretch of the least
+length.  So whatever stretch of that length two documents have in common word for
+word, the later one has a passage there, also when phrases repeat within it.
+
+Null and short texts have no passages.  A passage that repeats only within one
 document is not reported.  Documents without an id are left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,73 +30,81 @@ from playlens.llm.textbatch import mix, shingles, text_bytes, words
 from playlens.sources.tables import read_table
 
 WIDTH = 5
-#: Shortest passage in words, hash functions, and how many of them must agree.
+#: Shortest passage in words, and the share of its shingles that must be equal.
 WORDS = 50
-HASHES = 3
-ENOUGH = 2
 SIMILARITY = 0.8
 
 RESULT = "doc_id long, start_word long, n_words long, first_doc_id long, first_start_word long"
+SEEDS = "seed long, doc_id long, at int"
 
 
-def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
-    """The best of every ``width`` neighbouring values, by doubling."""
+def _slide(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
+    """Joins every ``width`` neighbouring values into one, by doubling."""
     done = 1
     while done < width:
         step = min(done, width - done)
-        values = best(values[:-step], values[step:])
+        values = join(values[:-step], values[step:])
         done += step
     return values
 
 
-def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions that are lowest in a stretch of ``least`` values, and how far each reaches.
+def lowest_places(values: np.ndarray, span: int) -> np.ndarray:
+    """Positions that are lowest, and first among equals, in some ``span`` neighbours."""
+    if len(values) < span:
+        return np.zeros(0, dtype=np.int64)
+    placed = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
+    at = (_slide(placed, span, np.minimum) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return at[np.concatenate(([True], at[1:] != at[:-1]))]
 
-    The reach to the left and right ends before the next lower such position.
-    """
-    if len(values) < least:
-        none = np.zeros(0, dtype=np.int64)
-        return none, none, none
-    lowest = _slide(values, least, np.minimum)
-    pad = np.zeros(least - 1, dtype=values.dtype)
-    at = np.flatnonzero(values == _slide(np.concatenate((pad, lowest, pad)), least, np.maximum))
-    kept, left, right = values[at].tolist(), [0] * len(at), [0] * len(at)
-    places, open_ = at.tolist(), []
-    for i, value in enumerate(kept):
-        while open_ and kept[open_[-1]] >= value:
-            right[open_.pop()] = places[i] - 1
-        left[i] = places[open_[-1]] + 1 if open_ else 0
-        open_.append(i)
-    for i in open_:
-        right[i] = len(values) - 1
-    return at, at - np.array(left), np.array(right) - at
-
-
-def _windows(width: int, least: int, hashes: int):
-    seeds = mix(np.arange(1, hashes + 1, dtype=np.uint64))
+
+def _seed_batch(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Rows of ``SEEDS``: each value of a document once, where it comes first."""
+    seeds, docs, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for doc, values, at in parts:
+        values, first = np.unique(values, return_index=True)
+        seeds.append(values.view(np.int64))
+        docs.append(np.full(len(first), doc))
+        places.append(at[first])
+    columns = [pa.array(np.concatenate(c)) for c in (seeds, docs, places)]
+    return pa.RecordBatch.from_arrays([*columns[:2], columns[2].cast(pa.int32())], names=["seed", "doc_id", "at"])
+
+
+def _seeds(n_words: int):
+    """Seeds of half a run each, so that every run of a third of a passage has one."""
+    run_words = max(2, n_words // 3)
+    span = run_words // 2
+    size = run_words - span + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, counts = words(*text_bytes(batch.column(1)))
             parts = []
             for doc, a, b in zip(batch.column(0).to_pylist(), counts[:-1].tolist(), counts[1:].tolist()):
-                if b - a < least + width - 1:
-                    continue
-                row = shingles(found[a:b], width)
-                for number, seed in enumerate(seeds):
-                    values = mix(row ^ seed)
-                    at, left, right = compact_windows(values, least)
-                    signature, first = np.unique(values[at], return_index=True)
-                    size = len(first)
-                    parts.append(
-                        (signature.view(np.int64), np.full(size, 1 << number), np.full(size, doc), at[first], left[first], right[first])
-                    )
-            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, dtype=np.int64)] * 6
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c).cast(t) for c, t in zip(columns, types)],
-                names=["signature", "hash", "doc_id", "at", "before", "after"],
-            )
+                if b - a >= n_words:
+                    values = shingles(found[a:b], size)
+                    at = lowest_places(values, span)
+                    parts.append((doc, values[at], at))
+            yield _seed_batch(parts)
+
+    return run
+
+
+def _whole_stretches(n_words: int, least: int):
+    """Every stretch of ``least`` shingles that holds one of the given places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = []
+            for doc, places, row in zip(*(batch.column(i) for i in range(3))):
+                row = row.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                values = _slide(row, least, lambda a, b: mix(a * np.uint64(3) + b))
+                at = places.values.to_numpy(zero_copy_only=False).astype(np.int64)
+                edge = np.zeros(len(values) + 1, dtype=np.int64)
+                np.add.at(edge, np.clip(at - n_words + 1, 0, len(values)), 1)
+                np.add.at(edge, np.clip(at + 1, 0, len(values)), -1)
+                at = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+                parts.append((doc.as_py(), values[at], at))
+            yield _seed_batch(parts)
 
     return run
 
@@ -150,45 +157,52 @@ def _compare(width: int, least: int, similarity: float):
     return run
 
 
-def repeated_passages(
-    docs: DataFrame, n_words: int = WORDS, similarity: float = SIMILARITY, width: int = WIDTH,
-    hashes: int = HASHES, enough: int = ENOUGH, text: str = "text", key: str = "doc_id",
-) -> DataFrame:
-    """A row for each passage a document shares with the first document that has it."""
-    least = n_words - width + 1
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
-    schema = "signature long, hash int, doc_id long, at int, before int, after int"
-    windows = rows.mapInArrow(_windows(width, least, hashes), schema)
-    windows = save(windows)
-    # Documents meet the first one whose windows have room for a whole passage.
-    whole = F.col("before") + F.col("after") + 1 >= least
+def _meetings(seeds: DataFrame) -> DataFrame:
+    """Each seed of a document with the first document that has it, and how the two line up."""
     firsts = (
-        windows.groupBy("signature")
-        .agg(F.max(F.struct(whole, (-F.col("doc_id")).alias("minus"), "at", "before", "after")).alias("f"), F.count("at").alias("n"))
+        seeds.groupBy("seed")
+        .agg(F.min(F.struct("doc_id", "at")).alias("f"), F.count("at").alias("n"))
         .where("n > 1")
-        .select("signature", F.struct((-F.col("f.minus")).alias("doc_id"), "f.at", "f.before", "f.after").alias("f"))
+        .select("seed", "f")
     )
-    # Both windows must leave room for a whole passage where the texts line up.
-    room = F.least("before", "f.before") + F.least("after", "f.after") + 1
-    lined_up = (
-        windows.join(firsts, "signature")
-        .where((F.col("doc_id") != F.col("f.doc_id")) & (room >= least))
-        .select("doc_id", F.col("f.doc_id").alias("first_id"), (F.col("at") - F.col("f.at")).alias("shift"), "hash")
+    return (
+        seeds.join(firsts, "seed")
+        .where(F.col("doc_id") != F.col("f.doc_id"))
+        .select("seed", "doc_id", "at", F.col("f.doc_id").alias("first_id"), (F.col("at") - F.col("f.at")).alias("shift"))
     )
-    pairs = (
-        lined_up.groupBy("doc_id", "first_id", "shift")
-        .agg(F.bit_or("hash").alias("agree"))
-        .where(F.bit_count("agree") >= enough)
-        .groupBy("doc_id", "first_id")
-        .agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
-    )
-    pairs = save(pairs)
-    wanted = pairs.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
-    full = save(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows(width), "id long, row array<long>"))
+
+
+def _compared(meetings: DataFrame, full: DataFrame, width: int, least: int, similarity: float) -> DataFrame:
+    pairs = meetings.groupBy("doc_id", "first_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
     left = full.select(F.col("id").alias("doc_id"), F.col("row").alias("left"))
     right = full.select(F.col("id").alias("first_id"), F.col("row").alias("right"))
     both = pairs.join(left, "doc_id").join(right, "first_id").select("doc_id", "first_id", "shifts", "left", "right")
-    return both.mapInArrow(_compare(width, least, similarity), RESULT).distinct()
+    return both.mapInArrow(_compare(width, least, similarity), RESULT)
+
+
+def repeated_passages(
+    docs: DataFrame, n_words: int = WORDS, similarity: float = SIMILARITY, width: int = WIDTH,
+    text: str = "text", key: str = "doc_id",
+) -> DataFrame:
+    """A row for each passage a document shares with the first document that has it."""
+    least = n_words - width + 1
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
+    meetings = save(_meetings(save(rows.mapInArrow(_seeds(n_words), SEEDS))))
+    wanted = meetings.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
+    full = save(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows(width), "id long, row array<long>"))
+    found = save(_compared(meetings, full, width, least, similarity))
+
+    # Seeds outside every passage found: all texts that have them meet again by whole stretches.
+    passages = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("passages"))
+    inside = F.expr("exists(passages, p -> at >= p.start_word AND at < p.start_word + p.n_words)")
+    unsettled = meetings.join(passages, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("seed").distinct()
+    holders = F.array(
+        F.struct(F.col("doc_id").alias("id"), "at"), F.struct(F.col("first_id").alias("id"), (F.col("at") - F.col("shift")).alias("at"))
+    )
+    places = meetings.join(unsettled, "seed", "left_semi").select(F.inline(holders)).groupBy("id").agg(F.collect_set("at").alias("places"))
+    stretches = places.join(full, "id").select("id", "places", "row").mapInArrow(_whole_stretches(n_words, least), SEEDS)
+    again = _compared(_meetings(save(stretches)), full, width, least, similarity)
+    return found.unionByName(again).distinct()
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

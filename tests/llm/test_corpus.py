@@ -109,6 +109,26 @@ def test_repeated_passages(docs):
     assert {(7, 6), (8, 6), (9, 6), (10, 6)} <= pairs and not any({11, 13, 14} & set(p) for p in pairs)
 
 
+def shared_passages(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {(r.doc_id, r.first_doc_id): (r.start_word, r.n_words) for r in passages.repeated_passages(rows).collect()}
+
+
+def test_passage_after_partial_quotes(spark):
+    # Earlier documents quote parts of each passage; two later ones have all of it.
+    texts, pairs = [], []
+    for seed in range(100, 1300, 30):
+        passage = prose(seed, 60).split()
+        for i, at in enumerate((0, 14, 30, 11)):
+            quote = passage[at : at + (30 if i < 3 else 49)]
+            texts.append(" ".join([prose(seed + i + 1, 80), *quote, prose(seed + i + 5, 80)]))
+        for i in (10, 12):
+            texts.append(" ".join([prose(seed + i, 80), *passage, prose(seed + i + 1, 80)]))
+        pairs.append((len(texts) - 1, len(texts) - 2))
+    found = shared_passages(spark, texts)
+    assert [found.get(p) for p in pairs] == [(80, 60)] * len(pairs)
+
+
 def test_tokens_equal_whole_texts():
     with open(tokenizer_file(), encoding="utf-8") as f:
         encoder = Encoder(f.read())
