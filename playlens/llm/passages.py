@@ -119,37 +119,67 @@ def _shingle_rows(width: int):
     return run
 
 
-def best_stretch(left: np.ndarray, right: np.ndarray, shift: int, similarity: float) -> tuple[int, int]:
-    """Where ``left[i]`` best equals ``right[i - shift]``: the start and end of the stretch.
-
-    An equal shingle scores 1 and another one so much below zero that a stretch
-    with less than the wanted share of equal ones is never worth extending.
+def alike_stretches(
+    left: np.ndarray, right: np.ndarray, shift: int, least: int, similarity: float
+) -> list[tuple[int, int, int]]:
+    """All stretches of ``left`` that ``right`` has about ``shift`` places before: start, end, start in ``right``.
+
+    A few words more or less on one side move what follows, so a shingle may also
+    stand a few places off.  Runs of equal shingles are joined over what differs
+    between them if that is little beside them, or if neither is long enough alone,
+    and only while the wanted share of the whole is equal.
     """
-    a, b = max(0, shift), min(len(left), len(right) + shift)
+    slack = int(least * (1 - similarity))
+    a, b = max(0, shift - slack), min(len(left), len(right) + shift + slack)
     if b <= a:
-        return 0, 0
-    score = np.where(left[a:b] == right[a - shift : b - shift], 1.0, -similarity / (1 - similarity))
-    total = np.concatenate(([0.0], np.cumsum(score)))
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain))
-    start = int(np.argmin(total[: end + 1]))
-    return a + start, a + end
+        return []
+    moves = sorted(range(-slack, slack + 1), key=abs)
+    move = np.full(b - a, slack + 1)
+    for m in reversed(moves):
+        # left[i] beside right[i - shift + m]
+        c, d = max(a, shift - m), min(b, len(right) + shift - m)
+        if c < d:
+            move[c - a : d - a][left[c:d] == right[c - shift + m : d - shift + m]] = m
+    equal = np.concatenate(([False], move <= slack, [False]))
+    edges = np.flatnonzero(equal[1:] != equal[:-1]).tolist()
+    joined: list[tuple[int, int, int]] = []
+    for start, end in zip(edges[::2], edges[1::2]):
+        n = end - start
+        while joined:
+            before, stop, m = joined[-1]
+            gap, short = start - stop, max(stop - before, end - start) < least
+            near = gap <= slack or gap * similarity <= min(m, n) * (1 - similarity)
+            if not (short or near) or m + n < similarity * (end - before):
+                break
+            joined.pop()
+            start, n = before, m + n
+        joined.append((start, end, n))
+    return [(a + s, a + e, a + s - shift + int(move[s])) for s, e, _ in joined if e - s >= least]
+
+
+def _outermost(found: list[tuple[int, int, int]], slack: int) -> list[tuple[int, int, int]]:
+    """Joins overlapping stretches at neighbouring shifts and drops those inside another."""
+    out: list[tuple[int, int, int]] = []
+    for start, end, other in sorted(found, key=lambda s: (s[0], -s[1])):
+        if out and end <= out[-1][1]:
+            continue
+        if out and start < out[-1][1] and abs((start - other) - (out[-1][0] - out[-1][2])) <= slack:
+            out[-1] = (out[-1][0], end, out[-1][2])
+        else:
+            out.append((start, end, other))
+    return out
 
 
 def _compare(width: int, least: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            columns = [batch.column(i) for i in range(5)]
-            for doc, first, shifts, left, right in zip(*columns):
+            for doc, first, shifts, left, right in zip(*(batch.column(i) for i in range(5))):
                 x = left.values.to_numpy(zero_copy_only=False)
                 y = right.values.to_numpy(zero_copy_only=False)
-                seen = set()
-                for shift in shifts.as_py():
-                    start, end = best_stretch(x, y, shift, similarity)
-                    if end - start >= least and (start, end) not in seen:
-                        seen.add((start, end))
-                        out.append((doc.as_py(), start, end - start + width - 1, first.as_py(), start - shift))
+                found = [s for shift in shifts.as_py() for s in alike_stretches(x, y, shift, least, similarity)]
+                for start, end, other in _outermost(found, least):
+                    out.append((doc.as_py(), start, end - start + width - 1, first.as_py(), other))
             names = ["doc_id", "start_word", "n_words", "first_doc_id", "first_start_word"]
             columns = list(zip(*out)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)

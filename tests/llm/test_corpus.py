@@ -129,6 +129,22 @@ def test_passage_after_partial_quotes(spark):
     assert [found.get(p) for p in pairs] == [(80, 60)] * len(pairs)
 
 
+def test_passage_with_an_inserted_word(spark):
+    passage, texts = prose(50, 80).split(), []
+    for words in (passage, [*passage[:40], "inserted", *passage[40:]], passage[:40] + passage[41:]):
+        texts.append(" ".join([prose(51 + len(texts), 70), *words, prose(61 + len(texts), 70)]))
+    found = shared_passages(spark, texts)
+    assert found == {(1, 0): (70, 81), (2, 0): (70, 79)}
+
+
+def test_passages_around_a_replaced_sentence(spark):
+    before, after = prose(70, 60), prose(71, 70)
+    texts = [" ".join([before, prose(72 + i, 40), after]) for i in range(2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.start_word, r.n_words, r.first_start_word) for r in passages.repeated_passages(rows).collect()}
+    assert found == {(0, 60, 0), (100, 70, 100)}
+
+
 def test_tokens_equal_whole_texts():
     with open(tokenizer_file(), encoding="utf-8") as f:
         encoder = Encoder(f.read())
