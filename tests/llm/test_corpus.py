@@ -145,6 +145,20 @@ def test_passages_around_a_replaced_sentence(spark):
     assert found == {(0, 60, 0), (100, 70, 100)}
 
 
+def test_passages_that_repeat_a_phrase(spark):
+    # Verses three and six times over; earlier documents have single verses or two in a row.
+    texts, pairs = [], []
+    for seed in range(2000, 2600, 30):
+        verse, times = (prose(seed, 20), 3) if seed % 60 else (prose(seed, 10), 6)
+        for i, n in enumerate((1, 2, times, times)):
+            start = " ".join([verse] * (2 * i % 3)) + " " + prose(seed + i + 1, 40)
+            texts.append(" ".join([start, *[verse] * n, prose(seed + i + 5, 60)]))
+        pairs.append((len(texts) - 1, len(texts) - 2))
+    texts += ["na " * 60, "so it goes " + "na " * 70]
+    found = shared_passages(spark, texts)
+    assert all(found[p][1] >= 60 for p in [*pairs, (len(texts) - 1, len(texts) - 2)])
+
+
 def test_tokens_equal_whole_texts():
     with open(tokenizer_file(), encoding="utf-8") as f:
         encoder = Encoder(f.read())
