@@ -3,7 +3,9 @@
 A page is read as a row of words and tags.  Words score by the kind of element
 they stand in, tags always cost something, and one linear scan finds the
 contiguous stretch with the highest total: the article.  What scores negative
-inside it (an advert or a comment box between paragraphs) is left out.
+inside it (an advert or a comment box between paragraphs) is left out.  Within an
+``article`` or ``main`` element such a box costs nothing, however long it is, so
+it never cuts off the paragraphs before or after it.
 
 The weights are learned from pages that label their own main text with an
 ``article`` or ``main`` element: an element kind scores the log-odds that its
@@ -147,12 +149,14 @@ def main_text(page: str, weights: dict) -> str:
     row, scores = [], {}
     best, best_from, best_to, total, start = 0.0, 0, 0, 0.0, 0
     for text, tag, path in tokens(page):
+        if path not in scores:
+            scores[path] = _word_score(_kind(path), weights)
+            if scores[path] < 0 and any(kind.split(" ")[0] in _MAIN for kind in path):
+                scores[path] = 0.0
         if tag:
-            score = max(-1.0, min(-0.05, weights.get("<" + tag, -0.2)))
+            score = max(-1.0, min(-0.05, weights.get("<" + tag, -0.2))) if scores[path] else 0.0
             row.append("" if tag in _INLINE else " ")
         else:
-            if path not in scores:
-                scores[path] = _word_score(_kind(path), weights)
             score = scores[path] * len(text.split())
             row.append(html.unescape(text) if scores[path] > 0 else " ")
         if total <= 0:

@@ -219,6 +219,14 @@ def test_main_text_without_labels():
     assert main_text.main_text(page, {}) == "Tea & cake now it is served" and main_text.main_text("", {}) == ""
 
 
+def test_main_text_around_long_inner_boxes():
+    opening, closing = prose(80, 40), prose(81, 8)
+    advert = "<div class='ad'>" + "<p><a href=x>Buy now</a></p>" * 60 + "</div>"
+    page = f"<nav>Home</nav><article><p>{opening}</p>{advert}<p>{closing}</p></article><footer>(c)</footer>"
+    weights = {"article": 5.0, "div ad": -5.0, "nav": -5.0, "footer": -5.0, "<p": -1.0, "<a": -1.0}
+    assert main_text.main_text(page, weights) == main_text.main_text(page, {}) == f"{opening} {closing}"
+
+
 def test_main_text_of_pages(spark, sf_small):
     rows = main_text.page_texts(spark, sf_small).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(sf_small, "pages.parquet")).collect()}
