@@ -2,12 +2,13 @@
 
 Strict patterns with their checks (address parts, check digits, digit counts)
 give the spans that always count.  Looser patterns propose further, overlapping
-ones: an address with "(at)", a telephone number without its plus, a card number
-with a wrong digit.  Gradient-boosted trees judge these by the form of the span
-and the text around it.  The trees learn from the sure finds against the
-candidates that a check refuses, and a proposal is accepted from the lowest
-probability at which enough accepted candidates of a held-back part were sure
-finds.
+ones: an address with "(at)", a telephone number without its plus.  Those that a
+check refuses (a card number with a wrong digit, a date) are dropped.
+Gradient-boosted trees judge the others by the form of the span and the text
+around it.  The trees learn from the sure finds, as they stand and rewritten in
+the looser forms, against the candidates that a check refuses.  A proposal is
+accepted from the lowest probability at which enough accepted candidates of a
+held-back part were sure finds.
 
 The trees are written out as one SQL expression, so the search itself is
 built-in functions only.  Offsets count code points; null texts count as empty.
@@ -52,6 +53,13 @@ CHECKS = {
     "card": _LUHN,
     "phone": f"length({_DIGITS}) BETWEEN 8 AND 15",
 }
+#: Proposals are also refused if they read as a date, a decimal number or an IP address.
+LOOSE_CHECKS = CHECKS | {
+    "phone": CHECKS["phone"] + r""" AND NOT m.found RLIKE '^(?:[0-9]{4}([.-])[0-9]{1,2}[.-][0-9]{1,2}(?![0-9.-])
+        |[0-9]{1,2}([.-])[0-9]{1,2}[.-][0-9]{4}(?![0-9.-])|[0-9]+[.][0-9]+$|[0-9]+(?:[.][0-9]+){3}$)'""".replace("\n        ", "")
+}
+#: Sure finds as they look in a looser form.
+REWRITTEN = {"email": "replace(m.found, '@', ' (at) ')", "phone": "ltrim('+', m.found)"}
 
 #: What the trees see of a candidate ``m``: its form, then the text around it.
 FEATURES = {
@@ -96,10 +104,13 @@ def _spans(rows: DataFrame, name: str, patterns: dict[str, str]) -> DataFrame:
     return rows.withColumn(name, joined).drop(*[f"_{kind}" for kind in patterns])
 
 
+def _by_kind(sql: dict[str, str]) -> str:
+    return "CASE " + " ".join(f"WHEN m.kind = '{kind}' THEN {value}" for kind, value in sql.items()) + " END"
+
+
 def _checked(array: str) -> str:
     """Keeps the matches that pass the check of their kind."""
-    cases = " ".join(f"WHEN m.kind = '{kind}' THEN {check}" for kind, check in CHECKS.items())
-    return f"filter({array}, m -> CASE {cases} END)"
+    return f"filter({array}, m -> {_by_kind(CHECKS)})"
 
 
 def candidates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -126,18 +137,21 @@ def learn(docs: DataFrame, rows: int = SAMPLE_DOCS) -> str | None:
     finds or only refused candidates.
     """
     found = candidates(bounded_sample(docs, "doc_id", rows))
+    same = ", ".join(f"'{name}', m.{name}" for name in ("kind", "start", "end"))
+    loose = f"named_struct({same}, 'found', {_by_kind(REWRITTEN)}, 'before', m.before, 'after', m.after)"
     both = F.expr(
         "concat(transform(filter(sure, m -> m.kind != 'ip'), m -> named_struct('label', 1.0D, 'm', m)),"
-        " transform(doubtful, m -> named_struct('label', 0.0D, 'm', m)))"
+        f" transform(filter(sure, m -> m.kind IN ('email', 'phone')), m -> named_struct('label', 1.0D, 'm', {loose})),"
+        f" transform(filter(doubtful, m -> NOT {_by_kind(LOOSE_CHECKS)}), m -> named_struct('label', 0.0D, 'm', m)))"
     )
     examples = found.select("doc_id", F.inline(both)).select(
         "doc_id", "label", *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]
     )
     examples = save(examples)
-    if examples.select("label").distinct().count() < 2:
+    back = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+    if examples.where(~back).select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
-    back = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
     model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(vectors.where(~back))
     names = [f"({sql})" for sql in FEATURES.values()]
     weighted = zip(model.treeWeights, model.trees)
@@ -171,7 +185,7 @@ def find_personal_data(docs: DataFrame, accept: str | None) -> DataFrame:
     found = candidates(docs)
     if accept is None:
         return found.select("doc_id", "sure", F.col("sure").alias("spans"))
-    added = F.when(F.size("doubtful") > 0, F.expr(f"filter(doubtful, m -> {accept})")).otherwise(F.col("doubtful"))
+    added = F.when(F.size("doubtful") > 0, F.expr(f"filter(doubtful, m -> {_by_kind(LOOSE_CHECKS)} AND {accept})")).otherwise(F.col("doubtful"))
     return found.select("doc_id", "sure", F.concat("sure", added).alias("spans"))
 
 

@@ -214,6 +214,20 @@ def test_personal_data_offsets(spark):
     assert got[2] == got[3] == []
 
 
+def test_personal_data_in_loose_forms(spark):
+    # Invented addresses and numbers; the long numbers have a wrong check digit.
+    rows = []
+    for i in range(200):
+        text = f"{prose(i, 6)} +1 ({200 + i}) 555-{1000 + i} or a{i}@mail.example.com, {prose(i + 1, 4)} 41111111111{10000 + i * 10 + 3}"
+        rows.append((i, text))
+    odd = "ring 1 (476) 555-6291 or write to jane (at) example.com by 2024-01-15, from 10.0.0.256, 4111111111111112"
+    docs = spark.createDataFrame([*rows, (1000, odd)], "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, personal_data.learn(docs)).where("doc_id = 1000").first()
+    assert found.sure == [] and {(m.kind, odd[m.start : m.end]) for m in found.spans} == {
+        ("phone", "1 (476) 555-6291"), ("email", "jane (at) example.com"),
+    }
+
+
 def test_main_text_without_labels():
     page = "<nav><a href=x>Home</a></nav><div><p>Tea &amp; <b>ca</b>ke</p><div class='ad'>Buy</div><p>now it is served</p></div><footer>(c)</footer>"
     assert main_text.main_text(page, {}) == "Tea & cake now it is served" and main_text.main_text("", {}) == ""
