@@ -4,25 +4,33 @@ Input is the play log partitioned by ``play_date`` (one folder per day, as
 daily loads land it).  Each day is one Spark job over that day's partition
 only: the day's distinct seconds per listener (at most 86,400 rows per
 listener, so no group grows with history) plus, per listener, the one
-session still open from the previous processed day.  Sessions are cut with
-the rounded 20-minute rule (a gap of 1,230 s or more starts a new one).
-
-A session is open when a play on a later day could still extend it: its last
-play is less than the gap before midnight.  Open sessions are carried as
-state; the others are final.  Per day the job writes
-``<state>/days/day=D/state=open|closed`` and then a marker
-``<state>/done/D``; a restart reads the markers, takes the open sessions of
-the last finished day and continues with the next day.  A day whose marker
-is missing is simply processed again (its folder is overwritten).
+session still open at the end of the day before.  Sessions are cut with the
+rounded 20-minute rule (a gap of 1,230 s or more starts a new one).
+
+A session is open when a play on the next day could still extend it: its last
+play is less than the gap before midnight.  Per day the job writes
+``<state>/days/day=D/run=R/state=open|closed`` and then a marker in
+``<state>/done`` whose name says which run counts, which files of the day it
+read, which open sessions it took over and which it left.
+
+Days may come in any order, and finished days may gain files.  A day is
+processed if it has no marker, if its files have changed, or if the day before
+now leaves other open sessions than it took over; so a late play reaches the
+days after it only as far as it changes their sessions.  Nothing is overwritten:
+a stopped run leaves no marker and is simply done again, and the folders of
+earlier runs stay.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import os
+import re
+import uuid
+import zlib
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.time import SECONDS_PER_DAY, floor_div
@@ -32,41 +40,66 @@ GAP_S = 1_230
 SESSION_COLUMNS = ["userid", "session_start", "session_end", "n_plays"]
 STATE_SCHEMA = "userid string, _start_mic bigint, _end_mic bigint, _end_sec bigint, _n bigint"
 DAY_SCHEMA = "userid string, timestamp timestamp"
+#: Stands in a marker for no open sessions.
+NONE_OPEN = "0"
 
 
 def _day_seconds(day: dt.date) -> int:
     return (day - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY
 
 
-def finished_days(spark: SparkSession, state_dir: str) -> list[dt.date]:
+class Finished(NamedTuple):
+    """What the marker of a finished day says; the last of a day's markers counts."""
+
+    day: str
+    number: str
+    run: str
+    files: str
+    taken: str
+    left: str
+
+
+def finished_days(spark: SparkSession, state_dir: str) -> dict[dt.date, Finished]:
     fs, path = filesystem(spark, os.path.join(state_dir, "done"))
     if not fs.exists(path):
-        return []
-    return sorted(dt.date.fromisoformat(st.getPath().getName()) for st in fs.listStatus(path))
+        return {}
+    names = sorted(st.getPath().getName().split(".") for st in fs.listStatus(path))
+    return {dt.date.fromisoformat(n[0]): Finished(*n) for n in names if len(n) == len(Finished._fields)}
 
 
-def _mark_done(spark: SparkSession, state_dir: str, day: dt.date) -> None:
-    fs, path = filesystem(spark, os.path.join(state_dir, "done", day.isoformat()))
-    fs.create(path, True).close()
+def _mark_done(spark: SparkSession, state_dir: str, finished: Finished) -> None:
+    fs, path = filesystem(spark, os.path.join(state_dir, "done", ".".join(finished)))
+    fs.create(path, False).close()
 
 
-def _day_folder(state_dir: str, day: dt.date) -> str:
-    return os.path.join(state_dir, "days", f"day={day.isoformat()}")
+def _run_folder(state_dir: str, day: dt.date, run: str) -> str:
+    return os.path.join(state_dir, "days", f"day={day.isoformat()}", f"run={run}")
 
 
-def _open_state(spark: SparkSession, state_dir: str, day: dt.date | None) -> DataFrame | None:
-    if day is None:
-        return None
-    path = os.path.join(_day_folder(state_dir, day), "state=open")
-    fs, hpath = filesystem(spark, path)
-    if not fs.exists(hpath):
+def _day_input(daily_dir: str, day: dt.date) -> str:
+    return os.path.join(daily_dir, f"play_date={day.isoformat()}")
+
+
+def _files(spark: SparkSession, folder: str) -> str:
+    """A short print of the names, sizes and times of a folder's files."""
+    fs, path = filesystem(spark, folder)
+    files = sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(path))
+    return f"{zlib.crc32(repr(files).encode()):08x}"
+
+
+def _open_state(spark: SparkSession, state_dir: str, previous: Finished | None) -> DataFrame | None:
+    if previous is None or previous.left == NONE_OPEN:
         return None
-    return spark.read.schema(STATE_SCHEMA).parquet(path)
+    folder = _run_folder(state_dir, dt.date.fromisoformat(previous.day), previous.run)
+    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(folder, "state=open"))
 
 
-def advance_day(spark: SparkSession, daily_dir: str, state_dir: str, day: dt.date, previous: dt.date | None) -> None:
-    """Processes one day: merges it with the carried open sessions."""
-    plays = spark.read.schema(DAY_SCHEMA).parquet(os.path.join(daily_dir, f"play_date={day.isoformat()}"))
+def advance_day(
+    spark: SparkSession, daily_dir: str, state_dir: str, day: dt.date, previous: Finished | None, number: int = 0
+) -> Finished:
+    """Processes one day: merges it with the sessions left open by the day before."""
+    files = _files(spark, _day_input(daily_dir, day))
+    plays = spark.read.schema(DAY_SCHEMA).parquet(_day_input(daily_dir, day))
     mic = F.unix_micros("timestamp")
     today = (
         plays.where(F.col("timestamp").isNotNull())
@@ -91,14 +124,20 @@ def advance_day(spark: SparkSession, daily_dir: str, state_dir: str, day: dt.dat
     )
     midnight = _day_seconds(day) + SECONDS_PER_DAY
     state = F.when(F.col("_end_sec") > F.lit(midnight - GAP_S), F.lit("open")).otherwise(F.lit("closed"))
-    sessions.select("userid", "_start_mic", "_end_mic", "_end_sec", "_n", state.alias("state")).write.mode(
-        "overwrite"
-    ).partitionBy("state").parquet(_day_folder(state_dir, day))
-    _mark_done(spark, state_dir, day)
+    columns = ["userid", "_start_mic", "_end_mic", "_end_sec", "_n"]
+    seen, is_open = Observation(), F.col("state") == "open"
+    run = uuid.uuid4().hex
+    sessions.select(*columns, state.alias("state")).observe(
+        seen, F.count(F.when(is_open, 1)).alias("n"), F.bit_xor(F.when(is_open, F.xxhash64(*columns))).alias("print")
+    ).write.partitionBy("state").parquet(_run_folder(state_dir, day, run))
+    left = f"{seen.get['n']}_{seen.get['print']}" if seen.get["n"] else NONE_OPEN
+    finished = Finished(day.isoformat(), f"{number:09d}", run, files, previous.left if previous else NONE_OPEN, left)
+    _mark_done(spark, state_dir, finished)
+    return finished
 
 
 def advance_days(spark: SparkSession, daily_dir: str, state_dir: str, until: dt.date | None = None) -> list[dt.date]:
-    """Processes every day after the last finished one (up to ``until``).
+    """Processes every day that is new (up to ``until``), has changed, or follows one whose open sessions have.
 
     The days are the ``play_date=...`` folders of ``daily_dir``; the folder of
     plays without a time is no day.
@@ -107,26 +146,30 @@ def advance_days(spark: SparkSession, daily_dir: str, state_dir: str, until: dt.
     names = [st.getPath().getName() for st in fs.listStatus(hpath)]
     days = sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if re.fullmatch(r"play_date=\d{4}-\d\d-\d\d", n))
     done = finished_days(spark, state_dir)
-    last = done[-1] if done else None
     processed = []
     for day in days:
-        if (last is not None and day <= last) or (until is not None and day > until):
+        old, previous = done.get(day), done.get(day - dt.timedelta(days=1)) if day > dt.date.min else None
+        if old is None and until is not None and day > until:
+            continue
+        taken = previous.left if previous else NONE_OPEN
+        if old is not None and old.taken == taken and old.files == _files(spark, _day_input(daily_dir, day)):
             continue
-        advance_day(spark, daily_dir, state_dir, day, last)
-        last = day
+        done[day] = advance_day(spark, daily_dir, state_dir, day, previous, int(old.number) + 1 if old else 0)
         processed.append(day)
     return processed
 
 
 def current_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Closed sessions of every finished day plus the open ones of the last."""
+    """Closed sessions of every finished day, and open ones that no finished day has taken over."""
     done = finished_days(spark, state_dir)
     schema = STATE_SCHEMA + ", state string, day date"
-    days = spark.read.schema(schema).parquet(os.path.join(state_dir, "days")) if done else spark.createDataFrame([], schema)
-    finished = days.where(F.col("day") <= F.lit(done[-1])) if done else days
-    closed = finished.where(F.col("state") == "closed")
-    last_open = finished.where((F.col("state") == "open") & (F.col("day") == F.lit(done[-1]))) if done else finished
-    both = closed.unionByName(last_open)
+    if done:
+        folders = [_run_folder(state_dir, day, finished.run) for day, finished in done.items()]
+        days = spark.read.schema(schema).option("basePath", os.path.join(state_dir, "days")).parquet(*folders)
+    else:
+        days = spark.createDataFrame([], schema)
+    last = [day for day in done if day == dt.date.max or day + dt.timedelta(days=1) not in done]
+    both = days.where((F.col("state") == "closed") | F.col("day").isin(last))
     return both.select(
         "userid",
         F.timestamp_micros("_start_mic").alias("session_start"),
