@@ -205,7 +205,7 @@ def similar_pairs(
     nodes = sketches.groupBy("n", "mark", "total").agg(F.min(F.struct("doc_id", "sketch")).alias("s"))
     nodes = save(nodes.select(F.col("s.doc_id").alias("id"), "n", F.col("s.sketch").alias("sketch")))
     lists = save(_lists(nodes, k, threshold, long_list))
-    near = threshold - 5 * math.sqrt(threshold * (1 - threshold) / k)  # five deviations of an estimate
+    near = least_shared(k, threshold) / k - 1e-9  # an estimate below it has a chance of MISSED at most
 
     stars = lists.select("id", "head").where("id != head").distinct().join(nodes, "id")
     heads = nodes.select(F.col("id").alias("head"), F.col("n").alias("n_h"), F.col("sketch").alias("sketch_h"))

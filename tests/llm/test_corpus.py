@@ -104,6 +104,16 @@ def test_many_near_copies_form_one_group(spark):
     assert found.select("component_id").distinct().count() == 1
 
 
+def test_near_pair_with_an_unlucky_sketch(spark):
+    # Made-up sketches that share 17 of 32 values, which two texts alike by 0.85 do about once in 50,000 times.
+    base = prose(90, 300).split()
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join([*base[:-1], "new"]))], "doc_id long, text string")
+    sketches = [(i, 298, i, i, [*range(17), *range(100 * i, 100 * i + 15)]) for i in (1, 2)]
+    sketches = spark.createDataFrame(sketches, "doc_id long, n long, mark long, total long, sketch array<long>")
+    links = near_dedup.similar_pairs(rows, sketches, 3, 0.85).collect()
+    assert {tuple(sorted(r)) for r in links} == {(1, 2)}
+
+
 def test_repeated_passages(docs):
     pairs = {(r.doc_id, r.first_doc_id) for r in passages.repeated_passages(docs).collect()}
     assert {(7, 6), (8, 6), (9, 6), (10, 6)} <= pairs and not any({11, 13, 14} & set(p) for p in pairs)
