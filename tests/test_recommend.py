@@ -86,3 +86,13 @@ def test_taste_for_artists_is_learned(spark):
     fit = plays.where("month(timestamp) = 3")
     may = plays.where("month(timestamp) = 5")
     assert R.hit_rate(R.recommend(fit, weight), fit, may) > R.hit_rate(R.recommend(fit, 0.0), fit, may)
+
+
+def test_equally_popular_songs_are_ranked_in_many_tasks(spark):
+    songs = [(f"artist {i % 7}" if i % 7 else None, f"song {i}", 1 + (i % 50 == 0)) for i in range(4000)]
+    rows = spark.createDataFrame(songs, "artistname string, trackname string, _pop long").repartition(8)
+    ranked = R._ranked_overall(rows)
+    assert "row_number" not in ranked._jdf.queryExecution().toString()
+    got = [(r.artistname, r.trackname, r._pop) for r in ranked.orderBy("_rank").collect()]
+    assert got == sorted(songs, key=lambda s: (-s[2], s[0] or "", s[1]))
+    assert ranked.agg({"_rank": "max"}).first()[0] == len(songs)
