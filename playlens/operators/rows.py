@@ -7,27 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest array built in one step when a row is expanded into copies.
-EXPAND_CHUNK = 4096
-
-
-def expand_rows(df: DataFrame, count_col: str) -> DataFrame:
-    """Replaces each row by ``count_col`` copies of itself (0 gives none).
-
-    Copies are generated in chunks of at most ``EXPAND_CHUNK`` so that a row
-    with a huge count never materialises one huge array: the first explode
-    makes one row per chunk, which Spark can spread over tasks, and the second
-    fills each chunk.
-    """
-    n = F.col(count_col)
-    chunks = df.where(n > 0).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / EXPAND_CHUNK)))
-    )
-    size = F.least(F.lit(EXPAND_CHUNK), n - F.col("_chunk") * EXPAND_CHUNK)
-    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(
-        "_chunk", "_copy"
-    )
-
 
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"

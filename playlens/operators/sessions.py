@@ -13,29 +13,23 @@ by how many there are; the user's timed sessions are numbered after them.
 
 Scale design.  A plain ``Window.partitionBy(user)`` sends a user's whole
 history through one task, and one listener can hold a large share of a log.
-Here the openers are found on *distinct* ``(user, second)`` pairs (repeats
-collapse in a map-side partial aggregate), windowed per ``(user, day)``
-bucket, so no window group exceeds 86,400 rows whatever the skew.  A small
-per-``(user, bucket)`` table carries each bucket's first and last second and
-opener count; a window over it stitches buckets together and gives each
-bucket its session offset.  Plays get their number back through an
-equi-join on ``(user, second)``, which adaptive execution splits if one key
-is hot.
+Here only the users and times are dealt by ``(user, day)``, and each day is cut
+into *stretches* at its long gaps.  Stretches of one user are at least a
+threshold apart, so a day has at most 86,400 / threshold of them (70 for twenty
+minutes) however much is played.  That small table is ordered by user, which
+joins stretches across midnight and numbers the sessions.  Session tables are
+one more aggregation of it; plays get their number by joining on their day and
+counting the stretches that have begun.  Everything is one lazy plan: nothing
+runs or is stored before the result is asked for.
 """
 
 from __future__ import annotations
 
-import atexit
-import contextlib
 from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.sources.sinks import filesystem
-from playlens.sources.tables import fresh_dir
 from playlens.functions.time import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
@@ -56,27 +50,6 @@ SID = "session_id"
 RULES = ("rounded", "exact")
 
 
-def _discard(fs: JavaObject, path: JavaObject) -> None:
-    with contextlib.suppress(Py4JError, OSError):  # the JVM may have gone first
-        fs.delete(path, True)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` as Parquet below the shared work folder and reads it back.
-
-    Used where one intermediate feeds two branches of a plan, so it is
-    computed once, and to cut lineage: a lost executor re-reads the files
-    instead of recomputing from the source.  One job computes and writes the
-    table (an RDD checkpoint would compute it twice), and the read-back
-    carries file statistics for the planner.  The files are deleted when the
-    process ends.
-    """
-    path = fresh_dir(df.sparkSession, "materialized")
-    atexit.register(_discard, *filesystem(df.sparkSession, path))
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def gap_threshold(cutoff_minutes: int, rule: str = "rounded") -> int:
     """Smallest whole-second gap that opens a new session."""
     if rule == "rounded":
@@ -114,59 +87,62 @@ def join_null_safe(
     return left.join(renamed, cond, how).drop(*[f"_r{c}" for c in keys])
 
 
-def timed_sessions(
-    timed: DataFrame,
-    keys: Sequence[str],
-    threshold: Column,
-    bucket_seconds: int,
+def stretches(
+    df: DataFrame, user: str, ts: str, threshold: int, bucket_seconds: int = SECONDS_PER_DAY
 ) -> DataFrame:
-    """Numbers distinct non-null seconds within ``keys`` (nulls not counted).
+    """Each user's times cut at gaps of ``threshold`` seconds and at midnight.
 
-    ``timed`` holds one row per distinct (keys, SEC).  Returns those rows with
-    ``_timed_sid``: 1 for the first session of the key, counting up.
+    Returns ``_user, _bucket, _first, _last`` (seconds), ``_n`` (rows) and
+    ``_min_mic, _max_mic``.  Rows with a null time make one more stretch for
+    each user, with only ``_n`` filled.
     """
-    keys = list(keys)
-    timed = timed.withColumn(BKT, floor_div(F.col(SEC), bucket_seconds))
-    w = Window.partitionBy(*keys, BKT).orderBy(SEC)
-    prev = F.lag(SEC).over(w)
-    timed = timed.withColumn(
-        "_local_open",
-        F.when(prev.isNotNull() & ((F.col(SEC) - prev) >= threshold), 1).otherwise(0),
-    ).withColumn(
-        "_run",
-        F.sum("_local_open").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    times = time_keys(df.select(user, ts), user, ts).select(U, MIC, SEC)
+    day = Window.partitionBy(U, BKT).orderBy(SEC)
+    gap = F.col(SEC) - F.lag(SEC).over(day)
+    cut = (
+        times.where(F.col(SEC).isNotNull())
+        .withColumn(BKT, floor_div(F.col(SEC), bucket_seconds))
+        .withColumn("_cut", F.when(gap >= threshold, 1).otherwise(0))
+        .withColumn("_run", F.sum("_cut").over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )
-    # Both the per-time rows and the per-bucket table read this once.
-    timed = materialize(timed)
-    buckets = timed.groupBy(*keys, BKT).agg(
+    timed = cut.groupBy(U, BKT, "_run").agg(
         F.min(SEC).alias("_first"),
         F.max(SEC).alias("_last"),
-        F.sum("_local_open").alias("_n_local"),
-        F.first(threshold).alias("_thr"),
-    )
-    wb = Window.partitionBy(*keys).orderBy(BKT)
-    prev_last = F.lag("_last").over(wb)
-    buckets = buckets.withColumn(
-        "_first_open",
-        F.when(prev_last.isNull() | ((F.col("_first") - prev_last) >= F.col("_thr")), 1).otherwise(0),
-    ).withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(F.col("_first_open") + F.col("_n_local")).over(
-                wb.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
+        F.count(F.lit(1)).alias(N),
+        F.min(MIC).alias("_min_mic"),
+        F.max(MIC).alias("_max_mic"),
     )
-    joined = join_null_safe(
-        timed, buckets.select(*keys, BKT, "_first_open", "_offset"), [*keys, BKT]
+    untimed = times.where(F.col(SEC).isNull()).groupBy(U).agg(F.count(F.lit(1)).alias(N))
+    return timed.drop("_run").unionByName(untimed, allowMissingColumns=True)
+
+
+def in_user_order() -> Window:
+    """A user's stretches by time, the one without times first."""
+    return Window.partitionBy(U).orderBy(F.col("_first").asc_nulls_first())
+
+
+def numbered_stretches(
+    df: DataFrame,
+    user: str,
+    ts: str,
+    cutoff_minutes: int = 20,
+    rule: str = "rounded",
+    bucket_seconds: int = SECONDS_PER_DAY,
+) -> DataFrame:
+    """:func:`stretches` with their ``session_id`` and ``_prev_mic``, the user's time before."""
+    threshold = gap_threshold(cutoff_minutes, rule)
+    order = in_user_order()
+    gap = F.col("_first") - F.lag("_last").over(order)
+    opens = F.when(F.col("_first").isNull(), F.col(N)).when(gap < threshold, 0).otherwise(1)
+    return (
+        stretches(df, user, ts, threshold, bucket_seconds)
+        .withColumns({"_opens": opens, "_prev_mic": F.lag("_max_mic").over(order)})
+        .withColumn(SID, F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .drop("_opens")
     )
-    return joined.withColumn(
-        "_timed_sid", (F.col("_offset") + F.col("_first_open") + F.col("_run")).cast("long")
-    ).drop("_local_open", "_run", "_first_open", "_offset")
 
 
-def session_times(
+def with_sessions(
     df: DataFrame,
     user: str,
     ts: str,
@@ -174,40 +150,26 @@ def session_times(
     rule: str = "rounded",
     bucket_seconds: int = SECONDS_PER_DAY,
 ) -> DataFrame:
-    """The session number of every distinct (user, second) of a log.
+    """Every input row with ``session_id`` and its keys ``_user, _mic, _sec, _bucket``.
 
-    Returns ``_user, _sec, _n, _min_mic, _max_mic, session_id``: one row per
-    distinct non-null second with its play count and exact time bounds, plus
-    one row per user with null-time plays (``_sec`` null, ``_n`` their count).
+    ``_day_prev_mic`` is the user's last time before that day.
     """
-    thr = gap_threshold(cutoff_minutes, rule)
-    counted = (
-        time_keys(df, user, ts)
-        .groupBy(U, SEC)
-        .agg(F.count(F.lit(1)).alias(N), F.min(MIC).alias("_min_mic"), F.max(MIC).alias("_max_mic"))
-    )
-    counted = materialize(counted)
-    timed = counted.where(F.col(SEC).isNotNull())
-    nulls = counted.where(F.col(SEC).isNull()).select(U, N)
-    numbered = timed_sessions(timed, [U], F.lit(thr), bucket_seconds)
-    with_nulls = join_null_safe(numbered, nulls.withColumnRenamed(N, "_n_null"), [U], "left")
-    timed_rows = with_nulls.select(
-        U,
-        SEC,
-        N,
-        "_min_mic",
-        "_max_mic",
-        (F.col("_timed_sid") + F.coalesce(F.col("_n_null"), F.lit(0))).alias(SID),
+    days = (
+        numbered_stretches(df, user, ts, cutoff_minutes, rule, bucket_seconds)
+        .groupBy(U, BKT)
+        .agg(
+            F.min(SID).alias("_base"),
+            F.collect_list("_first").alias("_starts"),
+            F.min("_prev_mic").alias("_day_prev_mic"),
+        )
     )
-    null_rows = nulls.select(
-        F.col(U),
-        F.lit(None).cast("long").alias(SEC),
-        F.col(N),
-        F.lit(None).cast("long").alias("_min_mic"),
-        F.lit(None).cast("long").alias("_max_mic"),
-        F.col(N).cast("long").alias(SID),
+    keyed = time_keys(df, user, ts).withColumn(BKT, floor_div(F.col(SEC), bucket_seconds))
+    begun = F.size(F.filter("_starts", lambda start: start <= F.col(SEC)))
+    return (
+        join_null_safe(keyed, days, [U, BKT])
+        .withColumn(SID, F.col("_base") + F.greatest(begun - 1, F.lit(0)))
+        .drop("_base", "_starts")
     )
-    return timed_rows.unionByName(null_rows)
 
 
 def sessionize(
@@ -219,38 +181,103 @@ def sessionize(
     bucket_seconds: int = SECONDS_PER_DAY,
 ) -> DataFrame:
     """Every input row with its ``session_id`` (bigint); repeats are kept."""
-    times = session_times(df, user, ts, cutoff_minutes, rule, bucket_seconds)
-    keyed = time_keys(df, user, ts)
-    joined = join_null_safe(keyed, times.select(U, SEC, SID), [U, SEC])
-    return joined.select(*df.columns, SID)
+    return with_sessions(df, user, ts, cutoff_minutes, rule, bucket_seconds).select(*df.columns, SID)
+
+
+def sessionize_with_gaps(
+    df: DataFrame,
+    user: str = "userid",
+    ts: str = "timestamp",
+    ties: Sequence[str] = (),
+    cutoff_minutes: int = 20,
+    bucket_seconds: int = SECONDS_PER_DAY,
+) -> DataFrame:
+    """Every input row with the steps that lead to its session number.
+
+    ``previous_ts`` is the time of the user's row just before, in the order of
+    ``ts`` and then ``ties`` (nulls first); ``delta_mins`` is the gap in minutes,
+    rounded half up; ``session_flag`` is 1 where it is unknown or above the cutoff.
+    """
+    rows = with_sessions(df, user, ts, cutoff_minutes, "rounded", bucket_seconds)
+    day = Window.partitionBy(U, BKT).orderBy(MIC, *ties)
+    timed = rows.where(F.col(MIC).isNotNull()).withColumn(
+        "_before", F.coalesce(F.lag(MIC).over(day), F.col("_day_prev_mic"))
+    )
+    untimed = rows.where(F.col(MIC).isNull()).withColumn("_before", F.lit(None).cast("long"))
+    gap = F.col(SEC) - floor_div(F.col("_before"), MICROS_PER_SECOND)
+    return (
+        timed.unionByName(untimed)
+        .withColumns({"previous_ts": timestamp_of_micros(F.col("_before")), "delta_mins": rounded_units(gap, 60)})
+        .withColumn("session_flag", F.when(F.col("delta_mins") <= cutoff_minutes, 0).otherwise(1))
+        .select(*df.columns, "previous_ts", "delta_mins", "session_flag", SID)
+    )
 
 
-def session_bounds(times: DataFrame) -> DataFrame:
-    """One row per session from :func:`session_times`.
+def session_bounds(
+    df: DataFrame, user: str = "userid", ts: str = "timestamp", cutoff_minutes: int = 20, rule: str = "rounded"
+) -> DataFrame:
+    """One row per session of a log.
 
     Columns: ``_user, session_id, session_start, session_end, duration_s,
     n_plays`` plus ``_start_sec``/``_end_sec``.  A null-time session has null
     bounds and duration.
     """
-    agg = times.groupBy(U, SID).agg(
+    agg = numbered_stretches(df, user, ts, cutoff_minutes, rule).groupBy(U, SID).agg(
         F.min("_min_mic").alias("_start_mic"),
         F.max("_max_mic").alias("_end_mic"),
-        F.min(SEC).alias("_start_sec"),
-        F.max(SEC).alias("_end_sec"),
-        F.sum(N).cast("long").alias("n_plays"),
+        F.min("_first").alias("_start_sec"),
+        F.max("_last").alias("_end_sec"),
+        F.sum(N).alias("n_plays"),
     )
     return agg.select(
         U,
         SID,
         timestamp_of_micros(F.col("_start_mic")).alias("session_start"),
         timestamp_of_micros(F.col("_end_mic")).alias("session_end"),
-        (F.col("_end_sec") - F.col("_start_sec")).cast("long").alias("duration_s"),
+        (F.col("_end_sec") - F.col("_start_sec")).alias("duration_s"),
         "n_plays",
         "_start_sec",
         "_end_sec",
     )
 
 
+def session_counts(df: DataFrame, user: str, ts: str, cutoffs: Sequence[int]) -> DataFrame:
+    """``cutoff_minutes, sessions, multi_play_sessions, longest_s`` for each cutoff.
+
+    Sessions of a longer cutoff are made of those of the shortest, so the log is
+    cut once and all cutoffs are counted in one pass over its stretches.
+    """
+    order = in_user_order()
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = stretches(df, user, ts, gap_threshold(min(cutoffs))).withColumns(
+        {
+            "_gap": F.col("_first") - F.lag("_last").over(order),
+            "_next_gap": F.lead("_first").over(order) - F.col("_last"),
+        }
+    )
+
+    def ends(gap: str, cutoff: int) -> Column:
+        return F.coalesce(F.col(gap) >= gap_threshold(cutoff), F.lit(True))
+
+    rows = rows.withColumns(
+        {f"_start_{c}": F.max(F.when(ends("_gap", c), F.col("_first"))).over(so_far) for c in cutoffs}
+    )
+    counts = rows.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("cutoff_minutes"),
+                    F.count_if(ends("_gap", c)).alias("sessions"),
+                    F.count_if(ends("_gap", c) & ~(ends("_next_gap", c) & (F.col(N) == 1))).alias("multi_play_sessions"),
+                    F.max(F.col("_last") - F.col(f"_start_{c}")).alias("longest_s"),
+                )
+                for c in cutoffs
+            ]
+        ).alias("_counts")
+    )
+    return counts.select(F.inline("_counts"))
+
+
 def rank_longest(bounds: DataFrame, n: int) -> DataFrame:
     """The first ``n`` sessions by duration desc (nulls last), user, session."""
     return bounds.orderBy(
@@ -262,27 +289,6 @@ def with_length_hours(df: DataFrame) -> DataFrame:
     return df.withColumn("length_hours", rounded_units(F.col("duration_s"), 3600))
 
 
-def ordered_items(
-    rows: DataFrame,
-    keys: Sequence[str],
-    item: str,
-    order: Sequence[str],
-    name: str,
-) -> DataFrame:
-    """Per key, the non-null ``item`` values sorted by ``order`` then item.
-
-    Repeats are kept.  Keys whose items are all null get no row here; callers
-    left-join and fill an empty list.
-    """
-    entry = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)], F.col(item).alias("v"))
-    return (
-        rows.where(F.col(item).isNotNull())
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
-        .select(*keys, F.transform("_entries", lambda e: e["v"]).alias(name))
-    )
-
-
 def items_of_selected_sessions(
     df: DataFrame,
     selected: DataFrame,
@@ -292,47 +298,32 @@ def items_of_selected_sessions(
     order: Sequence[str],
     name: str,
 ) -> DataFrame:
-    """Item lists for a few chosen sessions, without sessionizing every row.
+    """A few chosen sessions with their item lists, without sessionizing every row.
 
-    ``selected`` holds ``_user, session_id, _start_sec, _end_sec`` for a
-    bounded number of sessions (a top-k), so it is broadcast.  A user's
-    sessions cover disjoint time ranges, so a play belongs to a selected
-    session exactly when its second lies in that range (or both are null).
+    ``selected`` holds rows of :func:`session_bounds` for a bounded number of
+    sessions (a top-k), so it is broadcast.  A user's sessions cover disjoint
+    time ranges, so a row belongs to a selected session exactly when its second
+    lies in that range (or both are null).  Lists hold the non-null values of
+    ``item``, sorted by ``order`` and then ``item``; repeats are kept.
     """
     keyed = time_keys(df, user, ts)
-    sel = F.broadcast(
-        selected.select(
-            F.col(U).alias("_sel_user"), F.col(SID).alias("_sel_sid"), "_start_sec", "_end_sec"
-        )
-    )
-    cond = F.col(U).eqNullSafe(F.col("_sel_user")) & (
+    chosen = selected.withColumnRenamed(U, "_owner")
+    member = F.col(U).eqNullSafe(F.col("_owner")) & (
         F.col(SEC).between(F.col("_start_sec"), F.col("_end_sec"))
         | (F.col(SEC).isNull() & F.col("_start_sec").isNull())
     )
-    wanted = [c for c in dict.fromkeys([item, *order])]
-    members = keyed.join(sel, cond).select(
-        F.col("_sel_user").alias(U), F.col("_sel_sid").alias(SID), *wanted
-    )
-    lists = ordered_items(members, [U, SID], item, order, name)
-    item_type = df.schema[item].dataType.simpleString()
-    return join_null_safe(selected, lists, [U, SID], "left").withColumn(
-        name, F.coalesce(F.col(name), F.array().cast(f"array<{item_type}>"))
+    entry = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)], F.col(item).alias("v"))
+    return (
+        keyed.select(U, SEC, item, *[c for c in order if c not in (SEC, item)])
+        .join(F.broadcast(chosen), member)
+        .groupBy(*chosen.columns)
+        .agg(F.array_sort(F.collect_list(F.when(F.col(item).isNotNull(), entry))).alias("_entries"))
+        .withColumn(name, F.transform("_entries", lambda e: e["v"]))
+        .withColumnRenamed("_owner", U)
+        .drop("_entries")
     )
 
 
-def sessionized_keyed(
-    df: DataFrame,
-    user: str,
-    ts: str,
-    cutoff_minutes: int = 20,
-    rule: str = "rounded",
-    bucket_seconds: int = SECONDS_PER_DAY,
-) -> DataFrame:
-    """Like :func:`sessionize` but also keeps ``_user``, ``_mic`` and ``_sec``."""
-    times = session_times(df, user, ts, cutoff_minutes, rule, bucket_seconds)
-    return join_null_safe(time_keys(df, user, ts), times.select(U, SEC, SID), [U, SEC])
-
-
 def previous_row(
     df: DataFrame,
     keys: Sequence[str],
@@ -342,32 +333,28 @@ def previous_row(
 ) -> DataFrame:
     """Adds ``_prev_<c>`` for each ``carry`` column: that of the previous row.
 
-    Rows are ordered by ``order`` (ascending, nulls first, a total order
-    within ``keys``; the first order column is epoch seconds or micros that
-    are never null).  The window runs per ``(keys, time bucket)`` so no group
-    grows with a key's history; the first row of a bucket takes the last row
-    of the key's previous non-empty bucket from a small per-bucket table.
+    Rows are ordered by ``order`` (ascending, nulls first; the first order
+    column is epoch seconds or micros that are never null, and rows equal in all
+    of ``order`` are interchangeable).  The window runs per ``(keys, time
+    bucket)`` so no group grows with a key's history.  Only the first and last
+    row of each bucket are then ordered by ``keys``, which gives each first row
+    the last one before it.  Both parts read the same exchange.
     """
     keys = list(keys)
     scale = bucket_seconds * (MICROS_PER_SECOND if order[0] == MIC else 1)
-    df = df.withColumn(BKT, floor_div(F.col(order[0]), scale))
-    w = Window.partitionBy(*keys, BKT).orderBy(*order)
-    local = df.withColumn("_has_prev", F.lag(F.lit(True)).over(w)).withColumns(
-        {f"_lprev_{c}": F.lag(c).over(w) for c in carry}
+    bucket = Window.partitionBy(*keys, BKT).orderBy(*order)
+    carried = F.struct(*[F.col(c).alias(f"c_{c}") for c in carry])
+    rows = df.withColumn(BKT, floor_div(F.col(order[0]), scale)).withColumns(
+        {"_prev": F.lag(carried).over(bucket), "_is_last": F.lead(F.lit(False), 1, True).over(bucket)}
+    )
+    edges = rows.where(F.col("_prev").isNull() | F.col("_is_last"))
+    # A bucket's only row is both; its first row comes before its last.
+    across = F.lag(carried).over(Window.partitionBy(*keys).orderBy(BKT, F.col("_prev").isNotNull()))
+    firsts = edges.withColumn("_across", across).where(F.col("_prev").isNull())
+    firsts = firsts.withColumn("_prev", F.col("_across")).drop("_across")
+    return (
+        rows.where(F.col("_prev").isNotNull())
+        .unionByName(firsts)
+        .withColumns({f"_prev_{c}": F.col("_prev")[f"c_{c}"] for c in carry})
+        .drop(BKT, "_prev", "_is_last")
     )
-    local = materialize(local)
-    df = local
-    last = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
-                          *[F.col(c).alias(f"c_{c}") for c in carry]))
-    buckets = df.groupBy(*keys, BKT).agg(last.alias("_last"))
-    wb = Window.partitionBy(*keys).orderBy(BKT)
-    buckets = buckets.withColumn("_bprev", F.lag("_last").over(wb)).drop("_last")
-    joined = join_null_safe(local, buckets, [*keys, BKT])
-    return joined.withColumns(
-        {
-            f"_prev_{c}": F.when(F.col("_has_prev").isNotNull(), F.col(f"_lprev_{c}")).otherwise(
-                F.col("_bprev")[f"c_{c}"]
-            )
-            for c in carry
-        }
-    ).drop("_has_prev", "_bprev", BKT, *[f"_lprev_{c}" for c in carry])

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from playlens.functions.time import floor_div, utc_date, utc_hour
 from playlens.operators import sessions as S
-from playlens.operators.rows import expand_rows, top_k_per_group
+from playlens.operators.rows import top_k_per_group
 from playlens.sources.tables import read_table
 
 USER, TS, ARTIST, TRACK = "userid", "timestamp", "artistname", "trackname"
@@ -62,13 +62,17 @@ def sessionize_of(plays: DataFrame, cutoff_minutes: int = DEFAULT_CUTOFF_MINUTES
     return S.sessionize(plays, USER, TS, cutoff_minutes, rule)
 
 
+def sessionize_with_gaps_of(plays: DataFrame, cutoff_minutes: int = DEFAULT_CUTOFF_MINUTES) -> DataFrame:
+    """Every play with the time before it, the rounded gap, the opener flag and the session."""
+    return S.sessionize_with_gaps(plays, USER, TS, [ARTIST, TRACK, "artistid", "trackid"], cutoff_minutes)
+
+
 def _bounds(plays: DataFrame, cutoff_minutes: int = DEFAULT_CUTOFF_MINUTES) -> DataFrame:
-    return S.session_bounds(S.session_times(plays, USER, TS, cutoff_minutes))
+    return S.session_bounds(plays, USER, TS, cutoff_minutes)
 
 
 def _longest(plays: DataFrame, limit: int, cutoff_minutes: int) -> DataFrame:
-    """The top sessions, materialized: a bounded top-k read by two joins."""
-    return S.materialize(S.with_length_hours(S.rank_longest(_bounds(plays, cutoff_minutes), limit)))
+    return S.with_length_hours(S.rank_longest(_bounds(plays, cutoff_minutes), limit))
 
 
 def _longest_order():
@@ -80,7 +84,7 @@ def longest_sessions_of(plays: DataFrame, limit: int = 10, cutoff_minutes: int =
     top = _longest(plays, limit, cutoff_minutes)
     return top.select(
         F.col(S.U).alias(USER), "session_id", "session_start", "session_end", "duration_s", "length_hours"
-    ).orderBy(*_longest_order())
+    )
 
 
 def longest_sessions_with_items_of(
@@ -107,7 +111,7 @@ def longest_sessions_with_items_of(
 
 def session_tracklists_of(plays: DataFrame, cutoff_minutes: int = DEFAULT_CUTOFF_MINUTES) -> DataFrame:
     """Every session with bounds, play count and ordered track list."""
-    rows = S.sessionized_keyed(plays, USER, TS, cutoff_minutes)
+    rows = S.with_sessions(plays, USER, TS, cutoff_minutes)
     entry = F.when(F.col(TRACK).isNotNull(), F.struct(F.col(S.SEC).alias("k"), F.col(TRACK).alias("v")))
     agg = rows.groupBy(S.U, S.SID).agg(
         F.min(S.MIC).alias("_start_mic"),
@@ -131,63 +135,24 @@ def session_tracklists_of(plays: DataFrame, cutoff_minutes: int = DEFAULT_CUTOFF
 def play_gaps_of(plays: DataFrame) -> DataFrame:
     """Each play's previous play time for the same user, and the gap.
 
-    Built from distinct ``(user, time)`` counts: of k plays at one time, one
-    row carries the previous distinct time and k - 1 rows carry a zero gap.
+    Plays at one time follow each other with no gap; a play without a time has
+    no previous one and is none.
     """
     keyed = S.time_keys(plays, USER, TS).select(S.U, S.MIC)
-    timed = keyed.where(F.col(S.MIC).isNotNull()).groupBy(S.U, S.MIC).agg(F.count(F.lit(1)).alias(S.N))
-    prev = S.previous_row(timed, [S.U], [S.MIC], [S.MIC])
-    first = prev.select(S.U, S.MIC, F.col(f"_prev_{S.MIC}").alias("_pmic"))
-    ties = expand_rows(
-        prev.select(S.U, S.MIC, F.col(S.MIC).alias("_pmic"), (F.col(S.N) - 1).alias("_k")), "_k"
-    ).drop("_k")
-    nulls = expand_rows(
-        keyed.where(F.col(S.MIC).isNull()).groupBy(S.U).agg(F.count(F.lit(1)).alias("_k")), "_k"
-    ).select(S.U, F.lit(None).cast("long").alias(S.MIC), F.lit(None).cast("long").alias("_pmic"))
-    rows = first.unionByName(ties).unionByName(nulls)
-    sec = floor_div(F.col(S.MIC), 1_000_000)
-    psec = floor_div(F.col("_pmic"), 1_000_000)
+    before = f"_prev_{S.MIC}"
+    timed = S.previous_row(keyed.where(F.col(S.MIC).isNotNull()), [S.U], [S.MIC], [S.MIC])
+    rows = timed.unionByName(keyed.where(F.col(S.MIC).isNull()), allowMissingColumns=True)
     return rows.select(
         F.col(S.U).alias(USER),
         F.timestamp_micros(S.MIC).alias(TS),
-        F.timestamp_micros("_pmic").alias("previous_ts"),
-        (sec - psec).alias("gap_s"),
+        F.timestamp_micros(before).alias("previous_ts"),
+        (floor_div(F.col(S.MIC), 1_000_000) - floor_div(F.col(before), 1_000_000)).alias("gap_s"),
     )
 
 
 def session_count_by_cutoff_of(plays: DataFrame, cutoffs=SESSION_CUTOFFS) -> DataFrame:
-    """Session count, multi-play sessions and longest session per cutoff.
-
-    The distinct (user, second) table is built once and fanned out to every
-    cutoff with an explode, so all cutoffs share one scan and one set of
-    window passes.
-    """
-    keyed = S.time_keys(plays, USER, TS).select(S.U, S.SEC)
-    timed = keyed.where(F.col(S.SEC).isNotNull()).groupBy(S.U, S.SEC).agg(F.count(F.lit(1)).alias(S.N))
-    cut_array = F.array(*[F.lit(int(c)) for c in cutoffs])
-    fanned = timed.withColumn("cutoff_minutes", F.explode(cut_array))
-    thr = F.col("cutoff_minutes") * 60 + 30
-    numbered = S.timed_sessions(fanned.withColumn("_thr_col", thr), ["cutoff_minutes", S.U], F.col("_thr_col"), S.SECONDS_PER_DAY)
-    per_session = numbered.groupBy("cutoff_minutes", S.U, "_timed_sid").agg(
-        F.sum(S.N).alias("_rows"), (F.max(S.SEC) - F.min(S.SEC)).alias("_dur")
-    )
-    null_sessions = (
-        keyed.where(F.col(S.SEC).isNull())
-        .groupBy(S.U)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .withColumn("cutoff_minutes", F.explode(cut_array))
-        .select("cutoff_minutes", "_rows", F.lit(None).cast("long").alias("_dur"))
-    )
-    all_sessions = per_session.select("cutoff_minutes", "_rows", "_dur").unionByName(null_sessions)
-    return (
-        all_sessions.groupBy("cutoff_minutes")
-        .agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.count(F.when(F.col("_rows") >= 2, 1)).alias("multi_play_sessions"),
-            F.max("_dur").alias("longest_s"),
-        )
-        .select(F.col("cutoff_minutes").cast("int"), "sessions", "multi_play_sessions", "longest_s")
-    )
+    """Session count, multi-play sessions and longest session per cutoff."""
+    return S.session_counts(plays, USER, TS, cutoffs)
 
 
 def session_stats_per_user_of(plays: DataFrame) -> DataFrame:
@@ -238,7 +203,7 @@ def listening_time_per_day_of(plays: DataFrame) -> DataFrame:
 
 def repeat_play_share_of(plays: DataFrame) -> DataFrame:
     """Per user, plays that repeat a song already heard in the same session."""
-    rows = S.sessionized_keyed(plays, USER, TS)
+    rows = S.with_sessions(plays, USER, TS)
     per_song = rows.groupBy(S.U, S.SID, ARTIST, TRACK).agg(F.count(F.lit(1)).alias("_c"))
     per_session = per_song.groupBy(S.U, S.SID).agg(
         F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_songs")
@@ -410,6 +375,11 @@ def sessionize_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessionize_of(read_plays(spark, tables_dir), rule="exact")
 
 
+def sessionize_with_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session numbers together with the gaps that they come from."""
+    return sessionize_with_gaps_of(read_plays(spark, tables_dir))
+
+
 def longest_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return longest_sessions_of(read_plays(spark, tables_dir))
 

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.operators.checks import broadcast_if_small
-from playlens.operators.sessions import join_null_safe, materialize
+from playlens.operators.sessions import join_null_safe
+from playlens.sources.intermediate import materialize
 from playlens.operators.rows import top_k_per_group
 from playlens.plans.listening import ARTIST, TRACK, TS, USER, read_plays
 

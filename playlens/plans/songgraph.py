@@ -35,25 +35,20 @@ def track_transitions_of(plays: DataFrame, cutoff_minutes: int = 20) -> DataFram
     prev = S.previous_row(collapsed, [S.U], [S.MIC, ARTIST, TRACK], [S.MIC, ARTIST, TRACK])
     sec = S.floor_div(F.col(S.MIC), 1_000_000)
     prev_sec = S.floor_div(F.col(f"_prev_{S.MIC}"), 1_000_000)
-    linked = prev.where(F.col(f"_prev_{S.MIC}").isNotNull() & ((sec - prev_sec) < thr)).select(
-        F.col(f"_prev_{ARTIST}").alias("from_artist"),
-        F.col(f"_prev_{TRACK}").alias("from_track"),
-        F.col(ARTIST).alias("to_artist"),
-        F.col(TRACK).alias("to_track"),
-        F.lit(1).cast("long").alias("_w"),
+    here = [F.col(ARTIST).alias("to_artist"), F.col(TRACK).alias("to_track")]
+    follows = F.when(
+        (sec - prev_sec) < thr,
+        F.struct(
+            F.col(f"_prev_{ARTIST}").alias("from_artist"), F.col(f"_prev_{TRACK}").alias("from_track"), *here,
+            F.lit(1).cast("long").alias("_w"),
+        ),
     )
-    repeats = prev.where(F.col(S.N) > 1).select(
-        F.col(ARTIST).alias("from_artist"),
-        F.col(TRACK).alias("from_track"),
-        F.col(ARTIST).alias("to_artist"),
-        F.col(TRACK).alias("to_track"),
-        (F.col(S.N) - 1).cast("long").alias("_w"),
-    )
-    return (
-        linked.unionByName(repeats)
-        .groupBy("from_artist", "from_track", "to_artist", "to_track")
-        .agg(F.sum("_w").cast("long").alias("transitions"))
+    repeats = F.when(
+        F.col(S.N) > 1,
+        F.struct(F.col(ARTIST).alias("from_artist"), F.col(TRACK).alias("from_track"), *here, (F.col(S.N) - 1).alias("_w")),
     )
+    links = prev.select(F.inline(F.filter(F.array(follows, repeats), lambda link: link.isNotNull())))
+    return links.groupBy("from_artist", "from_track", "to_artist", "to_track").agg(F.sum("_w").alias("transitions"))
 
 
 def co_played_songs_of(plays: DataFrame, limit: int = 100, first_guess: int = 256) -> DataFrame:
@@ -68,7 +63,7 @@ def co_played_songs_of(plays: DataFrame, limit: int = 100, first_guess: int = 25
     the counted ones, so the answer is exact.
     """
     ensure_checkpoint_dir(plays.sparkSession)
-    rows = S.sessionized_keyed(plays, USER, TS)
+    rows = S.with_sessions(plays, USER, TS)
     song_sessions = rows.select(S.U, S.SID, ARTIST, TRACK).distinct().checkpoint()
     support = song_sessions.groupBy(ARTIST, TRACK).agg(F.count(F.lit(1)).alias("_s"))
     support = support.persist(StorageLevel.MEMORY_AND_DISK)
