@@ -160,7 +160,7 @@ def with_sessions(
         .agg(
             F.min(SID).alias("_base"),
             F.collect_list("_first").alias("_starts"),
-            F.min("_prev_mic").alias("_day_prev_mic"),
+            F.min_by("_prev_mic", "_first").alias("_day_prev_mic"),
         )
     )
     keyed = time_keys(df, user, ts).withColumn(BKT, floor_div(F.col(SEC), bucket_seconds))

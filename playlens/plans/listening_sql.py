@@ -240,3 +240,18 @@ SELECT co.cohort, um.active_month,
 FROM um JOIN co ON um.userid = co.userid JOIN sz ON co.cohort = sz.cohort
 GROUP BY co.cohort, um.active_month, sz.cohort_size
 """
+
+# The plain window over a listener's plays in a total order; plays at one time
+# share their session, as the sum runs over all of them (RANGE).
+SESSIONIZE_WITH_GAPS_SQL = """
+WITH b AS (SELECT *, CAST(floor(epoch_us("timestamp") / 1000000.0) AS BIGINT) AS s FROM plays),
+g AS (SELECT *, lag("timestamp") OVER w AS previous_ts, round((s - lag(s) OVER w) / 60.0) AS delta_mins
+      FROM b WINDOW w AS (PARTITION BY userid ORDER BY "timestamp" NULLS FIRST, artistname NULLS FIRST,
+                          trackname NULLS FIRST, artistid NULLS FIRST, trackid NULLS FIRST)),
+f AS (SELECT *, CASE WHEN delta_mins <= 20 THEN 0 ELSE 1 END AS session_flag FROM g)
+SELECT userid, "timestamp", artistid, artistname, trackid, trackname, previous_ts,
+       CAST(delta_mins AS DOUBLE) AS delta_mins, session_flag,
+       CAST(sum(session_flag) OVER (PARTITION BY userid ORDER BY "timestamp" NULLS FIRST
+                                    RANGE UNBOUNDED PRECEDING) AS BIGINT) AS session_id
+FROM f
+"""

@@ -1,7 +1,7 @@
 """Publishing jobs: the three-result activity report and dated exports.
 
-The activity report reads the listening log once (persisted for its three
-consumers), builds distinct songs per user, the 100 most played songs and
+The activity report reads the listening log, a table or landed text files, once
+(persisted for its three consumers), builds distinct songs per user, the 100 most played songs and
 the 10 longest sessions with their track lists, and writes each as Parquet.
 The export variant writes each result as one ordered Parquet file and
 registers it as a catalog table.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from playlens.functions.time import utc_date
 from playlens.plans import listening as L
+from playlens.plans.ingest import scan_tsv_files
 from playlens.plans.listening import PLAYS_SCHEMA
+from playlens.sources.intermediate import numbered_in_order
 from playlens.sources.sinks import (
     parquet_data_files,
     register_parquet_table,
@@ -62,13 +65,14 @@ def _summary(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def activity_report_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Writes the three results under ``out_dir``; returns their summary.
+def _publish(spark: SparkSession, log: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Writes the three results under ``out_dir`` and reads them back.
 
-    Each result replaces ``<out_dir>/<name>`` from any earlier run, so a
-    re-run after a stop gives the same datasets.
+    The log is kept while they are built, so its source is read once.  Each
+    result replaces ``<out_dir>/<name>`` from any earlier run, so a re-run after
+    a stop gives the same datasets.
     """
-    log = read_log(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    log = log.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, df in activity_results(log).items():
             path = os.path.join(out_dir, name)
@@ -76,8 +80,39 @@ def activity_report_to(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
             LOG.info("%s: first rows %s", name, spark.read.parquet(path).limit(10).collect())
     finally:
         log.unpersist()
-    written = {name: spark.read.parquet(os.path.join(out_dir, name)) for name in RESULT_NAMES}
-    return _summary(spark, written)
+    return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in RESULT_NAMES}
+
+
+def activity_report_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Writes the three results under ``out_dir``; returns their summary."""
+    return _summary(spark, _publish(spark, read_log(spark, tables_dir), out_dir))
+
+
+def text_log_report_to(spark: SparkSession, paths: Sequence[str] | str, out_dir: str) -> DataFrame:
+    """The activity report straight from headerless tab-separated log files.
+
+    Lines that are not plays stay in the log as rows with nulls.  Returns the
+    rows of all three results with their ``position`` in each; columns that a
+    result lacks are null.
+    """
+    results = _publish(spark, scan_tsv_files(spark, paths), out_dir)
+    user, artist, track = (F.col(c).asc_nulls_first() for c in (L.USER, L.ARTIST, L.TRACK))
+    orders = {
+        "distinct_songs": [F.desc("distinct_songs"), user],
+        "popular_songs": [F.desc("plays"), artist, track],
+        "df_sessions": [F.col("duration_s").desc_nulls_last(), user, F.asc("session_id")],
+    }
+    columns = {
+        L.USER: "string", L.ARTIST: "string", L.TRACK: "string",
+        "session_start": "timestamp", "session_end": "timestamp", "tracklist": "array<string>",
+    }
+    parts = []
+    for name, df in results.items():
+        placed = numbered_in_order(df, orders[name], "position")
+        filled = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()]
+        value = F.col(_MEASURES[name]).cast("long").alias("value")
+        parts.append(placed.select(F.lit(name).alias("result_name"), "position", *filled, value))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def activity_report_export_to(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

@@ -22,14 +22,13 @@ with the plays, not with listeners times songs.
 from __future__ import annotations
 
 import datetime as dt
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.operators.checks import broadcast_if_small
 from playlens.operators.sessions import join_null_safe
-from playlens.sources.intermediate import materialize
+from playlens.sources.intermediate import materialize, numbered_in_order
 from playlens.operators.rows import top_k_per_group
 from playlens.plans.listening import ARTIST, TRACK, TS, USER, read_plays
 
@@ -55,21 +54,9 @@ def _plays_between(plays: DataFrame, start: dt.datetime | None, end: dt.datetime
 
 
 def _ranked_overall(songs: DataFrame) -> DataFrame:
-    """Adds ``_rank``: a song's place by popularity, then name, among all songs.
-
-    The sort deals songs out by range, names included, so even if most songs have
-    equally many plays no task sorts them all.  A row's id holds its partition
-    and its place there; the songs in the partitions before are added to that.
-    """
+    """Adds ``_rank``: a song's place by popularity, then name, among all songs."""
     order = [F.col("_pop").desc(), F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first()]
-    placed = materialize(songs.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    part = F.shiftright("_id", 33)
-    sizes = placed.groupBy(part.alias("_part")).count().orderBy("_part").collect()
-    before = accumulate((r["count"] for r in sizes), initial=0)
-    offsets = songs.sparkSession.createDataFrame([(r["_part"], n) for r, n in zip(sizes, before)], "_part long, _before long")
-    placed = placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    return placed.withColumn("_rank", F.col("_before") + place + 1).drop("_id", "_part", "_before")
+    return numbered_in_order(songs, order, "_rank")
 
 
 def _ranked(songs: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,7 +6,8 @@ is read as several splits by different tasks.  Each row gets
 ids of its lines are consecutive, so a line's number is the number of lines
 in the earlier splits of its file plus its offset inside its split.  The
 per-split line counts form a small table (one row per split), prefix-summed
-per file and joined back.  No file is ever read by one task as a whole.
+per file.  Tasks look their lines up in it right at the scan, so no text is
+shuffled, and no file is ever read by one task as a whole.
 
 Lines end at line feeds only (``lineSep='\\n'``); one trailing carriage
 return is dropped, blank lines are kept, a final line feed does not start an
@@ -39,6 +40,21 @@ def read_lines(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     )
 
 
+# Largest table of splits, in bytes, that every task gets a copy of.
+SPLITS_MAX_BYTES = 200_000_000
+
+
+def _splits_fit(raw: DataFrame) -> bool:
+    """Whether the table of splits is sure to fit, judged by the files' names alone.
+
+    A task reads part of one file or several small ones, so there are at most
+    as many splits as files and tasks together.
+    """
+    files = raw.inputFiles()
+    longest = max(map(len, files), default=0)
+    return (len(files) + raw.rdd.getNumPartitions()) * (longest + 64) <= SPLITS_MAX_BYTES
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """``path, line_no, line`` from :func:`read_lines` output.
 
@@ -51,7 +67,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    numbered = raw.join(splits.select("path", "_block", "_first_id", "_before"), ["path", "_block"])
+    splits = splits.select("path", "_block", "_first_id", "_before")
+    numbered = raw.join(F.broadcast(splits) if _splits_fit(raw) else splits, ["path", "_block"])
     return numbered.select(
         "path",
         (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("long").alias("line_no"),

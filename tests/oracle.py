@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 TABLES = [
-    "plays", "log_lines", "players", "levels", "player_inserts", "manifests", "remote_files",
+    "plays", "imported_plays", "log_lines", "players", "levels", "player_inserts", "manifests", "remote_files",
     "partial_downloads", "customer", "nation", "lineitem", "events", "pages",
 ]
 

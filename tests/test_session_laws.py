@@ -89,3 +89,25 @@ def test_hot_listener_matches_brute_force(spark):
 
     got = {r.i: r.session_id for r in S.sessionize(df, "userid", "timestamp", 20, "rounded", 3600).collect()}
     assert got == _brute_force_sessions(rows)
+
+
+def test_building_session_plans_starts_no_job(spark, sf_small):
+    plays = spark.read.parquet(os.path.join(sf_small, "plays.parquet"))
+    context = spark.sparkContext
+    context.setJobGroup("session plans", "only building plans")
+    try:
+        for build in (
+            listening.sessionize_of, listening.sessionize_with_gaps_of, listening.longest_sessions_with_items_of,
+            listening.session_tracklists_of, listening.play_gaps_of, listening.session_count_by_cutoff_of,
+        ):
+            build(plays).explain()
+        assert not context.statusTracker().getJobIdsForGroup("session plans")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_stretches_stay_few_for_a_hot_listener(spark):
+    times = spark.range(0, 200_000).selectExpr("'hot' AS userid", "timestamp_seconds(id * 3 % 172800) AS timestamp")
+    from playlens.operators import sessions as S
+
+    assert S.stretches(times, "userid", "timestamp", 1230).count() == 2

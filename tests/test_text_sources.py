@@ -100,3 +100,15 @@ def test_play_log_validation(spark, scratch):
     assert set(lenient) == {"u1", None, "u2", "u3", "u4", "u5", "u6"}
     assert lenient["u2"].timestamp is None and lenient["u3"].trackname is None
     assert lenient["u4"].trackname == "Title"
+
+
+def test_numbering_lines_shuffles_no_text(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="lines-", dir=scratch)
+    for name in "ab":
+        with open(os.path.join(folder, name), "w") as h:
+            h.write("x\ty\n" * 10)
+    lines = read_numbered_lines(spark, folder)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    text_side = plan.split("BroadcastExchange")[0]
+    assert "value" in text_side and "Exchange hashpartitioning" not in text_side
+    assert sorted(r.line_no for r in lines.collect()) == sorted([*range(1, 11)] * 2)
