@@ -65,13 +65,14 @@ def pieces(
     names = [c.split()[0] for c in PIECE.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        encode_all = encoder(definition.value).encode_all
         for batch in batches:
             for at in range(0, len(batch), 256):
                 rows, cut = [], []
                 some = batch.slice(at, 256)
-                for doc, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
-                    ids = encode(text or "") + end
+                texts = [text or "" for text in some.column(1).to_pylist()]
+                for doc, ids in zip(some.column(0).to_pylist(), encode_all(texts)):
+                    ids += end
                     for a in range(0, len(ids), step):
                         piece = ids[a : a + step]
                         rows.append((doc, a // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))

@@ -55,11 +55,11 @@ def token_rows(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text",
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, before = encoder(definition.value).encode, TaskContext.get().partitionId(), 0
+        encode_all, part, before = encoder(definition.value).encode_all, TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 some = batch.slice(at, TEXTS_AT_ONCE)
-                ids = [encode(t or "") + end for t in some.column(1).to_pylist()]
+                ids = [i + end for i in encode_all([t or "" for t in some.column(1).to_pylist()])]
                 ends = np.cumsum([0, *[len(i) // 4 for i in ids]])
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -159,7 +159,7 @@ def train(texts: list[tuple[set[bytes], int]], rounds: int = 4, ridge: float = 1
         y = np.concatenate((np.ones(len(positive)), -np.ones(len(negative))))
         c = np.concatenate((counts / counts.sum(), weight_of_negative / weight_of_negative.sum())) * 1000
         for _ in range(15):  # Newton steps for the squared hinge loss
-            inside = np.flatnonzero(y * (z @ w)[word] < 1)
+            inside = np.flatnonzero(y * (z @ w.astype(z.dtype))[word] < 1)
             gram, right = ridge * np.eye(len(w)), np.zeros(len(w))
             for at in range(0, len(inside), WORDS_AT_ONCE):
                 some = inside[at : at + WORDS_AT_ONCE]
@@ -170,7 +170,7 @@ def train(texts: list[tuple[set[bytes], int]], rounds: int = 4, ridge: float = 1
             moved, w = np.abs(new - w).max(), new
             if moved < 1e-6:
                 break
-        suspicion = z @ w
+        suspicion = z @ w.astype(z.dtype)
     alpha = whiten @ w[:-1]
     table = np.bincount(marks[1], marks[2] * alpha[marks[0]], FEATURES).astype(np.float32)
     return table, float(w[-1])
