@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.operators.rows import top_k_per_group
 from playlens.plans.listening import ARTIST, TRACK, USER, read_plays
 from playlens.plans.sketches import song_key
 from playlens.sources.intermediate import materialize
@@ -50,42 +51,101 @@ def _least_shared(a: Column, b: Column, threshold: float) -> Column:
     return F.ceil((a + b) * (threshold / (1 + threshold)) - _EPSILON)
 
 
-def candidate_pairs(sets: DataFrame, threshold: float, per_task: int = LISTENERS_PER_TASK) -> DataFrame:
-    """``a, b``: every pair of listeners that can reach ``threshold``, and few others."""
-    length = F.col("size") - F.ceil(F.col("size") * threshold - _EPSILON) + 1
-    prefix = sets.select(USER, "size", F.posexplode(F.slice("songs", F.lit(1), length.cast("int"))).alias("pos", "song"))
+def _by_song(sets: DataFrame, name: str, songs: Column, *more: str) -> tuple[DataFrame, dict[str, Column]]:
+    """A row for each of ``songs`` with its place ``pos`` from 0, and the row's columns by name."""
+    columns = [USER, "size", *more]
+    rows = sets.select(*columns, F.posexplode(songs).alias("pos", "song"))
+    rows = rows.select("song", *[F.col(c).alias(f"{name}_{c}") for c in (*columns, "pos")])
+    return rows, {c: F.col(f"{name}_{c}") for c in (*columns, "pos")}
+
+
+def _meet(one: DataFrame, key: Column, other: DataFrame, alike: Column, per_task: int) -> DataFrame:
+    """Pairs of rows with one song that are ``alike``; a widespread song takes several tasks."""
     parts = F.ceil(F.greatest(F.col("song.n"), F.lit(1)) / per_task)
+    one = one.withColumns({"id": F.col("song.id"), "part": F.pmod(F.xxhash64(key), parts)}).drop("song")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))
+    other = other.select(F.col("song.id").alias("id"), every.alias("part"), *[c for c in other.columns if c != "song"])
+    return one.join(other, ["id", "part"]).where(alike)
 
-    def side(name: str, part: Column) -> DataFrame:
-        columns = [F.col(c).alias(f"{name}_{c}") for c in (USER, "size", "pos")]
-        return prefix.select(F.col("song.id").alias("id"), part.alias("part"), *columns)
 
-    one = side("a", F.pmod(F.xxhash64(USER), parts))
-    other = side("b", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-    a, b = ({c: F.col(f"{name}_{c}") for c in (USER, "size", "pos")} for name in "ab")
-    # Songs before the shared one in both sets, and from it on.
-    at_most = F.least(a["pos"], b["pos"]) + F.least(a["size"] - a["pos"], b["size"] - b["pos"])
+def _at_most(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    """How many songs two sets can share, from the places of one that they do share."""
+    return F.least(a["pos"], b["pos"]) + F.least(a["size"] - a["pos"], b["size"] - b["pos"])
+
+
+def candidate_pairs(sets: DataFrame, threshold: float, per_task: int = LISTENERS_PER_TASK) -> DataFrame:
+    """``a, b``: every pair of listeners that can reach ``threshold``, and few others."""
+    length = F.col("size") - F.ceil(F.col("size") * threshold - _EPSILON) + 1
+    prefix = F.slice("songs", F.lit(1), length.cast("int"))
+    (one, a), (other, b) = (_by_song(sets, name, prefix) for name in "ab")
     alike = (
         (F.struct(a["size"], a[USER]) < F.struct(b["size"], b[USER]))
         & (a["size"] >= b["size"] * threshold - _EPSILON)
-        & (at_most >= _least_shared(a["size"], b["size"], threshold))
+        & (_at_most(a, b) >= _least_shared(a["size"], b["size"], threshold))
+    )
+    return _meet(one, a[USER], other, alike, per_task).select(a[USER].alias("a"), b[USER].alias("b")).distinct()
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, shared, jaccard`` of pairs of listeners, from their whole sets."""
+    ids = F.transform("songs", lambda song: song["id"])
+    one, other = (sets.select(F.col(USER).alias(n), F.col("size").alias(f"{n}_size"), ids.alias(f"{n}_ids")) for n in "ab")
+    shared = F.size(F.array_intersect("a_ids", "b_ids")).cast("long").alias("shared")
+    found = pairs.join(one, "a").join(other, "b").select("a", "b", "a_size", "b_size", shared)
+    return found.select(
+        "a", "b", "shared", (F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))).alias("jaccard")
     )
-    return one.join(other, ["id", "part"]).where(alike).select(a[USER].alias("a"), b[USER].alias("b")).distinct()
 
 
 def similar_listeners_threshold_of(plays: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every pair of listeners with a Jaccard similarity of at least ``threshold``."""
     sets = materialize(song_sets(plays))
-    ids = F.transform("songs", lambda song: song["id"])
-    one, other = (sets.select(F.col(USER).alias(n), F.col("size").alias(f"{n}_size"), ids.alias(f"{n}_ids")) for n in "ab")
-    pairs = candidate_pairs(sets, threshold).join(one, "a").join(other, "b")
-    pairs = pairs.select("a", "b", "a_size", "b_size", F.size(F.array_intersect("a_ids", "b_ids")).cast("long").alias("shared"))
-    return pairs.select(
-        F.least("a", "b").alias("userid_a"),
-        F.greatest("a", "b").alias("userid_b"),
-        "shared",
-        (F.col("shared") / (F.col("a_size") + F.col("b_size") - F.col("shared"))).alias("jaccard"),
-    ).where(F.col("jaccard") >= threshold)
+    return (
+        _compared(candidate_pairs(sets, threshold), sets)
+        .where(F.col("jaccard") >= threshold)
+        .select(F.least("a", "b").alias("userid_a"), F.greatest("a", "b").alias("userid_b"), "shared", "jaccard")
+    )
+
+
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(pairs, ["a"], [F.desc("jaccard"), F.desc("shared"), F.asc("b")], k)
+
+
+def first_guesses(sets: DataFrame, k: int, per_task: int = LISTENERS_PER_TASK) -> DataFrame:
+    """``a, b``: listeners who share one of the rarest songs that each has in common with anybody."""
+    common = F.slice(F.filter("songs", lambda song: song["n"] > 1), 1, 2 * k)
+    (one, a), (other, b) = (_by_song(sets, name, common) for name in "ab")
+    return _meet(one, a[USER], other, a[USER] != b[USER], per_task).select(a[USER].alias("a"), b[USER].alias("b")).distinct()
+
+
+def candidates_above(sets: DataFrame, per_task: int = LISTENERS_PER_TASK) -> DataFrame:
+    """``a, b``: for each listener all others who can reach the listener's own ``floor``."""
+    floor = F.col("floor")
+    length = F.col("size") - F.greatest(F.ceil(F.col("size") * floor - _EPSILON), F.lit(1)) + 1
+    one, a = _by_song(sets, "a", F.slice("songs", F.lit(1), length.cast("int")), "floor")
+    other, b = _by_song(sets, "b", F.col("songs"))
+    alike = (
+        (a[USER] != b[USER])
+        & (F.least(a["size"], b["size"]) >= F.greatest(a["size"], b["size"]) * a["floor"] - _EPSILON)
+        & (_at_most(a, b) >= F.ceil((a["size"] + b["size"]) * a["floor"] / (1 + a["floor"]) - _EPSILON))
+    )
+    return _meet(one, a[USER], other, alike, per_task).select(a[USER].alias("a"), b[USER].alias("b")).distinct()
+
+
+def similar_listeners_of(plays: DataFrame, k: int = 10) -> DataFrame:
+    """Each listener's ``k`` most similar others, by Jaccard similarity of their songs.
+
+    Listeners who share rare songs are compared first.  The similarity of the
+    ``k``-th best of them is a floor for the listener: whoever is to come before
+    has to reach it, which keeps most others out of the exact search that
+    follows.  The closer a listener's neighbours, the higher the floor.
+    """
+    sets = materialize(song_sets(plays))
+    guessed = _nearest(_compared(first_guesses(sets, k), sets), k).where(F.col("rank") == k)
+    floors = guessed.select(F.col("a").alias(USER), F.col("jaccard").alias("floor"))
+    sets = materialize(sets.join(floors, USER, "left").fillna(0.0, ["floor"]))
+    found = _nearest(_compared(candidates_above(sets), sets), k)
+    return found.select(F.col("a").alias(USER), "rank", F.col("b").alias("other_userid"), "shared", "jaccard")
 
 
 def all_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +156,8 @@ def all_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_listeners_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listeners who share at least half of their songs, such as one person's accounts."""
     return similar_listeners_threshold_of(all_plays(spark, tables_dir))
+
+
+def similar_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listener's ten nearest neighbours in taste."""
+    return similar_listeners_of(read_plays(spark, tables_dir))

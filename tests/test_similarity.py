@@ -40,3 +40,25 @@ def test_a_song_that_everyone_plays_pairs_nobody(spark):
     sets |= {"v": sets["u7"] | {("one", "more")}}
     pairs = similarity.candidate_pairs(similarity.song_sets(_log(spark, sets)), 0.5, per_task=50)
     assert [tuple(sorted(r)) for r in pairs.collect()] == [("u7", "v")]
+
+
+def test_nearest_neighbours_rule_out_other_tastes(spark):
+    rng = random.Random(8)
+    # Made-up scenes: listeners mostly play songs of their own scene, and everyone plays the hits.
+    sets = {
+        f"s{scene}u{i}": {(f"scene{scene}", str(n)) for n in rng.sample(range(30), 22)} | {("hit", str(n)) for n in range(6)}
+        for scene in range(6)
+        for i in range(15)
+    }
+    expected = {}
+    for a in sets:
+        near = sorted((-len(sets[a] & sets[b]) / len(sets[a] | sets[b]), -len(sets[a] & sets[b]), b) for b in sets if b != a)
+        expected[a] = [(b, -shared) for _, shared, b in near[:5]]
+    log = _log(spark, sets)
+    got = {}
+    for r in sorted(similarity.similar_listeners_of(log, 5).collect(), key=lambda r: r["rank"]):
+        got.setdefault(r.userid, []).append((r.other_userid, r.shared))
+    assert got == expected
+    floored = similarity.song_sets(log).selectExpr("*", "0.4D AS floor")
+    pairs = similarity.candidates_above(floored).collect()
+    assert len(pairs) == 6 * 15 * 14 and all(a[:2] == b[:2] for a, b in pairs)
