@@ -7,19 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (in rows) that joins broadcast to every task.
+# Largest dimension table that joins broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 100_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``broadcast(df)`` when it is within ``max_rows`` and ``max_bytes``, else ``df``.
 
-    The count is one cheap job over a dimension table; beyond the bound the
+    The check is one cheap job over a dimension table; beyond the bounds the
     join is left to a shuffle join (which adaptive execution may still turn
     into a broadcast at run time if the data turns out small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = sum((F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns), F.lit(0))
+    head = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size + 16 * len(df.columns)))
+    n, n_bytes = head.first()
+    return F.broadcast(df) if n <= max_rows and (n_bytes or 0) <= max_bytes else df
 
 
 def primary_key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.time import utc_date
@@ -50,6 +50,16 @@ def activity_results(log: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _orders() -> dict[str, list[Column]]:
+    """The order of each result's rows."""
+    user, artist, track = (F.col(c).asc_nulls_first() for c in (L.USER, L.ARTIST, L.TRACK))
+    return {
+        "distinct_songs": [F.desc("distinct_songs"), user],
+        "popular_songs": [F.desc("plays"), artist, track],
+        "df_sessions": [F.col("duration_s").desc_nulls_last(), user, F.asc("session_id")],
+    }
+
+
 _MEASURES = {"distinct_songs": "distinct_songs", "popular_songs": "plays", "df_sessions": "duration_s"}
 
 
@@ -96,12 +106,7 @@ def text_log_report_to(spark: SparkSession, paths: Sequence[str] | str, out_dir:
     result lacks are null.
     """
     results = _publish(spark, scan_tsv_files(spark, paths), out_dir)
-    user, artist, track = (F.col(c).asc_nulls_first() for c in (L.USER, L.ARTIST, L.TRACK))
-    orders = {
-        "distinct_songs": [F.desc("distinct_songs"), user],
-        "popular_songs": [F.desc("plays"), artist, track],
-        "df_sessions": [F.col("duration_s").desc_nulls_last(), user, F.asc("session_id")],
-    }
+    orders = _orders()
     columns = {
         L.USER: "string", L.ARTIST: "string", L.TRACK: "string",
         "session_start": "timestamp", "session_end": "timestamp", "tracklist": "array<string>",
@@ -127,7 +132,7 @@ def activity_report_export_to(spark: SparkSession, tables_dir: str, out_dir: str
     try:
         for name, df in activity_results(log).items():
             folder = os.path.join(out_dir, "results", name)
-            write_single_parquet(df, folder, f"{name}.parquet")
+            write_single_parquet(df, folder, f"{name}.parquet", _orders()[name])
             n = register_parquet_table(spark, name, folder).count()
             rows.append((name, n, len(parquet_data_files(spark, folder))))
     finally:
@@ -143,7 +148,8 @@ def plays_by_date_export_to(spark: SparkSession, plays: DataFrame, out_dir: str,
     the row count per partition, read back through the registered table.
     """
     dated = plays.withColumn("play_date", utc_date(F.unix_seconds("timestamp")))
-    write_parquet(dated, out_dir, ["play_date"])
+    # Rows of one date meet in few tasks, so a date gets few files.
+    write_parquet(dated.hint("rebalance", F.col("play_date")), out_dir, ["play_date"])
     registered = register_parquet_table(spark, table, out_dir, partitioned=True)
     return registered.groupBy("play_date").agg(F.count(F.lit(1)).alias("n_rows"))
 

@@ -24,8 +24,8 @@ from playlens.operators.checks import (
     require_primary_key,
 )
 from playlens.operators.inserts import apply_batches, decide_batches
-from playlens.sources.sinks import create_table, insert_rows
-from playlens.sources.tables import fresh_dir, read_table
+from playlens.sources.sinks import create_table, insert_rows, register_parquet_table
+from playlens.sources.tables import fresh_dir, read_table, table_path
 
 PLAYER_COLUMNS = ["player_id", "player_name", "rank", "level_id"]
 PLAYER_DDL = "player_id bigint, player_name string, rank string, level_id bigint"
@@ -49,10 +49,13 @@ def player_level_report_of(players: DataFrame, levels: DataFrame, check_keys: bo
     return joined.groupBy("rank", "level_name").agg(F.count(F.lit(1)).alias("num_players"))
 
 
-def sql_player_level_report_of(spark: SparkSession, players: DataFrame, levels: DataFrame) -> DataFrame:
-    """The same report answered by SQL over views named Players and Levels."""
-    players.createOrReplaceTempView("Players")
-    levels.createOrReplaceTempView("Levels")
+def sql_player_level_report_of(spark: SparkSession, players_path: str, levels_path: str) -> DataFrame:
+    """The same report answered by SQL over catalog tables named Players and Levels.
+
+    The tables stay in the catalog, for other sessions to query by name.
+    """
+    register_parquet_table(spark, "Players", players_path)
+    register_parquet_table(spark, "Levels", levels_path)
     return spark.sql(PLAYER_LEVEL_REPORT_SQL).toDF("rank", "level_name", "num_players")
 
 
@@ -150,7 +153,7 @@ def player_level_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_player_level_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sql_player_level_report_of(spark, _players(spark, tables_dir), _levels(spark, tables_dir))
+    return sql_player_level_report_of(spark, table_path(tables_dir, "players"), table_path(tables_dir, "levels"))
 
 
 def players_per_level(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -31,17 +31,17 @@ def parquet_data_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if n.endswith(".parquet") and not n.startswith((".", "_")))
 
 
-def write_single_parquet(df: DataFrame, folder: str, file_name: str) -> str:
-    """Writes ``df`` as exactly one Parquet file ``<folder>/<file_name>``.
+def write_single_parquet(df: DataFrame, folder: str, file_name: str, order: Sequence[Column]) -> str:
+    """Writes ``df`` as exactly one Parquet file ``<folder>/<file_name>``, sorted by ``order``.
 
-    Meant for small, already ordered results (a report, a top-k): the rows
-    are coalesced into one task without a shuffle, so a global sort before it
-    is kept, and Spark's overwrite replaces the folder of an earlier run.  The
+    Meant for small results (a report, a top-k): all rows go to one task and are
+    sorted there, so their order does not depend on how partitions are put
+    together.  Spark's overwrite replaces the folder of an earlier run.  The
     one part file written is then renamed through the Hadoop file system, so
     it works on any storage Spark writes to.
     """
     spark = df.sparkSession
-    df.coalesce(1).write.mode("overwrite").parquet(folder)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").parquet(folder)
     parts = [n for n in parquet_data_files(spark, folder) if n.startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {parts}")
@@ -54,13 +54,21 @@ def write_single_parquet(df: DataFrame, folder: str, file_name: str) -> str:
     return dst.toString()
 
 
+def _forget_table(spark: SparkSession, name: str) -> None:
+    """Takes an external table out of the catalog; its files stay where they are."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"table {name} owns its files and would lose them")
+        spark.sql(f"DROP TABLE {name}")
+
+
 def register_parquet_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
     """(Re)registers an external Parquet table over ``path`` in the catalog.
 
     The schema is read from the files themselves.  For a partitioned folder
     the partitions are discovered, so queries by name see every one.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _forget_table(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(name)
@@ -74,7 +82,7 @@ def create_table(spark: SparkSession, name: str, columns: str, path: str) -> Non
     ``columns`` is a DDL column list such as ``"id bigint, name string"``.
     An existing table of that name is replaced (its files are not touched).
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _forget_table(spark, name)
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
 
 

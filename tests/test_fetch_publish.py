@@ -62,15 +62,26 @@ def test_fetch_and_resume(spark, scratch):
 
 def test_single_file_export_keeps_order(spark, scratch):
     folder = os.path.join(tempfile.mkdtemp(prefix="export-", dir=scratch), "results", "top")
-    df = spark.range(0, 5000, numPartitions=7).selectExpr("id", "(id * 7919) % 1000 AS v").orderBy("v", "id")
-    write_single_parquet(df, folder, "top.parquet")
-    write_single_parquet(df, folder, "top.parquet")
+    df = spark.range(0, 5000, numPartitions=7).selectExpr("id", "(id * 7919) % 1000 AS v")
+    write_single_parquet(df, folder, "top.parquet", ["v", "id"])
+    write_single_parquet(df, folder, "top.parquet", ["v", "id"])
     assert parquet_data_files(spark, folder) == ["top.parquet"]
     table = pq.read_table(os.path.join(folder, "top.parquet")).to_pydict()
     pairs = list(zip(table["v"], table["id"]))
     assert pairs == sorted(pairs) and len(pairs) == 5000
 
 
+def test_dated_export_writes_few_files_for_each_date(spark, scratch):
+    out = os.path.join(tempfile.mkdtemp(prefix="dated-", dir=scratch), "plays")
+    plays = spark.range(0, 2000, numPartitions=16).selectExpr(
+        "'u' AS userid", "timestamp_seconds(1735689600 + 86400 * (id % 5)) AS timestamp", "'a' AS artistid",
+        "'a' AS artistname", "'t' AS trackid", "string(id) AS trackname",
+    )
+    assert publish.plays_by_date_export_to(spark, plays, out, "few_files").agg({"n_rows": "sum"}).first()[0] == 2000
+    for day in (d for d in os.listdir(out) if d.startswith("play_date")):
+        assert len(parquet_data_files(spark, os.path.join(out, day))) == 1
+
+
 def test_dated_export_replaces_every_partition(spark, scratch):
     out = os.path.join(tempfile.mkdtemp(prefix="dated-", dir=scratch), "plays")
     schema = "userid string, timestamp timestamp, artistid string, artistname string, trackid string, trackname string"
