@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlens.llm.components import connected_components
-from playlens.llm.storage import save
+from playlens.llm.storage import save, save_result
 from playlens.llm.textbatch import shingles, text_bytes, words
 from playlens.sources.tables import read_table
 
@@ -211,7 +211,8 @@ def similar_pairs(
     heads = nodes.select(F.col("id").alias("head"), F.col("n").alias("n_h"), F.col("sketch").alias("sketch_h"))
     similar_size = F.least("n", "n_h") >= threshold * F.greatest("n", "n_h")
     stars = stars.join(heads, "head").where(similar_size & (_estimate("sketch", "sketch_h", k) >= near))
-    first = save(_confirmed(docs, save(stars.select(F.col("id").alias("a"), F.col("head").alias("b"))), width, threshold))
+    stars = stars.select(F.col("id").alias("a"), F.col("head").alias("b"))
+    first = save_result(lambda: _confirmed(docs, save(stars), width, threshold))
 
     groups = connected_components(first).withColumnRenamed("component", "group")
     members = lists.join(groups, "id", "left").select("value", "id", F.coalesce("group", "id").alias("group"))
@@ -256,7 +257,7 @@ def near_duplicates(
         rows.mapInArrow(_sketches(width, k), "doc_id long, n long, mark long, total long, sketch array<long>")
     )
     filled = sketches.where("n > 0 AND doc_id IS NOT NULL")
-    links = save(similar_pairs(rows, filled, width, threshold, k))
+    links = save_result(lambda: similar_pairs(rows, filled, width, threshold, k))
 
     # Equal sets are linked to the least id that has them, then components join sets.
     same = filled.groupBy("n", "mark", "total").agg(F.min("doc_id").alias("node"))

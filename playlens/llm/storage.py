@@ -8,6 +8,7 @@ read again instead of recomputing from the source.
 from __future__ import annotations
 
 import atexit
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,16 @@ def discard(path: str) -> None:
     where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
 
 
+def save_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """Saves what ``build`` returns and deletes the tables that it saved on the way."""
+    before = set(_made)
+    result = build()
+    path = write(result)
+    for other in set(_made) - before - {path}:
+        discard(other)
+    return read(result.sparkSession, path, result)
+
+
 @atexit.register
 def _discard_all() -> None:
     for path in list(_made):
