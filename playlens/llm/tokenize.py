@@ -84,7 +84,9 @@ class Encoder:
             self._known[part] = self._ids(part)
         if not lines:
             return
-        ids = np.array(self._tokenizer.encode("\n" + "\n".join(lines), add_special_tokens=False).ids, dtype="<u4")
+        text = "\n" + "\n".join(lines)
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
         ends = np.cumsum([len(line.encode()) + 1 for line in lines])
         stops = np.searchsorted(np.cumsum(self._token_bytes[ids]), ends) + 1
         joined, start = ids.tobytes(), 0
