@@ -6,6 +6,7 @@ import hashlib
 import html
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -251,6 +252,30 @@ def test_main_text_around_long_inner_boxes():
     assert main_text.main_text(page, weights) == main_text.main_text(page, {}) == f"{opening} {closing}"
 
 
+def test_main_text_keeps_the_whole_article():
+    # Made-up articles with stray quotes, and with names that only resemble those of boxes.
+    words = "it's a long story of tea and its \"price\" " * 8
+    for opening in ("<p title=it's>", '<p class=x">', "<p data-a='\"'>", "<p title=\"a > b\">", '<section class="comments-policy">',
+                    '<table class="notice-period"><tr><td>', "<ul><li>", '<a class="share-price" href=/x>'):
+        page = f"<head><title>T</title><body class=sidebar-right><nav>Home</nav><article>{opening}{words}</article><footer>it's (c)</footer>"
+        for weights in ({}, {"ul": -5.0, "article": 3.0, "nav": -5.0}):
+            assert main_text.main_text(page, weights) == " ".join(words.split()), opening
+    boxes = "".join(
+        f"<div {name}>not this</div>"
+        for name in ("class=ad-slot", "id='commentList'", 'class="x share-buttons"', "class=cookie_notice", "class=related-posts")
+    )
+    boxes += "<section id=comments><article class=comment>nor that</article></section><svg/><script>a='</p>'</script >"
+    assert main_text.main_text(f"<main><p>one two{boxes}<p>three</main>", {}) == "one two three"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", "<div>", "<div></section>", "</script ", "<!--", "<svg ", "<p a=\"'", "<script>", "< a=b"])
+def test_main_text_takes_linear_time(piece):
+    page = "<section>" + piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    main_text.main_text(page, {})
+    assert time.process_time() - start < 5
+
+
 def test_main_text_of_pages(spark, sf_small):
     rows = main_text.page_texts(spark, sf_small).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(sf_small, "pages.parquet")).collect()}
