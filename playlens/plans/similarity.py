@@ -11,10 +11,20 @@ before their sets are compared.
 Any order gives the same result; only songs common enough to matter are ranked
 by their listeners, so that the ranking stays a small table.  The listeners of
 a song that is common in prefixes too are dealt over several tasks.
+
+Where neighbours may be a little less near than the nearest, signatures do most
+of the search: whoever is clearly nearer than those found first has many equal
+values in them, and is met without going through the songs.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +34,17 @@ from playlens.plans.sketches import song_key
 from playlens.sources.intermediate import materialize
 from playlens.sources.tables import read_table
 
+# Executors unpickle this module's functions by value, so they need not
+# import the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Songs ranked by their listeners; all others count as rare.
 RANKED_SONGS = 100_000
 #: Listeners of one song that one task pairs with the others.
 LISTENERS_PER_TASK = 2_000
+#: Equal signature values to expect of a neighbour worth finding, and to ask for.
+#: By Poisson's law one in 14,000 such neighbours has fewer.
+EXPECTED_EQUAL, LEAST_EQUAL = 20, 6
 # Smaller than any difference between two shares of whole numbers of songs.
 _EPSILON = 1e-9
 
@@ -148,6 +165,80 @@ def similar_listeners_of(plays: DataFrame, k: int = 10) -> DataFrame:
     return found.select(F.col("a").alias(USER), "rank", F.col("b").alias("other_userid"), "shared", "jaccard")
 
 
+def _signatures(length: int):
+    """For each set of 64-bit ids, the lowest value that each of ``length`` hash functions gives."""
+    seeds = np.random.default_rng(length).integers(0, 1 << 63, length, dtype=np.uint64)
+
+    def lowest(ids: np.ndarray) -> np.ndarray:
+        x = ids[:, None] ^ seeds
+        for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0xD6E8FEB86659FD93)):
+            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+        return (x ^ (x >> np.uint64(32))).min(axis=0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for ids in batch.column(0):
+                ids = ids.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                parts = [lowest(ids[at : at + 1024]) for at in range(0, len(ids), 1024)]
+                rows.append(np.min(parts, axis=0).view(np.int64))
+            values = pa.array(rows, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([values, *batch.columns[1:]], names=["signature", USER, "size", "floor"])
+
+    return run
+
+
+def clearly_nearer(sets: DataFrame, tolerance: float, per_task: int = LISTENERS_PER_TASK) -> DataFrame:
+    """``a, b``: for each listener the others who exceed the listener's ``floor`` by ``tolerance``, and few more.
+
+    Two signatures agree in a value with a chance equal to the similarity of the
+    sets.  The higher the floor, the fewer values a listener has to look up.
+    """
+    length = round(EXPECTED_EQUAL / tolerance)
+    ids = F.transform("songs", lambda song: song["id"]).alias("ids")
+    signed = sets.select(ids, USER, "size", "floor").mapInArrow(
+        _signatures(length), f"signature array<long>, {USER} string, size long, floor double"
+    )
+    values = signed.select(USER, "size", "floor", F.posexplode("signature").alias("pos", "value"))
+    values = materialize(values.select(USER, "size", "floor", "pos", F.xxhash64("pos", "value").alias("id")))
+    held = values.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    values = values.join(held, "id").withColumn("song", F.struct("n", "id"))
+    one, other = (values.select("song", *[F.col(c).alias(f"{n}_{c}") for c in (USER, "size", "floor", "pos")]) for n in "ab")
+    one = one.where(F.col("a_pos") < EXPECTED_EQUAL / (F.col("a_floor") + tolerance))
+    alike = (F.col(f"a_{USER}") != F.col(f"b_{USER}")) & (
+        F.least("a_size", "b_size") >= F.greatest("a_size", "b_size") * (F.col("a_floor") + tolerance) - _EPSILON
+    )
+    met = _meet(one, F.col(f"a_{USER}"), other.drop("b_floor", "b_pos"), alike, per_task)
+    equal = met.groupBy(F.col(f"a_{USER}").alias("a"), F.col(f"b_{USER}").alias("b")).count()
+    return equal.where(F.col("count") >= LEAST_EQUAL).select("a", "b")
+
+
+def anybody_in_common(sets: DataFrame, wanting: DataFrame, k: int) -> DataFrame:
+    """``a, b``: ``k`` or more others who share a song with each ``wanting`` listener; all, if there are fewer.
+
+    The first ``k + 1`` listeners of each song are enough for that.
+    """
+    held = sets.select(USER, F.explode("songs").alias("song")).select(USER, F.col("song.id").alias("id"))
+    some = top_k_per_group(held, ["id"], [F.asc(USER)], k + 1).select("id", F.col(USER).alias("b"))
+    return held.join(wanting, USER).join(some, "id").where(F.col(USER) != F.col("b")).select(F.col(USER).alias("a"), "b").distinct()
+
+
+def approx_similar_listeners_of(plays: DataFrame, k: int = 10, tolerance: float = 0.05) -> DataFrame:
+    """``k`` near neighbours of each listener, none more than ``tolerance`` less similar than the true one of its rank.
+
+    Listeners who share rare songs are compared first, which gives everybody a
+    floor.  Then only those can matter who exceed it by the tolerance.
+    """
+    sets = materialize(song_sets(plays))
+    guessed = materialize(_nearest(_compared(first_guesses(sets, k), sets), k))
+    floors = guessed.where(F.col("rank") == k).select(F.col("a").alias(USER), F.col("jaccard").alias("floor"))
+    nearer = clearly_nearer(sets.join(floors, USER, "left").fillna(0.0, ["floor"]), tolerance)
+    wanting = sets.select(USER).join(floors, USER, "left_anti")
+    more = nearer.unionByName(anybody_in_common(sets, wanting, k)).distinct().join(guessed, ["a", "b"], "left_anti")
+    found = _nearest(guessed.drop("rank").unionByName(_compared(more, sets).where("shared > 0")), k)
+    return found.select(F.col("a").alias(USER), "rank", F.col("b").alias("other_userid"), F.col("jaccard").alias("est_jaccard"))
+
+
 def all_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listening log together with the imported histories."""
     return read_plays(spark, tables_dir).unionByName(read_table(spark, tables_dir, "imported_plays"))
@@ -161,3 +252,8 @@ def similar_listeners_threshold(spark: SparkSession, tables_dir: str) -> DataFra
 def similar_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each listener's ten nearest neighbours in taste."""
     return similar_listeners_of(read_plays(spark, tables_dir))
+
+
+def approx_similar_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten near neighbours in taste of each listener, for logs too large for the exact search."""
+    return approx_similar_listeners_of(read_plays(spark, tables_dir))

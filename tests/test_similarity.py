@@ -62,3 +62,30 @@ def test_nearest_neighbours_rule_out_other_tastes(spark):
     floored = similarity.song_sets(log).selectExpr("*", "0.4D AS floor")
     pairs = similarity.candidates_above(floored).collect()
     assert len(pairs) == 6 * 15 * 14 and all(a[:2] == b[:2] for a, b in pairs)
+
+
+def test_approximate_neighbours_keep_within_the_tolerance(spark):
+    rng = random.Random(5)
+    # Made-up accounts: everyone plays hits, some are near copies, some share songs with few others or nobody.
+    sets = {f"u{i}": {("hit", str(n)) for n in rng.sample(range(60), 12)} | {(f"own {i}", str(n)) for n in range(i % 40)} for i in range(120)}
+    sets |= {f"copy{i}": {*sorted(sets[f"u{i}"])[: 6 + i], ("new", str(i))} for i in range(30)}
+    sets |= {f"pair{i}": {("pair", str(i // 2)), ("alone", str(i))} for i in range(6)} | {"alone": {("alone", "x")}}
+    got = {}
+    for r in sorted(similarity.approx_similar_listeners_of(_log(spark, sets), 5).collect(), key=lambda r: r["rank"]):
+        got.setdefault(r.userid, []).append((r["rank"], r.other_userid, r.est_jaccard))
+    for a, songs in sets.items():
+        exact = {b: len(songs & other) / len(songs | other) for b, other in sets.items() if b != a and songs & other}
+        best = sorted(exact.values(), reverse=True)[:5]
+        found = got.get(a, [])
+        assert [rank for rank, *_ in found] == list(range(1, len(best) + 1)) and len({b for _, b, _ in found}) == len(best)
+        for (_, b, estimate), wanted in zip(found, best):
+            assert abs(estimate - exact[b]) < 0.05 and exact[b] >= wanted - 0.05
+
+
+def test_signatures_find_those_clearly_nearer(spark):
+    # Made-up listeners: 40 with half of their songs in common, among 300 who share a hit.
+    sets = {f"u{i}": {("hit", "1")} | {(f"own {i}", str(n)) for n in range(30)} for i in range(300)}
+    sets |= {f"fan{i}": {("band", str(n)) for n in range(40)} | {(f"fan {i}", str(n)) for n in range(20)} for i in range(40)}
+    floored = similarity.song_sets(_log(spark, sets)).selectExpr("*", "0.3D AS floor")
+    pairs = {tuple(r) for r in similarity.clearly_nearer(floored, 0.05, per_task=50).collect()}
+    assert pairs == {(a, b) for a in sets for b in sets if a != b and a[:3] == b[:3] == "fan"}
