@@ -1,19 +1,27 @@
-"""Passages that repeat across documents, by seeds and comparison.
-
-Every text is a row of word shingles.  Seeds are short word runs chosen by their
-own hash: every run of a third of a passage holds one, so a passage with a few
-changed words keeps some.  Texts that share a seed meet the first document that
-has it, never each other, so a passage found in a million documents gives a
-million rows.  Where they meet the shingles are compared.
-
-The first document with a seed may quote only a part of the passage.  Seeds that
-lie in no passage after the comparison are therefore looked at again: around
-them, texts meet the first document that has the same whole stretch of the least
-length.  So whatever stretch of that length two documents have in common word for
+"""Passages that repeat across documents, by compact windows.
+
+Every text is a row of word shingles.  Under one hash function each stretch of it
+has a lowest shingle, and all stretches around the same one make up a compact
+window: a node of the Cartesian tree over the hashes.  Only nodes with room for a
+whole passage count, which is one shingle in about twenty.  Stretches that are
+alike have the same lowest shingle under most of several hash functions.
+
+1. Windows with the same lowest shingle are grouped, and each meets the first
+   document of its group, never all others: a passage found in a million
+   documents gives a million rows.
+2. For each pair of documents the windows are laid over each other.  Where enough
+   hash functions agree on a stretch, the shingles are compared.
+3. The first document of a group may quote only a part of the passage.  Windows
+   that lie in no passage by then are looked at again: around them, texts meet the
+   first document that has the same lowest shingles in the outer thirds of a
+   stretch of the least length, or that whole stretch.  Short quotes have neither.
+
+So whatever stretch of the least length two documents have in common word for
 word, the later one has a passage there, also when phrases repeat within it.
 
 Null and short texts have no passages.  A passage that repeats only within one
-document is not reported.  Documents without an id are left out.
+document is not reported.  Documents without an id are left out.  Rows that repeat
+an id count as one document.
 """
 
 from __future__ import annotations
@@ -25,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.llm.storage import save
+from playlens.llm.storage import discard, save, save_result, write
 from playlens.llm.textbatch import mix, shingles, text_bytes, words
 from playlens.sources.tables import read_table
 
@@ -34,8 +42,13 @@ WIDTH = 5
 WORDS = 50
 SIMILARITY = 0.8
 
+#: Hash functions, and how many must agree on a stretch before texts are compared.
+#: At the least similarity fewer agree for one stretch in 12,000.
+FUNCTIONS, AGREE = 8, 2
+
 RESULT = "doc_id long, start_word long, n_words long, first_doc_id long, first_start_word long"
 SEEDS = "seed long, doc_id long, at int"
+WINDOWS = "seed long, doc_id long, at int, start int, end int"
 
 
 def _slide(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
@@ -48,13 +61,40 @@ def _slide(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
     return values
 
 
-def lowest_places(values: np.ndarray, span: int) -> np.ndarray:
-    """Positions that are lowest, and first among equals, in some ``span`` neighbours."""
-    if len(values) < span:
+def _placed(values: np.ndarray) -> np.ndarray:
+    """Values made unique by their places; of equal ones the first is lowest."""
+    return (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
+
+
+def lowest_places(placed: np.ndarray, span: int) -> np.ndarray:
+    """Where the lowest of ``span`` neighbours stands, for all neighbours in order."""
+    if len(placed) < span:
         return np.zeros(0, dtype=np.int64)
-    placed = (values & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(values), dtype=np.uint64)
-    at = (_slide(placed, span, np.minimum) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    return at[np.concatenate(([True], at[1:] != at[:-1]))]
+    return (_slide(placed, span, np.minimum) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def compact_windows(values: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``at, start, end`` of the Cartesian tree's nodes that span ``least`` places or more.
+
+    What ends a node's span on either side spans more itself, so the tree can be
+    built from these nodes alone.
+    """
+    placed = _placed(values)
+    at = lowest_places(placed, least)
+    at = at[np.concatenate(([True], at[1:] != at[:-1]))] if len(at) else at
+    lows, places = placed[at].tolist(), at.tolist()
+    start, end, open_nodes = [0] * len(at), [len(values) - 1] * len(at), []
+    for i, low in enumerate(lows):
+        while open_nodes and lows[open_nodes[-1]] > low:
+            end[open_nodes.pop()] = places[i] - 1
+        if open_nodes:
+            start[i] = places[open_nodes[-1]] + 1
+        open_nodes.append(i)
+    return at, np.array(start, dtype=np.int64), np.array(end, dtype=np.int64)
+
+
+def _hashed(values: np.ndarray, function: int) -> np.ndarray:
+    return mix(values ^ mix(np.array([function + 1], dtype=np.uint64)))
 
 
 def _seed_batch(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -69,28 +109,67 @@ def _seed_batch(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([*columns[:2], columns[2].cast(pa.int32())], names=["seed", "doc_id", "at"])
 
 
-def _seeds(n_words: int):
-    """Seeds of half a run each, so that every run of a third of a passage has one."""
-    run_words = max(2, n_words // 3)
-    span = run_words // 2
-    size = run_words - span + 1
+def _windows(n_words: int, width: int):
+    """Rows of ``WINDOWS`` under all hash functions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, counts = words(*text_bytes(batch.column(1)))
-            parts = []
+            parts = [np.zeros((5, 0), dtype=np.int64)]
             for doc, a, b in zip(batch.column(0).to_pylist(), counts[:-1].tolist(), counts[1:].tolist()):
                 if b - a >= n_words:
-                    values = shingles(found[a:b], size)
-                    at = lowest_places(values, span)
-                    parts.append((doc, values[at], at))
-            yield _seed_batch(parts)
+                    row = shingles(found[a:b], width)
+                    for function in range(FUNCTIONS):
+                        values = _hashed(row, function)
+                        at, start, end = compact_windows(values, n_words - width + 1)
+                        parts.append(np.stack([values[at].view(np.int64), np.full(len(at), doc), at, start, end]))
+            columns = np.concatenate(parts, axis=1)
+            arrays = [pa.array(c, pa.int64() if i < 2 else pa.int32()) for i, c in enumerate(columns)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["seed", "doc_id", "at", "start", "end"])
+
+    return run
+
+
+def agreed_shifts(windows: np.ndarray, width: int, agree: int) -> np.ndarray:
+    """How two texts line up where ``agree`` hash functions give ``width`` places the same lowest shingle.
+
+    ``windows`` has the rows ``at, start, end, shift``.  A stretch lies in just one
+    window of each function, so the windows over its first place are counted.
+    """
+    at, start, end, shift = windows
+    low, high = np.maximum(start, at - width + 1), np.minimum(at, end - width + 1) + 1
+    low, high, shift = (c[low < high] for c in (low, high, shift))
+    points, where = np.unique(np.concatenate((low, high)), return_inverse=True)
+    a, b = where[: len(low)], where[len(low) :]
+    steps = np.bincount(a, minlength=len(points)) - np.bincount(b, minlength=len(points))
+    enough = np.concatenate(([0], np.cumsum(np.cumsum(steps) >= agree)))
+    return np.unique(shift[enough[b] > enough[a]])
+
+
+def _agreed(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(i) for i in range(2, 6)]
+            offsets = columns[0].offsets.to_numpy()
+            rows = np.stack([c.values.to_numpy(zero_copy_only=False) for c in columns]).astype(np.int64)
+            shifts = [agreed_shifts(rows[:, a:b], width, AGREE) for a, b in zip(offsets[:-1], offsets[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(shifts, pa.list_(pa.int64()))], names=["doc_id", "first_id", "shifts"]
+            )
 
     return run
 
 
+def _outer_lows(row: np.ndarray, least: int, function: int) -> np.ndarray:
+    """The lowest shingles in the first and last third of each stretch of ``least``, as one value."""
+    values, third = _hashed(row, function), least // 3
+    lows = values[lowest_places(_placed(values), third)]
+    n = len(row) - least + 1
+    return mix(lows[:n] * np.uint64(3) + lows[least - third : least - third + n])
+
+
 def _whole_stretches(n_words: int, least: int):
-    """Every stretch of ``least`` shingles that holds one of the given places."""
+    """Every stretch of ``least`` shingles that holds one of the given places, whole and by its outer thirds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,6 +183,10 @@ def _whole_stretches(n_words: int, least: int):
                 np.add.at(edge, np.clip(at + 1, 0, len(values)), -1)
                 at = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
                 parts.append((doc.as_py(), values[at], at))
+                for function in range(FUNCTIONS // 2):
+                    lows = _outer_lows(row, least, function)[at]
+                    new = np.concatenate(([True], lows[1:] != lows[:-1]))[: len(lows)]
+                    parts.append((doc.as_py(), lows[new], at[new]))
             yield _seed_batch(parts)
 
     return run
@@ -187,42 +270,49 @@ def _compare(width: int, least: int, similarity: float):
     return run
 
 
-def _meetings(seeds: DataFrame) -> DataFrame:
+def _meetings(seeds: DataFrame, *more: str) -> DataFrame:
     """Each seed of a document with the first document that has it, and how the two line up."""
     firsts = (
         seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "at")).alias("f"), F.count("at").alias("n"))
+        .agg(F.min(F.struct("doc_id", "at", *more)).alias("f"), F.count("at").alias("n"))
         .where("n > 1")
         .select("seed", "f")
     )
-    return (
-        seeds.join(firsts, "seed")
-        .where(F.col("doc_id") != F.col("f.doc_id"))
-        .select("seed", "doc_id", "at", F.col("f.doc_id").alias("first_id"), (F.col("at") - F.col("f.at")).alias("shift"))
-    )
+    met = seeds.join(firsts, "seed").where(F.col("doc_id") != F.col("f.doc_id"))
+    return met.withColumns({"first_id": F.col("f.doc_id"), "shift": F.col("at") - F.col("f.at")})
+
 
+def _agreeing_pairs(meetings: DataFrame, width: int) -> DataFrame:
+    """``doc_id, first_id, shifts`` of documents that have the same lowest shingles under enough functions."""
+    both = meetings.select(
+        "doc_id", "first_id", "at", "shift",
+        F.greatest("start", F.col("f.start") + F.col("shift")).alias("start"),
+        F.least("end", F.col("f.end") + F.col("shift")).alias("end"),
+    ).where(F.col("end") - F.col("start") + 1 >= width)
+    laid = both.groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("at", "start", "end", "shift")).alias("w"))
+    laid = laid.where(F.size("w") >= AGREE).select("doc_id", "first_id", "w.at", "w.start", "w.end", "w.shift")
+    return laid.mapInArrow(_agreed(width), "doc_id long, first_id long, shifts array<long>").where(F.size("shifts") > 0)
 
-def _compared(meetings: DataFrame, full: DataFrame, width: int, least: int, similarity: float) -> DataFrame:
-    pairs = meetings.groupBy("doc_id", "first_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
+
+def _compared(pairs: DataFrame, full: DataFrame, width: int, least: int, similarity: float) -> DataFrame:
     left = full.select(F.col("id").alias("doc_id"), F.col("row").alias("left"))
     right = full.select(F.col("id").alias("first_id"), F.col("row").alias("right"))
     both = pairs.join(left, "doc_id").join(right, "first_id").select("doc_id", "first_id", "shifts", "left", "right")
     return both.mapInArrow(_compare(width, least, similarity), RESULT)
 
 
-def repeated_passages(
-    docs: DataFrame, n_words: int = WORDS, similarity: float = SIMILARITY, width: int = WIDTH,
-    text: str = "text", key: str = "doc_id",
-) -> DataFrame:
-    """A row for each passage a document shares with the first document that has it."""
+def _passages(rows: DataFrame, n_words: int, similarity: float, width: int) -> DataFrame:
     least = n_words - width + 1
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
-    meetings = save(_meetings(save(rows.mapInArrow(_seeds(n_words), SEEDS))))
+    windows = write(rows.mapInArrow(_windows(n_words, width), WINDOWS))
+    meetings = save(_meetings(rows.sparkSession.read.schema(WINDOWS).parquet(windows), "start", "end"))
+    discard(windows)
     wanted = meetings.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
-    full = save(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_rows(width), "id long, row array<long>"))
-    found = save(_compared(meetings, full, width, least, similarity))
+    texts = rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    full = save(texts.mapInArrow(_shingle_rows(width), "id long, row array<long>"))
+    pairs = _agreeing_pairs(meetings, int(least * similarity))
+    found = save(_compared(pairs, full, width, least, similarity))
 
-    # Seeds outside every passage found: all texts that have them meet again by whole stretches.
+    # Windows outside every passage found: all texts that have them meet again by stretches.
     passages = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("passages"))
     inside = F.expr("exists(passages, p -> at >= p.start_word AND at < p.start_word + p.n_words)")
     unsettled = meetings.join(passages, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("seed").distinct()
@@ -231,8 +321,17 @@ def repeated_passages(
     )
     places = meetings.join(unsettled, "seed", "left_semi").select(F.inline(holders)).groupBy("id").agg(F.collect_set("at").alias("places"))
     stretches = places.join(full, "id").select("id", "places", "row").mapInArrow(_whole_stretches(n_words, least), SEEDS)
-    again = _compared(_meetings(save(stretches)), full, width, least, similarity)
-    return found.unionByName(again).distinct()
+    again = _meetings(save(stretches)).groupBy("doc_id", "first_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
+    return found.unionByName(_compared(again, full, width, least, similarity)).distinct()
+
+
+def repeated_passages(
+    docs: DataFrame, n_words: int = WORDS, similarity: float = SIMILARITY, width: int = WIDTH,
+    text: str = "text", key: str = "doc_id",
+) -> DataFrame:
+    """A row for each passage a document shares with the first document that has it."""
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
+    return save_result(lambda: _passages(rows, n_words, similarity, width))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

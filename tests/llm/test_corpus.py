@@ -140,6 +140,36 @@ def test_passage_after_partial_quotes(spark):
     assert [found.get(p) for p in pairs] == [(80, 60)] * len(pairs)
 
 
+def test_compact_windows_are_those_of_the_cartesian_tree():
+    rng = np.random.default_rng(9)
+    for n, values in ((0, 1), (7, 9), (60, 1 << 31), (300, 1 << 31), (300, 12)):
+        row = rng.integers(0, values, n, dtype=np.uint64) << np.uint64(32)
+        expected = set()
+        for a in range(n):
+            for b in range(a + 7, n):  # a stretch of 8 or more and its first lowest place
+                at = a + int(np.argmin(row[a : b + 1]))
+                start, end = at, at
+                while start and row[start - 1] > row[at]:
+                    start -= 1
+                while end + 1 < n and row[end + 1] >= row[at]:
+                    end += 1
+                expected.add((at, start, end))
+        assert set(zip(*(c.tolist() for c in passages.compact_windows(row, 8)))) == expected
+
+
+def test_changed_passage_after_half_quotes(spark):
+    # Two documents quote half of each passage; two later ones have it whole, one with a changed word.
+    texts, pairs = [], []
+    for seed in range(5000, 5800, 20):
+        passage = prose(seed, 60).split()
+        changed = [*passage[:30], "changed", *passage[31:]]
+        for i, words in enumerate((passage[:30], passage[30:], passage, changed)):
+            texts.append(" ".join([prose(seed + 2 * i + 1, 80), *words, prose(seed + 2 * i + 2, 80)]))
+        pairs.append((len(texts) - 1, len(texts) - 2))
+    found = shared_passages(spark, texts)
+    assert set(found) <= set(pairs) and sum(p in found for p in pairs) >= 0.95 * len(pairs)
+
+
 def test_passage_with_an_inserted_word(spark):
     passage, texts = prose(50, 80).split(), []
     for words in (passage, [*passage[:40], "inserted", *passage[40:]], passage[:40] + passage[41:]):
