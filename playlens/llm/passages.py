@@ -12,7 +12,8 @@ alike have the same lowest shingle under most of several hash functions.
 2. For each pair of documents the windows are laid over each other.  Where enough
    hash functions agree on a stretch, the shingles are compared.
 3. The first document of a group may quote only a part of the passage.  Windows
-   that lie in no passage by then are looked at again: around them, texts meet the
+   of one function that lie in no passage by then are looked at again, as every
+   stretch lies in one of them: around their lowest shingles, texts meet the
    first document that has the same lowest shingles in the outer thirds of a
    stretch of the least length, or that whole stretch.  Short quotes have neither.
 
@@ -45,6 +46,8 @@ SIMILARITY = 0.8
 #: Hash functions, and how many must agree on a stretch before texts are compared.
 #: At the least similarity fewer agree for one stretch in 12,000.
 FUNCTIONS, AGREE = 8, 2
+#: Lowest bits of a window's seed, which tell its hash function.
+FUNCTION_BITS = np.uint64(FUNCTIONS - 1)
 
 RESULT = "doc_id long, start_word long, n_words long, first_doc_id long, first_start_word long"
 SEEDS = "seed long, doc_id long, at int"
@@ -122,7 +125,8 @@ def _windows(n_words: int, width: int):
                     for function in range(FUNCTIONS):
                         values = _hashed(row, function)
                         at, start, end = compact_windows(values, n_words - width + 1)
-                        parts.append(np.stack([values[at].view(np.int64), np.full(len(at), doc), at, start, end]))
+                        seeds = (values[at] & ~FUNCTION_BITS | np.uint64(function)).view(np.int64)
+                        parts.append(np.stack([seeds, np.full(len(at), doc), at, start, end]))
             columns = np.concatenate(parts, axis=1)
             arrays = [pa.array(c, pa.int64() if i < 2 else pa.int32()) for i, c in enumerate(columns)]
             yield pa.RecordBatch.from_arrays(arrays, names=["seed", "doc_id", "at", "start", "end"])
@@ -168,18 +172,18 @@ def _outer_lows(row: np.ndarray, least: int, function: int) -> np.ndarray:
     return mix(lows[:n] * np.uint64(3) + lows[least - third : least - third + n])
 
 
-def _whole_stretches(n_words: int, least: int):
+def _whole_stretches(least: int):
     """Every stretch of ``least`` shingles that holds one of the given places, whole and by its outer thirds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
             for doc, places, row in zip(*(batch.column(i) for i in range(3))):
-                row = row.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                row = mix(row.values.to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64))
                 values = _slide(row, least, lambda a, b: mix(a * np.uint64(3) + b))
                 at = places.values.to_numpy(zero_copy_only=False).astype(np.int64)
                 edge = np.zeros(len(values) + 1, dtype=np.int64)
-                np.add.at(edge, np.clip(at - n_words + 1, 0, len(values)), 1)
+                np.add.at(edge, np.clip(at - least + 1, 0, len(values)), 1)
                 np.add.at(edge, np.clip(at + 1, 0, len(values)), -1)
                 at = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
                 parts.append((doc.as_py(), values[at], at))
@@ -193,11 +197,13 @@ def _whole_stretches(n_words: int, least: int):
 
 
 def _shingle_rows(width: int):
+    """Each text's shingles in order, as half of their hashes: enough to compare two texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, counts = words(*text_bytes(batch.column(1)))
-            rows = [shingles(found[a:b], width).view(np.int64) for a, b in zip(counts[:-1], counts[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int64()))], names=["id", "row"])
+            rows = [(shingles(found[a:b], width) >> np.uint64(32)).astype(np.uint32).view(np.int32) for a, b in zip(counts[:-1], counts[1:])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.int32()))], names=["id", "row"])
 
     return run
 
@@ -282,14 +288,13 @@ def _meetings(seeds: DataFrame, *more: str) -> DataFrame:
     return met.withColumns({"first_id": F.col("f.doc_id"), "shift": F.col("at") - F.col("f.at")})
 
 
+def _shifts(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("doc_id", "first_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
+
+
 def _agreeing_pairs(meetings: DataFrame, width: int) -> DataFrame:
     """``doc_id, first_id, shifts`` of documents that have the same lowest shingles under enough functions."""
-    both = meetings.select(
-        "doc_id", "first_id", "at", "shift",
-        F.greatest("start", F.col("f.start") + F.col("shift")).alias("start"),
-        F.least("end", F.col("f.end") + F.col("shift")).alias("end"),
-    ).where(F.col("end") - F.col("start") + 1 >= width)
-    laid = both.groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("at", "start", "end", "shift")).alias("w"))
+    laid = meetings.where(F.col("end") - F.col("start") + 1 >= width).groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("at", "start", "end", "shift")).alias("w"))
     laid = laid.where(F.size("w") >= AGREE).select("doc_id", "first_id", "w.at", "w.start", "w.end", "w.shift")
     return laid.mapInArrow(_agreed(width), "doc_id long, first_id long, shifts array<long>").where(F.size("shifts") > 0)
 
@@ -304,24 +309,28 @@ def _compared(pairs: DataFrame, full: DataFrame, width: int, least: int, similar
 def _passages(rows: DataFrame, n_words: int, similarity: float, width: int) -> DataFrame:
     least = n_words - width + 1
     windows = write(rows.mapInArrow(_windows(n_words, width), WINDOWS))
-    meetings = save(_meetings(rows.sparkSession.read.schema(WINDOWS).parquet(windows), "start", "end"))
+    met = _meetings(rows.sparkSession.read.schema(WINDOWS).parquet(windows), "start", "end")
+    start = F.greatest("start", F.col("f.start") + F.col("shift")).alias("start")
+    end = F.least("end", F.col("f.end") + F.col("shift")).alias("end")
+    meetings = save(met.select("seed", "doc_id", "at", "first_id", "shift", start, end))
     discard(windows)
     wanted = meetings.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
     texts = rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    full = save(texts.mapInArrow(_shingle_rows(width), "id long, row array<long>"))
+    full = save(texts.mapInArrow(_shingle_rows(width), "id long, row array<int>"))
     pairs = _agreeing_pairs(meetings, int(least * similarity))
     found = save(_compared(pairs, full, width, least, similarity))
 
     # Windows outside every passage found: all texts that have them meet again by stretches.
     passages = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("passages"))
     inside = F.expr("exists(passages, p -> at >= p.start_word AND at < p.start_word + p.n_words)")
+    meetings = meetings.where(F.col("seed").bitwiseAND(int(FUNCTION_BITS)) == 0)
     unsettled = meetings.join(passages, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("seed").distinct()
     holders = F.array(
         F.struct(F.col("doc_id").alias("id"), "at"), F.struct(F.col("first_id").alias("id"), (F.col("at") - F.col("shift")).alias("at"))
     )
     places = meetings.join(unsettled, "seed", "left_semi").select(F.inline(holders)).groupBy("id").agg(F.collect_set("at").alias("places"))
-    stretches = places.join(full, "id").select("id", "places", "row").mapInArrow(_whole_stretches(n_words, least), SEEDS)
-    again = _meetings(save(stretches)).groupBy("doc_id", "first_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
+    stretches = places.join(full, "id").select("id", "places", "row").mapInArrow(_whole_stretches(least), SEEDS)
+    again = save_result(lambda: _shifts(_meetings(save(stretches))))
     return found.unionByName(_compared(again, full, width, least, similarity)).distinct()
 
 
