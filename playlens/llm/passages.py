@@ -12,10 +12,11 @@ alike have the same lowest shingle under most of several hash functions.
 2. For each pair of documents the windows are laid over each other.  Where enough
    hash functions agree on a stretch, the shingles are compared.
 3. The first document of a group may quote only a part of the passage.  Windows
-   of one function that lie in no passage by then are looked at again, as every
-   stretch lies in one of them: around their lowest shingles, texts meet the
-   first document that has the same lowest shingles in the outer thirds of a
-   stretch of the least length, or that whole stretch.  Short quotes have neither.
+   that lie in no passage by then are looked at again: around their lowest
+   shingles, texts meet the first document that has the same lowest shingles in
+   the outer thirds of a stretch of the least length, or that whole stretch.
+   Short quotes have neither.  Whole stretches are tried around the windows of one
+   function only, as each of them lies in one.
 
 So whatever stretch of the least length two documents have in common word for
 word, the later one has a passage there, also when phrases repeat within it.
@@ -172,21 +173,27 @@ def _outer_lows(row: np.ndarray, least: int, function: int) -> np.ndarray:
     return mix(lows[:n] * np.uint64(3) + lows[least - third : least - third + n])
 
 
-def _whole_stretches(least: int):
-    """Every stretch of ``least`` shingles that holds one of the given places, whole and by its outer thirds."""
+def _around(places: np.ndarray, least: int, n: int) -> np.ndarray:
+    """Starts, of ``n`` in all, of the stretches of ``least`` that hold one of the places."""
+    edge = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(edge, np.clip(places - least + 1, 0, n), 1)
+    np.add.at(edge, np.clip(places + 1, 0, n), -1)
+    return np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+
+
+def _stretches(least: int):
+    """Stretches of ``least`` shingles around given places: whole ones, and others by their outer thirds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for doc, places, row in zip(*(batch.column(i) for i in range(3))):
-                row = mix(row.values.to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64))
+            for doc, *columns in zip(*(batch.column(i) for i in range(4))):
+                whole, places, row = (c.values.to_numpy(zero_copy_only=False) for c in columns)
+                row = mix(row.view(np.uint32).astype(np.uint64))
                 values = _slide(row, least, lambda a, b: mix(a * np.uint64(3) + b))
-                at = places.values.to_numpy(zero_copy_only=False).astype(np.int64)
-                edge = np.zeros(len(values) + 1, dtype=np.int64)
-                np.add.at(edge, np.clip(at - least + 1, 0, len(values)), 1)
-                np.add.at(edge, np.clip(at + 1, 0, len(values)), -1)
-                at = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
+                at = _around(whole.astype(np.int64), least, len(values))
                 parts.append((doc.as_py(), values[at], at))
+                at = _around(places.astype(np.int64), least, len(values))
                 for function in range(FUNCTIONS // 2):
                     lows = _outer_lows(row, least, function)[at]
                     new = np.concatenate(([True], lows[1:] != lows[:-1]))[: len(lows)]
@@ -323,13 +330,14 @@ def _passages(rows: DataFrame, n_words: int, similarity: float, width: int) -> D
     # Windows outside every passage found: all texts that have them meet again by stretches.
     passages = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("passages"))
     inside = F.expr("exists(passages, p -> at >= p.start_word AND at < p.start_word + p.n_words)")
-    meetings = meetings.where(F.col("seed").bitwiseAND(int(FUNCTION_BITS)) == 0)
     unsettled = meetings.join(passages, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("seed").distinct()
     holders = F.array(
         F.struct(F.col("doc_id").alias("id"), "at"), F.struct(F.col("first_id").alias("id"), (F.col("at") - F.col("shift")).alias("at"))
     )
-    places = meetings.join(unsettled, "seed", "left_semi").select(F.inline(holders)).groupBy("id").agg(F.collect_set("at").alias("places"))
-    stretches = places.join(full, "id").select("id", "places", "row").mapInArrow(_whole_stretches(least), SEEDS)
+    held = meetings.join(unsettled, "seed", "left_semi").select("seed", F.inline(holders))
+    one_function = F.when(F.col("seed").bitwiseAND(int(FUNCTION_BITS)) == 0, F.col("at"))
+    places = held.groupBy("id").agg(F.collect_set(one_function).alias("whole"), F.collect_set("at").alias("places"))
+    stretches = places.join(full, "id").select("id", "whole", "places", "row").mapInArrow(_stretches(least), SEEDS)
     again = save_result(lambda: _shifts(_meetings(save(stretches))))
     return found.unionByName(_compared(again, full, width, least, similarity)).distinct()
 
