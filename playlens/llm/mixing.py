@@ -143,7 +143,7 @@ def mix_documents(docs: DataFrame, max_epochs: float = 3.0, seed: int = 0) -> Da
     """
     sizes = save(with_sizes(docs.select("doc_id", "source", "text"), keep_text=False))
     plan = water_fill(save(cyclic_weights(sizes)), max_epochs)
-    clash = {"source_size", "target"} & set(docs.columns)
+    clash = {c for c in docs.columns if c.lower() in ("source_size", "target")}
     renamed = docs.withColumnsRenamed({c: f"_own_{c}" for c in clash})
     mixed = mixture(with_sizes(renamed), plan, seed).where("_taken > 0")
     times = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))

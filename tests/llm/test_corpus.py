@@ -269,6 +269,19 @@ def test_personal_data_in_loose_forms(spark):
     }
 
 
+def test_mixture_keeps_columns_named_like_its_own(docs):
+    own = docs.where("doc_id IS NOT NULL").selectExpr("*", "doc_id AS Target", "'x' AS SOURCE_size")
+    mixed = mixing.mix_documents(own)
+    assert mixed.columns == own.columns
+    assert all(r.Target == r.doc_id and r.SOURCE_size == "x" for r in mixed.collect())
+
+
+def test_empty_tables_give_empty_results(spark, empty):
+    assert passages.repeated_passages(empty).count() == 0
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert main_text.extract(pages, main_text.learn_weights(pages)).count() == 0
+
+
 def test_main_text_without_labels():
     page = "<nav><a href=x>Home</a></nav><div><p>Tea &amp; <b>ca</b>ke</p><div class='ad'>Buy</div><p>now it is served</p></div><footer>(c)</footer>"
     assert main_text.main_text(page, {}) == "Tea & cake now it is served" and main_text.main_text("", {}) == ""
