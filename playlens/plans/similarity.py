@@ -251,9 +251,15 @@ def approx_similar_listeners_of(plays: DataFrame, k: int = 10, tolerance: float
     """``k`` near neighbours of each listener, none more than ``tolerance`` less similar than the true one of its rank.
 
     Listeners who share rare songs are compared first, which gives everybody a
-    floor.  Then only those can matter who exceed it by the tolerance.
+    floor.  Then only those can matter who exceed it by the tolerance.  Where most
+    listeners have songs in common that would be nearly everybody, and tiles give
+    the exact similarities for less.
     """
     sets = materialize(song_sets(plays))
+    if not _few_meetings(sets, F.col("songs")):
+        return _neighbours(_nearest(nearest_in_tiles(_keyed(sets), k), k)).select(
+            USER, "rank", "other_userid", F.col("jaccard").alias("est_jaccard")
+        )
     guessed = materialize(_nearest(_compared(first_guesses(sets, k), sets), k))
     floors = guessed.where(F.col("rank") == k).select(F.col("a").alias(USER), F.col("jaccard").alias("floor"))
     nearer = clearly_nearer(sets.join(floors, USER, "left").fillna(0.0, ["floor"]), tolerance)
