@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators.rows import top_k_per_group
-from playlens.operators.set_tiles import nearest_in_tiles
+from playlens.operators.set_tiles import alike_in_tiles, nearest_in_tiles
 from playlens.plans.listening import ARTIST, TRACK, USER, read_plays
 from playlens.plans.sketches import song_key
 from playlens.sources.intermediate import materialize
@@ -138,7 +138,10 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_listeners_threshold_of(plays: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every pair of listeners with a Jaccard similarity of at least ``threshold``."""
     sets = materialize(song_sets(plays))
-    pairs = _compared(candidate_pairs(sets, threshold), sets).where(F.col("jaccard") >= threshold)
+    if _few_meetings(sets, _prefix(threshold)):
+        pairs = _compared(candidate_pairs(sets, threshold), sets).where(F.col("jaccard") >= threshold)
+    else:
+        pairs = alike_in_tiles(_keyed(sets), threshold)
     return pairs.select(F.least("a", "b").alias("userid_a"), F.greatest("a", "b").alias("userid_b"), "shared", "jaccard")
 
 

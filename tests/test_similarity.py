@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from playlens.operators import set_tiles
 from playlens.plans import similarity
 
 SCHEMA = "userid string, artistname string, trackname string"
@@ -89,3 +90,37 @@ def test_signatures_find_those_clearly_nearer(spark):
     floored = similarity.song_sets(_log(spark, sets)).selectExpr("*", "0.3D AS floor")
     pairs = {tuple(r) for r in similarity.clearly_nearer(floored, 0.05, per_task=50).collect()}
     assert pairs == {(a, b) for a in sets for b in sets if a != b and a[:3] == b[:3] == "fan"}
+
+
+def _no_whole_sets_per_pair(*_):
+    raise AssertionError("whole sets are sent to every pair")
+
+
+def test_mixed_tastes_are_compared_in_tiles(spark, monkeypatch):
+    rng = random.Random(11)
+    # Made-up accounts with one taste, so that nearly everybody has songs in common with everybody.
+    sets = {f"u{i}": {("hit", str(min(199, int(rng.expovariate(0.03))))) for _ in range(rng.choice([3, 30, 90]))} for i in range(90)}
+    sets |= {f"copy{i}": sets[f"u{i}"] | {("new", str(i))} for i in range(10)}
+    likeness = {a: {b: (len(sets[a] & sets[b]) / len(sets[a] | sets[b]), len(sets[a] & sets[b])) for b in sets if b != a} for a in sets}
+    monkeypatch.setattr(similarity, "_compared", _no_whole_sets_per_pair)
+    log = _log(spark, sets)
+
+    pairs = {(r.userid_a, r.userid_b): (r.jaccard, r.shared) for r in similarity.similar_listeners_threshold_of(log).collect()}
+    assert pairs == {(a, b): v for a in sets for b, v in likeness[a].items() if a < b and v[0] >= 0.5}
+    nearest = {(r.userid, r["rank"]): r.other_userid for r in similarity.similar_listeners_of(log, 4).collect()}
+    about = {(r.userid, r["rank"]): r.other_userid for r in similarity.approx_similar_listeners_of(log, 4).collect()}
+    best = {a: sorted((-j, -n, b) for b, (j, n) in likeness[a].items() if n)[:4] for a in sets}
+    assert nearest == about == {(a, rank): b for a in sets for rank, (*_, b) in enumerate(best[a], 1)}
+
+
+def test_tiles_do_not_depend_on_the_size_of_blocks(spark):
+    rng = random.Random(12)
+    rows = [(f"k{i}", rng.sample(range(-60, 60), rng.choice([1, 4, 9, 50]))) for i in range(80)]
+    sets = spark.createDataFrame(rows, "key string, items array<long>")
+
+    def found(**size):
+        alike = {(*sorted((r.a, r.b)), r.shared) for r in set_tiles.alike_in_tiles(sets, 0.3, **size).collect()}
+        near = similarity._nearest(set_tiles.nearest_in_tiles(sets, 3, **size), 3)
+        return alike, {(r.a, r["rank"], r.b, r.shared) for r in near.collect()}
+
+    assert found() == found(block_sets=7) == found(block_items=100)
