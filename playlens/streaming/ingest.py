@@ -26,7 +26,8 @@ def _ingest_batch(out_dir: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch.withColumn("_id", F.monotonically_increasing_id()))
         good, bad = validated_plays(lines)
-        good.write.mode("overwrite").partitionBy("play_date").parquet(
+        # Rows of one date meet in few tasks, so a date gets few files.
+        good.hint("rebalance", F.col("play_date")).write.mode("overwrite").partitionBy("play_date").parquet(
             batch_folder(os.path.join(out_dir, "plays"), batch_id)
         )
         bad.write.mode("overwrite").parquet(batch_folder(os.path.join(out_dir, "quarantine"), batch_id))
