@@ -1,22 +1,20 @@
-"""Passages that repeat across documents, by compact windows.
-
-Every text is a row of word shingles.  Under one hash function each stretch of it
-has a lowest shingle, and all stretches around the same one make up a compact
-window: a node of the Cartesian tree over the hashes.  Only nodes with room for a
-whole passage count, which is one shingle in about twenty.  Stretches that are
-alike have the same lowest shingle under most of several hash functions.
-
-1. Windows with the same lowest shingle are grouped, and each meets the first
-   document of its group, never all others: a passage found in a million
-   documents gives a million rows.
-2. For each pair of documents the windows are laid over each other.  Where enough
-   hash functions agree on a stretch, the shingles are compared.
-3. The first document of a group may quote only a part of the passage.  Windows
-   that lie in no passage by then are looked at again: around their lowest
-   shingles, texts meet the first document that has the same lowest shingles in
-   the outer thirds of a stretch of the least length, or that whole stretch.
-   Short quotes have neither.  Whole stretches are tried around the windows of one
-   function only, as each of them lies in one.
+"""Passages that repeat across documents, by runs of equal shingles.
+
+Every text is a row of word shingles.  However a passage's changed words lie, some
+run of its shingles is equal in both texts.  Each text therefore gives as seeds the
+lowest of every few neighbouring short runs, about one shingle in six: an equal run
+of that length has a seed that is the same in both texts.
+
+1. Documents with the same seed are grouped, and each meets the first document of
+   its group, never all others: a passage found in a million documents gives a
+   million rows.
+2. For each pair of documents the shingles are compared where a seed lines them up.
+3. The first document of a group may quote only a part of the passage.  Seeds that
+   three or more places share and that lie in no passage by then are looked at
+   again: around them, texts meet the first document that has the same lowest
+   shingles in the outer thirds of a stretch of the least length, or that whole
+   stretch.  Short quotes have neither.  A whole stretch is tried only where its own
+   lowest seed is among these.
 
 So whatever stretch of the least length two documents have in common word for
 word, the later one has a passage there, also when phrases repeat within it.
@@ -28,6 +26,7 @@ an id count as one document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,15 +43,16 @@ WIDTH = 5
 WORDS = 50
 SIMILARITY = 0.8
 
-#: Hash functions, and how many must agree on a stretch before texts are compared.
-#: At the least similarity fewer agree for one stretch in 12,000.
-FUNCTIONS, AGREE = 8, 2
-#: Lowest bits of a window's seed, which tell its hash function.
-FUNCTION_BITS = np.uint64(FUNCTIONS - 1)
+#: Shingles of a run that makes up a seed: shorter phrases bring together texts without passages.
+SEED_RUN = 5
+#: Hash functions under which changed stretches are looked for again.
+FUNCTIONS = 4
+
+#: Texts whose seeds are looked for at once.
+TEXTS_AT_ONCE = 256
 
 RESULT = "doc_id long, start_word long, n_words long, first_doc_id long, first_start_word long"
 SEEDS = "seed long, doc_id long, at int"
-WINDOWS = "seed long, doc_id long, at int, start int, end int"
 
 
 def _slide(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
@@ -101,6 +101,11 @@ def _hashed(values: np.ndarray, function: int) -> np.ndarray:
     return mix(values ^ mix(np.array([function + 1], dtype=np.uint64)))
 
 
+def _halves(row: np.ndarray) -> np.ndarray:
+    """New hashes from the upper half of each shingle's, which is what texts are compared by."""
+    return mix(row >> np.uint64(32))
+
+
 def _seed_batch(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     """Rows of ``SEEDS``: each value of a document once, where it comes first."""
     seeds, docs, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -113,54 +118,42 @@ def _seed_batch(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([*columns[:2], columns[2].cast(pa.int32())], names=["seed", "doc_id", "at"])
 
 
-def _windows(n_words: int, width: int):
-    """Rows of ``WINDOWS`` under all hash functions."""
+def equal_run(least: int, similarity: float, width: int) -> int:
+    """Neighbouring shingles that are equal somewhere in every passage with replaced words.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, counts = words(*text_bytes(batch.column(1)))
-            parts = [np.zeros((5, 0), dtype=np.int64)]
-            for doc, a, b in zip(batch.column(0).to_pylist(), counts[:-1].tolist(), counts[1:].tolist()):
-                if b - a >= n_words:
-                    row = shingles(found[a:b], width)
-                    for function in range(FUNCTIONS):
-                        values = _hashed(row, function)
-                        at, start, end = compact_windows(values, n_words - width + 1)
-                        seeds = (values[at] & ~FUNCTION_BITS | np.uint64(function)).view(np.int64)
-                        parts.append(np.stack([seeds, np.full(len(at), doc), at, start, end]))
-            columns = np.concatenate(parts, axis=1)
-            arrays = [pa.array(c, pa.int64() if i < 2 else pa.int32()) for i, c in enumerate(columns)]
-            yield pa.RecordBatch.from_arrays(arrays, names=["seed", "doc_id", "at", "start", "end"])
+    A replaced word changes ``width`` shingles, so a passage with ``n`` of them has
+    ``n + 1`` runs at most, and the shortest passages with ``n`` have the shortest runs.
+    """
+    changed = 1 - similarity
+    most = round(changed * 8 * least) // width + 1
+    lengths = [max(least, math.ceil(round(n * width / changed, 6))) for n in range(most)] if changed > 0 else [least]
+    return max(1, min(math.ceil(round(length * similarity, 6) / (n + 1)) for n, length in enumerate(lengths)))
 
-    return run
 
+def _runs(row: np.ndarray, length: int) -> np.ndarray:
+    """A hash for each ``length`` neighbouring shingles."""
+    return _slide(row, length, lambda a, b: mix(a * np.uint64(3) + b)) if len(row) >= length else row[:0]
 
-def agreed_shifts(windows: np.ndarray, width: int, agree: int) -> np.ndarray:
-    """How two texts line up where ``agree`` hash functions give ``width`` places the same lowest shingle.
 
-    ``windows`` has the rows ``at, start, end, shift``.  A stretch lies in just one
-    window of each function, so the windows over its first place are counted.
-    """
-    at, start, end, shift = windows
-    low, high = np.maximum(start, at - width + 1), np.minimum(at, end - width + 1) + 1
-    low, high, shift = (c[low < high] for c in (low, high, shift))
-    points, where = np.unique(np.concatenate((low, high)), return_inverse=True)
-    a, b = where[: len(low)], where[len(low) :]
-    steps = np.bincount(a, minlength=len(points)) - np.bincount(b, minlength=len(points))
-    enough = np.concatenate(([0], np.cumsum(np.cumsum(steps) >= agree)))
-    return np.unique(shift[enough[b] > enough[a]])
+def _seeds(n_words: int, width: int, run_length: int, seed_run: int):
+    """Rows of ``SEEDS``: the lowest of the short runs in each run of ``run_length`` shingles."""
 
+    words_of_run = run_length + width - 1
 
-def _agreed(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch.column(i) for i in range(2, 6)]
-            offsets = columns[0].offsets.to_numpy()
-            rows = np.stack([c.values.to_numpy(zero_copy_only=False) for c in columns]).astype(np.int64)
-            shifts = [agreed_shifts(rows[:, a:b], width, AGREE) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(shifts, pa.list_(pa.int64()))], names=["doc_id", "first_id", "shifts"]
-            )
+        for some in (batch.slice(i, TEXTS_AT_ONCE) for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
+            found, counts = words(*text_bytes(some.column(1)))
+            values = _runs(_halves(shingles(found, width)), seed_run)
+            at = lowest_places(_placed(values), run_length - seed_run + 1)
+            # The texts stand in one row here; runs that reach into the next text are left out.
+            length = np.diff(counts)
+            text = np.repeat(np.arange(len(some)), length)[: len(at)]
+            whole = (length[text] >= n_words) & (np.arange(len(at)) + words_of_run <= counts[1:][text])
+            at, text = at[whole], text[whole]
+            new = np.concatenate(([True], at[1:] != at[:-1]))[: len(at)]
+            at, text = at[new], text[new]
+            columns = [pa.array(values[at].view(np.int64)), some.column(0).take(pa.array(text)), pa.array((at - counts[text]).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["seed", "doc_id", "at"])
 
     return run
 
@@ -181,20 +174,22 @@ def _around(places: np.ndarray, least: int, n: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(edge[:-1]) > 0)
 
 
-def _stretches(least: int):
-    """Stretches of ``least`` shingles around given places: whole ones, and others by their outer thirds."""
+def _stretches(least: int, seed_run: int):
+    """Stretches of ``least`` shingles around given seeds: whole ones, and others by their outer thirds."""
+    span = least - seed_run + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for doc, *columns in zip(*(batch.column(i) for i in range(4))):
-                whole, places, row = (c.values.to_numpy(zero_copy_only=False) for c in columns)
+            for doc, *columns in zip(*(batch.column(i) for i in range(3))):
+                places, row = (c.values.to_numpy(zero_copy_only=False) for c in columns)
                 row = mix(row.view(np.uint32).astype(np.uint64))
-                values = _slide(row, least, lambda a, b: mix(a * np.uint64(3) + b))
-                at = _around(whole.astype(np.int64), least, len(values))
-                parts.append((doc.as_py(), values[at], at))
-                at = _around(places.astype(np.int64), least, len(values))
-                for function in range(FUNCTIONS // 2):
+                windows, known = compact_windows(_runs(row, seed_run), span), set(places.tolist())
+                at = [np.arange(max(a, p - span + 1), min(p, b - span + 1) + 1) for p, a, b in zip(*windows) if p in known]
+                at = np.concatenate([np.zeros(0, dtype=np.int64), *at])
+                parts.append((doc.as_py(), _runs(row, least)[at], at))
+                at = _around(places.astype(np.int64), least, len(row) - least + 1)
+                for function in range(FUNCTIONS):
                     lows = _outer_lows(row, least, function)[at]
                     new = np.concatenate(([True], lows[1:] != lows[:-1]))[: len(lows)]
                     parts.append((doc.as_py(), lows[new], at[new]))
@@ -215,6 +210,14 @@ def _shingle_rows(width: int):
     return run
 
 
+def shared_places(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The places of ``left`` whose shingle ``right`` has anywhere."""
+    if not len(right):
+        return np.zeros(0, dtype=np.int64)
+    known = np.sort(right)
+    return np.flatnonzero(known.take(np.searchsorted(known, left), mode="clip") == left)
+
+
 def alike_stretches(
     left: np.ndarray, right: np.ndarray, shift: int, least: int, similarity: float
 ) -> list[tuple[int, int, int]]:
@@ -266,6 +269,28 @@ def _outermost(found: list[tuple[int, int, int]], slack: int) -> list[tuple[int,
     return out
 
 
+def _alike(left: np.ndarray, right: np.ndarray, shifts: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, int]]:
+    """The outermost stretches that are alike at any of the shifts.
+
+    Texts that repeat themselves line up in many ways.  The shifts that most seeds
+    have come first, and one that can only add what lies inside a stretch found
+    before is left out.
+    """
+    shared, slack = shared_places(left, right), int(least * (1 - similarity))
+    if len(shared) < least * similarity:
+        return []
+    first, last = int(shared[0]), int(shared[-1]) + 1
+    values, seeds = np.unique(shifts, return_counts=True)
+    found: list[tuple[int, tuple[int, int, int]]] = []
+    for shift in values[np.argsort(-seeds, kind="stable")].tolist():
+        a, b = max(first, shift - slack), min(last, len(right) + shift + slack)
+        # Of equal stretches the one at the lowest shift counts.
+        if b - a < least or any(s <= a and b <= e and ((s, e) != (a, b) or at < shift) for at, (s, e, _) in found):
+            continue
+        found += [(shift, stretch) for stretch in alike_stretches(left, right, shift, least, similarity)]
+    return _outermost([stretch for _, stretch in sorted(found, key=lambda f: f[0])], least)
+
+
 def _compare(width: int, least: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,8 +298,7 @@ def _compare(width: int, least: int, similarity: float):
             for doc, first, shifts, left, right in zip(*(batch.column(i) for i in range(5))):
                 x = left.values.to_numpy(zero_copy_only=False)
                 y = right.values.to_numpy(zero_copy_only=False)
-                found = [s for shift in shifts.as_py() for s in alike_stretches(x, y, shift, least, similarity)]
-                for start, end, other in _outermost(found, least):
+                for start, end, other in _alike(x, y, shifts.values.to_numpy(), least, similarity):
                     out.append((doc.as_py(), start, end - start + width - 1, first.as_py(), other))
             names = ["doc_id", "start_word", "n_words", "first_doc_id", "first_start_word"]
             columns = list(zip(*out)) or [()] * 5
@@ -283,27 +307,20 @@ def _compare(width: int, least: int, similarity: float):
     return run
 
 
-def _meetings(seeds: DataFrame, *more: str) -> DataFrame:
-    """Each seed of a document with the first document that has it, and how the two line up."""
+def _meetings(seeds: DataFrame) -> DataFrame:
+    """Each seed of a document with the first document that has it, how the two line up, and how many places have it."""
     firsts = (
         seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "at", *more)).alias("f"), F.count("at").alias("n"))
+        .agg(F.min(F.struct("doc_id", "at")).alias("f"), F.count("at").alias("n"))
         .where("n > 1")
-        .select("seed", "f")
+        .select("seed", "f", "n")
     )
     met = seeds.join(firsts, "seed").where(F.col("doc_id") != F.col("f.doc_id"))
-    return met.withColumns({"first_id": F.col("f.doc_id"), "shift": F.col("at") - F.col("f.at")})
+    return met.select("seed", "doc_id", "at", F.col("f.doc_id").alias("first_id"), (F.col("at") - F.col("f.at")).alias("shift"), "n")
 
 
 def _shifts(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("doc_id", "first_id").agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
-
-
-def _agreeing_pairs(meetings: DataFrame, width: int) -> DataFrame:
-    """``doc_id, first_id, shifts`` of documents that have the same lowest shingles under enough functions."""
-    laid = meetings.where(F.col("end") - F.col("start") + 1 >= width).groupBy("doc_id", "first_id").agg(F.collect_list(F.struct("at", "start", "end", "shift")).alias("w"))
-    laid = laid.where(F.size("w") >= AGREE).select("doc_id", "first_id", "w.at", "w.start", "w.end", "w.shift")
-    return laid.mapInArrow(_agreed(width), "doc_id long, first_id long, shifts array<long>").where(F.size("shifts") > 0)
+    return meetings.groupBy("doc_id", "first_id").agg(F.collect_list("shift").alias("shifts"))
 
 
 def _compared(pairs: DataFrame, full: DataFrame, width: int, least: int, similarity: float) -> DataFrame:
@@ -315,29 +332,28 @@ def _compared(pairs: DataFrame, full: DataFrame, width: int, least: int, similar
 
 def _passages(rows: DataFrame, n_words: int, similarity: float, width: int) -> DataFrame:
     least = n_words - width + 1
-    windows = write(rows.mapInArrow(_windows(n_words, width), WINDOWS))
-    met = _meetings(rows.sparkSession.read.schema(WINDOWS).parquet(windows), "start", "end")
-    start = F.greatest("start", F.col("f.start") + F.col("shift")).alias("start")
-    end = F.least("end", F.col("f.end") + F.col("shift")).alias("end")
-    meetings = save(met.select("seed", "doc_id", "at", "first_id", "shift", start, end))
-    discard(windows)
+    run_length = equal_run(least, similarity, width)
+    seed_run = min(SEED_RUN, run_length)
+    seeds = write(rows.mapInArrow(_seeds(n_words, width, run_length, seed_run), SEEDS))
+    meetings = save(_meetings(rows.sparkSession.read.schema(SEEDS).parquet(seeds)))
+    discard(seeds)
     wanted = meetings.select(F.explode(F.array("doc_id", "first_id")).alias("doc_id")).distinct()
     texts = rows.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = save(texts.mapInArrow(_shingle_rows(width), "id long, row array<int>"))
-    pairs = _agreeing_pairs(meetings, int(least * similarity))
-    found = save(_compared(pairs, full, width, least, similarity))
+    found = save(_compared(_shifts(meetings), full, width, least, similarity))
 
-    # Windows outside every passage found: all texts that have them meet again by stretches.
+    # Seeds outside every passage found: all texts that have them meet again by stretches.
+    # Where only two places have a seed, those two have been compared already.
     passages = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words")).alias("passages"))
     inside = F.expr("exists(passages, p -> at >= p.start_word AND at < p.start_word + p.n_words)")
-    unsettled = meetings.join(passages, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("seed").distinct()
+    shared = meetings.where("n > 2")
+    unsettled = shared.join(passages, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("seed").distinct()
     holders = F.array(
         F.struct(F.col("doc_id").alias("id"), "at"), F.struct(F.col("first_id").alias("id"), (F.col("at") - F.col("shift")).alias("at"))
     )
-    held = meetings.join(unsettled, "seed", "left_semi").select("seed", F.inline(holders))
-    one_function = F.when(F.col("seed").bitwiseAND(int(FUNCTION_BITS)) == 0, F.col("at"))
-    places = held.groupBy("id").agg(F.collect_set(one_function).alias("whole"), F.collect_set("at").alias("places"))
-    stretches = places.join(full, "id").select("id", "whole", "places", "row").mapInArrow(_stretches(least), SEEDS)
+    held = shared.join(unsettled, "seed", "left_semi").select(F.inline(holders))
+    places = held.groupBy("id").agg(F.collect_set("at").alias("places"))
+    stretches = places.join(full, "id").select("id", "places", "row").mapInArrow(_stretches(least, seed_run), SEEDS)
     again = save_result(lambda: _shifts(_meetings(save(stretches))))
     return found.unionByName(_compared(again, full, width, least, similarity)).distinct()
 

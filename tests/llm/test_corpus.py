@@ -157,6 +157,26 @@ def test_compact_windows_are_those_of_the_cartesian_tree():
         assert set(zip(*(c.tolist() for c in passages.compact_windows(row, 8)))) == expected
 
 
+def test_passages_store_few_rows(spark, monkeypatch):
+    # Made-up texts without anything in common: what is stored for them is all overhead.
+    rows = spark.createDataFrame([(i, prose(9000 + i, 500)) for i in range(40)], "doc_id long, text string")
+    stored, write = [], passages.write
+
+    def counted(df, *options):
+        path = write(df, *options)
+        stored.append(spark.read.schema(df.schema).parquet(path).count())
+        return path
+
+    monkeypatch.setattr(passages, "write", counted)
+    assert passages.repeated_passages(rows).count() == 0
+    assert sum(stored) < 40 * 500 / 4
+
+
+def test_replaced_words_leave_an_equal_run():
+    assert passages.equal_run(46, 0.8, 5) == 14  # 50 shingles, of which two words change 10
+    assert passages.equal_run(46, 1.0, 5) == 46
+
+
 def test_changed_passage_after_half_quotes(spark):
     # Two documents quote half of each passage; two later ones have it whole, one with a changed word.
     texts, pairs = [], []
