@@ -14,19 +14,24 @@ suggest the most played songs after every song, so the choice can fall back on t
 
 A song is never scored against all others.  A song that did not follow can only be
 among the best ``k`` if it is among the artist's best ``k``, and one that did not
-follow the artist's either only if it is among the ``k`` most played.
+follow the artist's either only if it is among the ``k`` most played.  Transitions are
+counted once for all months, on numbered songs, and all weights are tried together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlens.operators.checks import broadcast_if_small
 from playlens.operators.rows import top_k_per_group
 from playlens.plans.listening import ARTIST, TRACK, TS, read_plays
-from playlens.plans.songgraph import track_transitions_of
+from playlens.plans.song_ids import SONG, numbered_songs, with_song_ids
+from playlens.plans.songgraph import song_steps
 from playlens.sources.intermediate import materialize
 
 SCHEMA = (
@@ -39,93 +44,111 @@ POPULAR_ONLY = (1e12, 1e12)
 WEIGHTS = (POPULAR_ONLY, (1000.0, 1e12), (100.0, 1000.0), (10.0, 1000.0), (10.0, 100.0), (1.0, 100.0))
 
 
-def _between(plays: DataFrame, start: dt.datetime | None, end: dt.datetime) -> DataFrame:
-    plays = plays.where(F.col(TS) < F.lit(end))
-    return plays if start is None else plays.where(F.col(TS) >= F.lit(start))
-
-
-def _song(artist: Column | str | None, track: Column | str | None) -> Column:
-    """Both names in one value; songs with a missing name equal themselves too."""
-    names = {ARTIST: artist, TRACK: track}
-    return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in names.items()])
+def follows(plays: DataFrame, songs: DataFrame, month: dt.datetime) -> DataFrame:
+    """``song, next`` and how often one followed the other.
 
+    ``n`` counts all of ``plays``, ``n_before`` those before ``month`` and ``n_month``
+    those since.  A step across that date is in ``n`` alone.
+    """
+    cut = F.unix_micros(F.lit(month))
+    steps = song_steps(with_song_ids(plays, songs), {SONG: SONG})
+    return steps.groupBy(F.col("from_song").alias("song"), F.col("to_song").alias("next")).agg(
+        F.sum("steps").alias("n"),
+        F.sum(F.when(F.col("to_us") < cut, F.col("steps")).otherwise(0)).alias("n_before"),
+        F.sum(F.when(F.col("from_us") >= cut, F.col("steps")).otherwise(0)).alias("n_month"),
+    )
 
-def follows(plays: DataFrame) -> DataFrame:
-    """``song, next, n``: how often a song followed another."""
-    song, after = (_song(F.col(f"{side}_artist"), F.col(f"{side}_track")) for side in ("from", "to"))
-    return track_transitions_of(plays).select(song.alias("song"), after.alias("next"), F.col("transitions").alias("n"))
 
+def _with_general(pairs: DataFrame, songs: DataFrame, k: int) -> DataFrame:
+    """Pairs with the artist, ``n_artist`` (how often ``next`` followed the artist's songs) and ``share``.
+
+    Every artist also has pairs without a song for the ``k`` most played songs.
+    ``first`` marks one row for each artist and next song.
+    """
+    total = songs.agg(F.sum("plays")).first()[0]
+    popular = [F.lit(r["song"]) for r in songs.orderBy(F.desc("plays"), "song").limit(k).collect()]
+    every_artist = songs.select("artist").distinct().select("artist", F.explode(F.array(*popular)).alias("next"))
+    known = broadcast_if_small(songs.select("song", "artist"))
+    played = broadcast_if_small(songs.select(F.col("song").alias("next"), (F.col("plays") / total).alias("share")))
+    same = Window.partitionBy("artist", "next")
+    return (
+        pairs.join(known, "song")
+        .unionByName(every_artist, allowMissingColumns=True)
+        .withColumn("n_artist", F.coalesce(F.sum("n").over(same), F.lit(0)))
+        .withColumn("first", F.row_number().over(same.orderBy("song")) == 1)
+        .join(played, "next")
+    )
 
-def shares(plays: DataFrame) -> DataFrame:
-    """``song, share``: every song's part of all plays."""
-    total = plays.count()
-    counted = plays.groupBy(_song(F.col(ARTIST), F.col(TRACK)).alias("song")).count()
-    return counted.select("song", (F.col("count") / total).alias("share"))
 
+def suggest(pairs: DataFrame, songs: DataFrame, weights: Sequence[tuple[float, float]], k: int = SUGGESTIONS) -> DataFrame:
+    """``song, next, held_out`` with ``score_i`` and ``rank_i`` for each of ``weights``.
 
-def suggest(pairs: DataFrame, songs: DataFrame, own: float, artist: float, k: int = SUGGESTIONS) -> DataFrame:
-    """``song, rank, next, score``: the ``k`` likeliest songs after each of ``songs``."""
-    by = F.struct(F.col("song")[ARTIST].alias(ARTIST)).alias("artist")
-    popular = [
-        F.struct(_song(*row["song"]).alias("next"), F.lit(row["share"]).alias("share"))
-        for row in songs.orderBy(F.desc("share"), "song").limit(k).collect()
+    Holds the ``k`` likeliest songs after each of ``songs`` under any of the weights.
+    ``pairs`` has ``song, next, n, held_out`` and ``songs`` has ``song, artist, plays``.
+    """
+    leaving = songs.join(pairs.groupBy("song").agg(F.sum("n").alias("all")), "song", "left").select(
+        "song", "artist", F.coalesce("all", F.lit(0)).alias("all")
+    )
+    of_artists = leaving.groupBy("artist").agg(F.sum("all").alias("all_artist"))
+    totals = materialize(leaving.join(of_artists, "artist"))
+    pairs = materialize(_with_general(pairs, songs, k))
+
+    def guess(artist: float) -> Column:
+        return (F.col("n_artist") + artist * F.col("share")) / (F.col("all_artist") + artist)
+
+    general = pairs.where("first").select("artist", "next", "n_artist", "share")
+    general = general.join(broadcast_if_small(of_artists), "artist")
+    best = [
+        top_k_per_group(general.withColumn("guess", guess(artist)), ["artist"], [F.desc("guess"), F.asc("next")], k)
+        for artist in sorted({artist for _, artist in weights})
     ]
-    none = F.lit(0).cast("long")
-    unseen = songs.select(by).distinct().select("artist", F.inline(F.array(*popular))).withColumn("n", none)
-    seen = pairs.groupBy(by, "next").agg(F.sum("n").alias("n"))
-    seen = seen.join(songs.withColumnRenamed("song", "next"), "next").select("artist", "next", "share", "n")
-    totals = seen.groupBy("artist").agg(F.sum("n").alias("all"))
-    general = seen.unionByName(unseen).groupBy("artist", "next").agg(F.max("share").alias("share"), F.max("n").alias("n"))
-    all_of = F.coalesce("all", F.lit(0))
-    general = general.join(totals, "artist", "left").select(
-        "artist", "next", ((F.col("n") + artist * F.col("share")) / (all_of + artist)).alias("guess")
+    columns = ["artist", "next", "n_artist", "share"]
+    best = reduce(DataFrame.unionByName, [found.select(*columns) for found in best]).distinct()
+    others = songs.select("song", "artist").join(best, "artist")
+    after = pairs.where(F.col("song").isNotNull()).select("song", "next", "n_artist", "share", "n", "held_out")
+    every = (
+        after.unionByName(others.drop("artist"), allowMissingColumns=True)
+        .repartition("song")
+        .groupBy("song", "next")
+        .agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("n", "held_out", "n_artist", "share")])
+        .join(broadcast_if_small(totals), "song")
     )
-    best = top_k_per_group(general, ["artist"], [F.desc("guess"), F.asc("next")], k).drop("rank")
-
-    leaving = pairs.groupBy("song").agg(F.sum("n").alias("all"))
-    after = pairs.select("song", by, "next", "n").join(general, ["artist", "next"])
-    others = songs.select("song", by).join(best, "artist").withColumn("n", none)
-    every = after.unionByName(others).groupBy("song", "next").agg(F.max("n").alias("n"), F.max("guess").alias("guess"))
-    scored = every.join(leaving, "song", "left").select(
-        "song", "next", ((F.col("n") + own * F.col("guess")) / (all_of + own)).alias("score")
+    for i, (own, artist) in enumerate(weights):
+        order = Window.partitionBy("song").orderBy(F.desc(f"score_{i}"), F.asc("next"))
+        every = every.withColumn(f"score_{i}", (F.col("n") + own * guess(artist)) / (F.col("all") + own))
+        every = every.withColumn(f"rank_{i}", F.row_number().over(order))
+    ranks = [f"rank_{i}" for i in range(len(weights))]
+    return every.where(F.least(F.lit(k + 1), *ranks) <= k).select(
+        "song", "next", "held_out", *ranks, *[f"score_{i}" for i in range(len(weights))]
     )
-    return top_k_per_group(scored, ["song"], [F.desc("score"), F.asc("next")], k)
 
 
-def hit_rate(suggested: DataFrame, pairs: DataFrame) -> float:
-    """The share of transitions from known songs whose next song was suggested."""
-    known = pairs.join(suggested.select("song").distinct(), "song")
-    hits = known.join(suggested.select("song", "next"), ["song", "next"], "left_semi")
-    total = known.agg(F.sum("n")).first()[0]
-    return (hits.agg(F.sum("n")).first()[0] or 0) / total if total else 0.0
-
-
-def best_weights(plays: DataFrame, end: dt.datetime, k: int = SUGGESTIONS) -> tuple[float, float]:
-    """The weights that do best on the month before ``end``."""
-    month = (end - dt.timedelta(days=1)).replace(day=1)
-    before = _between(plays, None, month)
-    pairs, songs, held_out = (
-        materialize(df) for df in (follows(before), shares(before), follows(_between(plays, month, end)))
-    )
+def best_weights(pairs: DataFrame, songs: DataFrame, k: int = SUGGESTIONS) -> tuple[float, float]:
+    """The weights that suggest most of the last month's transitions, learned from those before it."""
+    songs = songs.where("plays_before > 0").select("song", "artist", F.col("plays_before").alias("plays"))
     if songs.isEmpty():
         return POPULAR_ONLY
-    return max(WEIGHTS, key=lambda weights: hit_rate(suggest(pairs, songs, *weights, k), held_out))
+    pairs = pairs.select("song", "next", F.col("n_before").alias("n"), F.col("n_month").alias("held_out"))
+    hits = suggest(pairs, songs, WEIGHTS, k).agg(
+        *[F.sum(F.when(F.col(f"rank_{i}") <= k, F.col("held_out"))) for i in range(len(WEIGHTS))]
+    ).first()
+    return WEIGHTS[max(range(len(WEIGHTS)), key=lambda i: hits[i] or 0)]
 
 
 def next_song_model_of(plays: DataFrame, end: dt.datetime = TRAIN_END, k: int = SUGGESTIONS) -> DataFrame:
     """For every song played before ``end`` the ``k`` songs to suggest after it."""
-    train = _between(plays, None, end)
-    pairs, songs = materialize(follows(train)), materialize(shares(train))
+    train = plays.where(F.col(TS) < F.lit(end))
+    month = (end - dt.timedelta(days=1)).replace(day=1)
+    songs = numbered_songs(train, plays=F.count(F.lit(1)), plays_before=F.count_if(F.col(TS) < F.lit(month)))
     if songs.isEmpty():
         return plays.sparkSession.createDataFrame([], SCHEMA)
-    found = suggest(pairs, songs, *best_weights(plays, end, k), k)
-    return found.select(
-        F.col("song")[ARTIST].alias(ARTIST),
-        F.col("song")[TRACK].alias(TRACK),
-        "rank",
-        F.col("next")[ARTIST].alias("next_artistname"),
-        F.col("next")[TRACK].alias("next_trackname"),
-        "score",
+    pairs = materialize(follows(train, songs, month))
+    counted = pairs.select("song", "next", "n", F.lit(0).cast("long").alias("held_out"))
+    found = suggest(counted, songs.select("song", "artist", "plays"), [best_weights(pairs, songs, k)], k)
+    names = songs.select("song", ARTIST, TRACK)
+    following = broadcast_if_small(names.toDF("next", "next_artistname", "next_trackname"))
+    return found.join(broadcast_if_small(names), "song").join(following, "next").select(
+        ARTIST, TRACK, F.col("rank_0").alias("rank"), "next_artistname", "next_trackname", F.col("score_0").alias("score")
     )
 
 

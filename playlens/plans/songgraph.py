@@ -6,7 +6,7 @@ All three work inside listening sessions (rounded 20-minute rule).
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import sessions as S
@@ -20,35 +20,41 @@ DAMPING = 0.85
 CHECKPOINT_EVERY = 10
 
 
-def track_transitions_of(plays: DataFrame, cutoff_minutes: int = 20) -> DataFrame:
-    """How often each song directly follows another within a session.
+def song_steps(plays: DataFrame, song: dict[str, str], cutoff_minutes: int = 20) -> DataFrame:
+    """Every step from one play to the next within a session.
+
+    ``song`` maps the columns that make up a song to short names ``x``; a step has
+    ``from_x`` and ``to_x`` for each, the times ``from_us`` and ``to_us``, and
+    ``steps``, how often it occurs.
 
-    Identical ``(user, time, artist, track)`` rows are collapsed first (a
-    map-side aggregate): k copies contribute k - 1 self-transitions.  The
+    Identical ``(user, time, song)`` rows are collapsed first (a map-side
+    aggregate): k copies contribute k - 1 steps from the song to itself.  The
     previous row of each collapsed row comes from a window per (user, day)
     stitched across days, and links two rows when their gap keeps them in
     one session.
     """
     thr = S.gap_threshold(cutoff_minutes, "rounded")
     keyed = S.time_keys(plays, USER, TS).where(F.col(S.MIC).isNotNull())
-    collapsed = keyed.groupBy(S.U, S.MIC, ARTIST, TRACK).agg(F.count(F.lit(1)).alias(S.N))
-    prev = S.previous_row(collapsed, [S.U], [S.MIC, ARTIST, TRACK], [S.MIC, ARTIST, TRACK])
+    collapsed = keyed.groupBy(S.U, S.MIC, *song).agg(F.count(F.lit(1)).alias(S.N))
+    prev = S.previous_row(collapsed, [S.U], [S.MIC, *song], [S.MIC, *song])
     sec = S.floor_div(F.col(S.MIC), 1_000_000)
     prev_sec = S.floor_div(F.col(f"_prev_{S.MIC}"), 1_000_000)
-    here = [F.col(ARTIST).alias("to_artist"), F.col(TRACK).alias("to_track")]
-    follows = F.when(
-        (sec - prev_sec) < thr,
-        F.struct(
-            F.col(f"_prev_{ARTIST}").alias("from_artist"), F.col(f"_prev_{TRACK}").alias("from_track"), *here,
-            F.lit(1).cast("long").alias("_w"),
-        ),
-    )
-    repeats = F.when(
-        F.col(S.N) > 1,
-        F.struct(F.col(ARTIST).alias("from_artist"), F.col(TRACK).alias("from_track"), *here, (F.col(S.N) - 1).alias("_w")),
-    )
-    links = prev.select(F.inline(F.filter(F.array(follows, repeats), lambda link: link.isNotNull())))
-    return links.groupBy("from_artist", "from_track", "to_artist", "to_track").agg(F.sum("_w").alias("transitions"))
+
+    def step(before: str, steps: Column) -> Column:
+        names = [F.col(f"{before}{c}").alias(f"from_{x}") for c, x in song.items()]
+        names += [F.col(c).alias(f"to_{x}") for c, x in song.items()]
+        times = [F.col(f"{before}{S.MIC}").alias("from_us"), F.col(S.MIC).alias("to_us")]
+        return F.struct(*names, *times, steps.cast("long").alias("steps"))
+
+    follows = F.when((sec - prev_sec) < thr, step("_prev_", F.lit(1)))
+    repeats = F.when(F.col(S.N) > 1, step("", F.col(S.N) - 1))
+    return prev.select(F.inline(F.filter(F.array(follows, repeats), lambda link: link.isNotNull())))
+
+
+def track_transitions_of(plays: DataFrame, cutoff_minutes: int = 20) -> DataFrame:
+    """How often each song directly follows another within a session."""
+    steps = song_steps(plays, {ARTIST: "artist", TRACK: "track"}, cutoff_minutes)
+    return steps.groupBy("from_artist", "from_track", "to_artist", "to_track").agg(F.sum("steps").alias("transitions"))
 
 
 def co_played_songs_of(plays: DataFrame, limit: int = 100, first_guess: int = 256) -> DataFrame:

@@ -37,3 +37,12 @@ def test_learns_an_album_and_fills_every_rank(spark):
 
 def test_no_plays_before_the_cut(spark):
     assert next_song.next_song_model_of(_log(spark, 1), end=START).count() == 0
+
+
+def test_transitions_are_counted_once_and_on_numbers(spark, monkeypatch):
+    seen = []
+    steps = next_song.song_steps
+    monkeypatch.setattr(next_song, "song_steps", lambda plays, song: seen.append(plays.dtypes) or steps(plays, song))
+    assert next_song.next_song_model_of(_log(spark, 2), k=4).count() == 6 * 4
+    assert [dict(types)["song"] for types in seen] == ["bigint"]
+    assert "trackname" not in dict(seen[0])
