@@ -8,6 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows that one task groups at a time.
+ROWS_PER_TASK = 1_000_000
+
+
+def dealt_by(df: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` dealt out by ``keys`` into parts of about ``rows_per_task`` rows.
+
+    Grouping by ``keys`` then needs no further shuffle.  Where nearly every row is a
+    group of its own, a task holds as many groups as it has rows; here that number
+    stays the same however large the table is.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-df.count() // rows_per_task)), *keys)
+
+
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:

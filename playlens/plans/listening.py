@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from playlens.functions.time import floor_div, utc_date, utc_hour
 from playlens.operators import sessions as S
-from playlens.operators.rows import top_k_per_group
+from playlens.operators.rows import dealt_by, top_k_per_group
 from playlens.sources.tables import read_table
 
 USER, TS, ARTIST, TRACK = "userid", "timestamp", "artistname", "trackname"
@@ -289,7 +289,7 @@ def top_listeners_per_song_of(plays: DataFrame, songs: int = 100, k: int = 5) ->
 
 
 def dedupe_plays_of(plays: DataFrame) -> DataFrame:
-    return plays.select(*PLAY_COLUMNS).distinct()
+    return dealt_by(plays.select(*PLAY_COLUMNS), PLAY_COLUMNS).distinct()
 
 
 # --------------------------------------------------------------------------
