@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlens.operators.rows import dealt_by
 from playlens.plans.listening import ARTIST, PLAY_COLUMNS, TRACK, TS, USER, read_plays
 
 # Bounds of plausible play times, as epoch seconds: 2000-01-01 and
@@ -45,9 +46,9 @@ def missing_ids_report_of(plays: DataFrame) -> DataFrame:
 def play_quality_report_of(plays: DataFrame) -> DataFrame:
     """One row per defect check with failing and total row counts.
 
-    Three passes, each a single aggregation with map-side combining: row-level
-    checks over the log, repeated rows over full-row groups, and tied times
-    over ``(userid, timestamp)`` groups.
+    Three passes: row-level checks over the log, repeated rows over full-row
+    groups, and tied times over ``(userid, timestamp)`` groups.  The groups are
+    nearly as many as the plays, so they are dealt out in parts of bounded size.
     """
     secs = F.unix_seconds(F.col(TS))
     per_row = plays.agg(
@@ -68,11 +69,11 @@ def play_quality_report_of(plays: DataFrame) -> DataFrame:
             )
         ).alias("c"),
     ).select("c.check_name", "c.failing", "total")
-    copies = plays.groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    copies = dealt_by(plays.select(*PLAY_COLUMNS), PLAY_COLUMNS).groupBy(*PLAY_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     repeated = copies.agg(
         F.sum(F.col("_c") - 1).cast("long").alias("failing"), F.sum("_c").cast("long").alias("total")
     ).select(F.lit("repeated_row").alias("check_name"), "failing", "total")
-    ties = plays.groupBy(USER, TS).agg(F.count(F.lit(1)).alias("_c"))
+    ties = dealt_by(plays.select(USER, TS), [USER, TS]).groupBy(USER, TS).agg(F.count(F.lit(1)).alias("_c"))
     tied = ties.agg(
         F.coalesce(F.sum(F.when(F.col(TS).isNotNull() & (F.col("_c") > 1), F.col("_c"))), F.lit(0))
         .cast("long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from playlens.operators.rows import dealt_by
-from playlens.plans import listening
+from playlens.plans import listening, quality
 
 
 def _plays(spark, n: int):
@@ -33,3 +33,12 @@ def test_repeated_plays_are_dropped_in_dealt_out_rows(spark, monkeypatch):
     dealt = _count_deals(monkeypatch, listening)
     assert listening.dedupe_plays_of(_plays(spark, 1_000)).count() == 1_000
     assert dealt == [listening.PLAY_COLUMNS]
+
+
+def test_defects_are_counted_in_dealt_out_rows(spark, monkeypatch):
+    dealt = _count_deals(monkeypatch, quality)
+    found = quality.play_quality_report_of(_plays(spark, 1_000)).collect()
+    report = {r.check_name: (r.failing, r.total) for r in found}
+    assert report["repeated_row"] == (1_000, 2_000)
+    assert report["tied_time"] == (2_000, 2_000)
+    assert dealt == [listening.PLAY_COLUMNS, ["userid", "timestamp"]]
