@@ -31,6 +31,7 @@ from playlens.operators.sessions import join_null_safe
 from playlens.sources.intermediate import materialize, numbered_in_order
 from playlens.operators.rows import top_k_per_group
 from playlens.plans.listening import ARTIST, TRACK, TS, USER, read_plays
+from playlens.plans.song_ids import BY, SONG, numbered_songs, with_song_ids
 
 RECOMMENDATIONS = 10
 LAMBDAS = (0.0, 1.0, 3.0, 10.0, 30.0)
@@ -92,7 +93,7 @@ def candidates(train: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     of_all = users.select(USER, places).join(overall, "_rank")
     of_artists = join_null_safe(artists.select(USER, ARTIST, places), _ranked(songs, [ARTIST]), [ARTIST, "_rank"])
     song = [USER, ARTIST, TRACK, "_pop"]
-    pool = of_all.select(*song).unionByName(of_artists.select(*song)).distinct()
+    pool = of_all.select(*song).unionByName(of_artists.select(*song)).repartition(USER, ARTIST, TRACK).distinct()
     pool = join_null_safe(pool, counts.select(USER, ARTIST, TRACK), [USER, ARTIST, TRACK], "left_anti")
 
     shares = join_null_safe(artists.drop("_played"), users.drop("_played"), [USER])
@@ -149,8 +150,14 @@ def learn_weight(plays: DataFrame, train_end: dt.datetime = TRAIN_END, lambdas=L
 
 
 def song_recommendations_of(plays: DataFrame, train_end: dt.datetime = TRAIN_END) -> DataFrame:
-    lam = learn_weight(plays, train_end)
-    return recommend(_plays_between(plays, None, train_end), lam)
+    """Ten songs for each listener, found on song numbers and named at the end."""
+    train = _plays_between(plays, None, train_end)
+    songs = numbered_songs(train)
+    numbered = with_song_ids(train, songs).select(USER, TS, F.col(BY).alias(ARTIST), F.col(SONG).alias(TRACK))
+    numbered = materialize(numbered)
+    found = recommend(numbered, learn_weight(numbered, train_end)).select(USER, "rank", F.col(TRACK).alias(SONG), "score")
+    names = broadcast_if_small(songs.select(SONG, ARTIST, TRACK))
+    return found.join(names, SONG).select(USER, "rank", ARTIST, TRACK, "score")
 
 
 def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,3 +96,16 @@ def test_equally_popular_songs_are_ranked_in_many_tasks(spark):
     got = [(r.artistname, r.trackname, r._pop) for r in ranked.orderBy("_rank").collect()]
     assert got == sorted(songs, key=lambda s: (-s[2], s[0] or "", s[1]))
     assert ranked.agg({"_rank": "max"}).first()[0] == len(songs)
+
+
+def test_songs_are_scored_by_number_and_named_at_the_end(spark, monkeypatch):
+    # Plays made up for the test; one song lacks its name.
+    when = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"u{i % 3}", when + dt.timedelta(days=i), "band", None if i % 14 == 0 else f"t{i % 14}") for i in range(40)]
+    plays = spark.createDataFrame(rows, "userid string, timestamp timestamp, artistname string, trackname string")
+    seen = []
+    found = R.candidates
+    monkeypatch.setattr(R, "candidates", lambda train, *k: seen.append(dict(train.dtypes)) or found(train, *k))
+    recs = R.song_recommendations_of(plays).collect()
+    assert {r.trackname for r in recs} <= {r[3] for r in rows}
+    assert {types["trackname"] for types in seen} == {"bigint"}
