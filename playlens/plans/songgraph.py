@@ -13,11 +13,11 @@ from playlens.operators import sessions as S
 from playlens.operators.checks import broadcast_if_small
 from playlens.operators.rows import less_nulls_first
 from playlens.plans.listening import ARTIST, TRACK, TS, USER, read_plays
+from playlens.plans.song_ids import SONG, numbered_songs, with_song_ids
+from playlens.sources.intermediate import materialize
 from playlens.sources.tables import ensure_checkpoint_dir
 
 DAMPING = 0.85
-# Rounds between checkpoints of the rank table; rounds in between persist.
-CHECKPOINT_EVERY = 10
 
 
 def song_steps(plays: DataFrame, song: dict[str, str], cutoff_minutes: int = 20) -> DataFrame:
@@ -118,69 +118,53 @@ def song_transition_rank_of(
 ) -> DataFrame:
     """Stationary rank of songs over the weighted transition graph.
 
-    Power iteration with joins: each round sends every node's rank along its
-    out-edges in proportion to edge weight, spreads the rank of nodes without
-    out-edges evenly, and adds the teleport share.  The L1 change between
-    rounds bounds the distance to the exact solution; rounds stop once that
-    bound is below ``rel_tol`` of the smallest possible rank, so every rank is
-    within ``rel_tol`` (relative) of the exact one.  Each round's ranks are
-    persisted and lineage is cut with ``checkpoint()`` every
-    ``CHECKPOINT_EVERY`` rounds.
+    Each round sends every song's rank along its transitions in proportion to
+    their number, spreads the rank of songs that nothing follows evenly, and
+    adds the teleport share.  What a song sends to itself is solved for, not
+    iterated: repeated plays would otherwise settle slowest of all.
+
+    Rounds stop once no rank misses its own equation by more than a third of
+    ``rel_tol`` of the teleport share.  Ranks scaled up (down) by that third then
+    lie above (below) what a further round makes of them, so the exact ranks lie
+    between the two, and every rank is within ``rel_tol`` (relative) of the exact
+    one.  This doesn't depend on the number of songs, and so neither do the rounds.
     """
-    spark = plays.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = track_transitions_of(plays)
-    songs = (
-        edges.select(F.col("from_artist").alias(ARTIST), F.col("from_track").alias(TRACK))
-        .unionByName(edges.select(F.col("to_artist").alias(ARTIST), F.col("to_track").alias(TRACK)))
-        .distinct()
-        .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    n = songs.count()
+    songs = numbered_songs(plays)
+    steps = song_steps(with_song_ids(plays, songs), {SONG: SONG})
+    links = materialize(steps.groupBy("from_song", "to_song").agg(F.sum("steps").alias("_w")))
+    to_self = F.col("from_song") == F.col("to_song")
+    ends = links.select(F.col("from_song").alias("node"), F.col("_w").alias("_out"), F.when(to_self, F.col("_w")).alias("_own"))
+    ends = ends.unionByName(links.select(F.col("to_song").alias("node")), allowMissingColumns=True)
+    nodes = ends.groupBy("node").agg(F.sum("_out").alias("_out"), (F.sum("_own") / F.sum("_out")).alias("_own"))
+    nodes = materialize(nodes.select("node", "_out", F.coalesce("_own", F.lit(0.0)).alias("_own")))
+    n = nodes.count()
     if n == 0:
-        return songs.select(ARTIST, TRACK, F.lit(None).cast("double").alias("rank"))
-    src = songs.select(F.col(ARTIST).alias("from_artist"), F.col(TRACK).alias("from_track"), F.col("node").alias("src"))
-    dst = songs.select(F.col(ARTIST).alias("to_artist"), F.col(TRACK).alias("to_track"), F.col("node").alias("dst"))
-    keyed = S.join_null_safe(edges, src, ["from_artist", "from_track"])
-    keyed = S.join_null_safe(keyed, dst, ["to_artist", "to_track"])
-    out_w = keyed.groupBy("src").agg(F.sum("transitions").alias("_out"))
-    links = (
-        keyed.join(out_w, "src")
-        .select("src", "dst", (F.col("transitions") / F.col("_out")).alias("_p"))
-        .checkpoint()
-    )
-    has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out"))
-    nodes = songs.select("node").join(has_out, "node", "left").select(
-        "node", F.coalesce("_has_out", F.lit(False)).alias("_has_out")
-    ).checkpoint()
-    rank = nodes.withColumn("rank", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
-    dangling = rank.where(~F.col("_has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    bound_target = rel_tol * (1 - damping) / n
-    for round_no in range(1, max_rounds + 1):
-        flow = links.join(rank.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("_p")).alias("_in")
-        )
-        base = (1 - damping) / n + damping * dangling / n
-        new_rank = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
-            "node", "_has_out", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")
+        return songs.select(ARTIST, TRACK, F.lit(None).cast("double").alias("rank")).limit(0)
+    others = links.where(~to_self)
+    stuck = F.sum(F.when(F.col("_out").isNull(), F.col("rank")))
+    rank = nodes.withColumn("rank", F.lit(1.0 / n))
+    total, dangling = 1.0, rank.agg(stuck).first()[0] or 0.0
+    for _ in range(max_rounds):
+        # Ranks are stored as a round leaves them; divided by ``total`` they sum to 1.
+        each = rank.select(F.col("node").alias("from_song"), (F.col("rank") / F.col("_out") / total).alias("_each"))
+        flow = others.join(each, "from_song").groupBy(F.col("to_song").alias("node")).agg(
+            F.sum(F.col("_w") * F.col("_each")).alias("_in")
         )
-        new_rank = (
-            new_rank.checkpoint()
-            if round_no % CHECKPOINT_EVERY == 0
-            else new_rank.persist(StorageLevel.MEMORY_AND_DISK)
+        base = (1 - damping) / n + damping * dangling / total / n
+        left = 1 - damping * F.col("_own")
+        settled = (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))) / left
+        rank = materialize(
+            rank.join(flow, "node", "left").select(
+                "node", "_out", "_own", settled.alias("rank"), (left * F.abs(settled - F.col("rank") / total)).alias("_miss")
+            )
         )
-        stats = new_rank.join(rank.select("node", F.col("rank").alias("_old")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("change"),
-            F.sum(F.when(~F.col("_has_out"), F.col("rank")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        rank.unpersist()
-        rank, dangling = new_rank, stats["dangling"] or 0.0
-        if stats["change"] * damping / (1 - damping) <= bound_target:
+        miss, total, dangling = rank.agg(F.max("_miss"), F.sum("rank"), F.coalesce(stuck, F.lit(0.0))).first()
+        if miss <= rel_tol / 3 * (1 - damping) / n:
             break
     else:
         raise RuntimeError(f"the ranks did not settle in {max_rounds} rounds")
-    return songs.join(rank, "node").select(ARTIST, TRACK, "rank")
+    ranks = rank.select(F.col("node").alias(SONG), (F.col("rank") / total).alias("rank"))
+    return songs.join(ranks, SONG).select(ARTIST, TRACK, "rank")
 
 
 def track_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:

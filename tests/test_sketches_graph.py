@@ -114,6 +114,23 @@ def test_transition_rank_matches_power_iteration(spark, sf_small):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
+def test_transition_rank_settles_in_few_rounds(spark):
+    # Made-up plays: many songs, most of them sent twice, so that they mainly follow themselves.
+    song = F.pmod(F.xxhash64("id"), F.lit(500)).cast("string")
+    plays = spark.range(3_000).select(
+        F.lit("u").alias("userid"), F.timestamp_seconds(F.col("id") * 600).alias("timestamp"),
+        F.lit("A").alias("artistname"), song.alias("trackname"), F.explode(F.sequence(F.lit(0), F.col("id") % 3)),
+    )
+    ranks = songgraph.song_transition_rank_of(plays, max_rounds=25)
+    assert ranks.count() == plays.select("trackname").distinct().count()
+    assert abs(ranks.agg(F.sum("rank")).first()[0] - 1) < 1e-9
+
+
+def test_transition_rank_of_plays_without_transitions(spark):
+    plays = spark.sql("SELECT 'u' userid, TIMESTAMP '2025-01-01 00:00:00' timestamp, 'A' artistname, 'T' trackname")
+    assert songgraph.song_transition_rank_of(plays).collect() == []
+
+
 def test_transitions_count_consecutive_pairs(spark):
     rows = [
         ("u", "2024-01-01 00:00:00", "A", "x"),
