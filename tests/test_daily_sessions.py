@@ -50,3 +50,25 @@ def test_late_and_misdated_plays(spark, scratch):
         rows = incremental.current_sessions(spark, state).orderBy("session_start")
         got = rows.select(F.col("session_start").cast("string"), F.col("session_end").cast("string"), "n_plays").collect()
         assert [tuple(r) for r in got] == [(str(a), str(b), n) for a, b, n in whole_log(times)]
+
+
+def test_waiting_days_share_a_job(spark, scratch, monkeypatch):
+    root = tempfile.mkdtemp(dir=scratch)
+    daily = os.path.join(root, "daily")
+    # Made-up plays: a session over three midnights' worth of days, one that ends just before midnight, a gap of a day.
+    start = dt.datetime(2024, 3, 1, 22)
+    times = [str(start + dt.timedelta(minutes=20 * i)) for i in range(160)]
+    times += ["2024-03-04 12:00:00", "2024-03-04 23:50:00", "2024-03-05 09:00:00", "2024-03-07 00:00:00"]
+    land(spark, daily, times)
+    runs = []
+    whole = incremental.advance_stretch
+    monkeypatch.setattr(incremental, "advance_stretch", lambda *a: (runs.append(list(a[3])), whole(*a)))
+    for most, n_runs in ((28, 2), (2, 4), (1, 6)):
+        runs.clear()
+        monkeypatch.setattr(incremental, "STRETCH_DAYS", most)
+        state = os.path.join(root, f"state{most}")
+        assert len(incremental.advance_days(spark, daily, state)) == 6 and len(runs) == n_runs
+        assert incremental.advance_days(spark, daily, state) == []
+        rows = incremental.current_sessions(spark, state).orderBy("session_start")
+        got = rows.select(F.col("session_start").cast("string"), F.col("session_end").cast("string"), "n_plays").collect()
+        assert [tuple(r) for r in got] == [(str(a), str(b), n) for a, b, n in whole_log(times)]
