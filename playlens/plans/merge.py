play_log_merge: read and parse landed lines once

Symptom: A merge read the landed text files and parsed every line three times: for the quarantine, for the time range and for the new plays.
Evidence: With 4.2 million plays in the log and 254,099 landed lines, the three parsing stages took 84 of the merge's task seconds, more than reading and writing the log.
Fix: The parsed lines are kept on disk while a merge runs and released when it ends or fails; all three steps read them there.
Effect: at 1 GB of input CPU 2105 -> 903 s, shuffle 4.73 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 5.69 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 10039 -> 3510 s, shuffle 28.91 -> 28.91 GB, spill 0.00 -> 0.00 GB, read 41.93 -> 34.51 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 338 -> 338 MB; with hot keys, at 1 GB of input CPU 2048 -> 816 s, shuffle 4.52 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 5.36 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -17,6 +17,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from playlens.operators.sessions import join_null_safe
 from playlens.plans.ingest import validated_plays
 from playlens.plans.listening import PLAY_COLUMNS, PLAYS_SCHEMA, TS
 from playlens.sources.lines import read_numbered_lines
+from playlens.sources.playlog import validate_plays
 from playlens.sources.sinks import filesystem
 
 QUARANTINE_SCHEMA = "file string, line_no bigint, reason string"
@@ -64,16 +66,22 @@ def merge_play_lines(lines: DataFrame, log_dir: str) -> DataFrame:
 
     Bad lines go to ``<log_dir>/quarantine``.  Of the log only the time range of
     the new lines is compared, so older files are skipped by their statistics.
+    The lines are read and parsed once and kept on disk until they are merged.
     """
     spark = lines.sparkSession
-    good, bad = validated_plays(lines)
-    quarantine = os.path.join(log_dir, "quarantine")
-    add_rows(missing_rows(bad, read_added(spark, quarantine, QUARANTINE_SCHEMA)), quarantine)
-
-    first, last = good.agg(F.min(TS), F.max(TS)).first()
-    if first is not None:
-        near = read_play_log(spark, log_dir).where(F.col(TS).between(F.lit(first), F.lit(last)))
-        add_rows(missing_rows(good.select(*PLAY_COLUMNS), near), os.path.join(log_dir, "plays"))
+    # Spark uses kept rows wherever the same plan occurs, so in both of validated_plays' tables.
+    checked = validate_plays(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        good, bad = validated_plays(lines)
+        quarantine = os.path.join(log_dir, "quarantine")
+        add_rows(missing_rows(bad, read_added(spark, quarantine, QUARANTINE_SCHEMA)), quarantine)
+
+        first, last = good.agg(F.min(TS), F.max(TS)).first()
+        if first is not None:
+            near = read_play_log(spark, log_dir).where(F.col(TS).between(F.lit(first), F.lit(last)))
+            add_rows(missing_rows(good.select(*PLAY_COLUMNS), near), os.path.join(log_dir, "plays"))
+    finally:
+        checked.unpersist()
     return read_play_log(spark, log_dir)
 
 

@@ -67,3 +67,18 @@ def test_a_stopped_merge_leaves_the_log_as_it_was(spark, log_dir, monkeypatch):
     assert _rows(merge.read_play_log(spark, log_dir)) == before
     monkeypatch.undo()
     assert len(_rows(merge.merge_play_lines(lines, log_dir))) == 6
+
+
+def test_landed_lines_are_read_once(spark, log_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lines = _lines(spark, [*enumerate(LINES, 1), (len(LINES) + 1, None)])
+    merged = merge.merge_play_lines(lines.mapInPandas(count, lines.schema), log_dir)
+    assert [r[0] for r in _rows(merged)] == ["u0", "u0", "u1", "u1", "u1", "u2"]
+    assert seen.value == len(LINES) + 1
+    assert _rows(merge.merge_play_lines(lines.limit(0), log_dir)) == _rows(merged)
